@@ -52,12 +52,16 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     return responses.where(_docs(v).isNull()).select("request_id", "requested_at", "q")
 
 
-def latest_articles(articles: DataFrame) -> DataFrame:
+def latest_articles(articles: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per article_id: the copy from the latest reply (then the largest request_id,
     then the smallest position). ``max_by`` combines partially before the shuffle, so an
-    article returned by very many replies costs one row per map task."""
+    article returned by very many replies costs one row per map task.
+
+    With ``keep_order`` the winner's ``requested_at``, ``request_id`` and ``pos`` are kept, so
+    winners of separate batches can be merged again later with the same rule."""
     order = F.struct(F.col("requested_at"), F.col("request_id"), (-F.col("pos")).alias("npos"))
-    payload = F.struct(*[F.col(c) for c in ARTICLE_FIELDS[1:]])
+    kept = list(ARTICLE_FIELDS[1:]) + (["requested_at", "request_id", "pos"] if keep_order else [])
+    payload = F.struct(*[F.col(c) for c in kept])
     best = (articles.where(F.col("article_id").isNotNull())
             .groupBy("article_id").agg(F.max_by(payload, order).alias("_a")))
-    return best.select("article_id", *[F.col("_a")[c].alias(c) for c in ARTICLE_FIELDS[1:]])
+    return best.select("article_id", *[F.col("_a")[c].alias(c) for c in kept])

@@ -31,14 +31,16 @@ KEYED_FIELDS = (
 _OBJECT_START = "^[ \\t\\n\\r]*\\{"
 
 
-def posts_to_keyed_json(posts: DataFrame) -> DataFrame:
+def posts_to_keyed_json(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(key, json)``: key is the post id, json holds exactly the ten flat fields.
 
-    Nulls are written as JSON null so that every field is always present.
+    Nulls are written as JSON null so that every field is always present. ``keep`` names
+    columns carried along next to the pair.
     """
     fields = [F.col(col).alias(name) for name, col, _ in KEYED_FIELDS]
     return posts.select(F.col("id").alias("key"),
-                        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
+                        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"),
+                        *keep)
 
 
 def _classify(values: DataFrame, value_col: str) -> DataFrame:
@@ -60,8 +62,11 @@ def _classify(values: DataFrame, value_col: str) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def posts_from_keyed_json(pairs: DataFrame, value_col: str = "value") -> DataFrame:
-    """Flat posts from keyed JSON values that fit the schema; the key is not used."""
+def posts_from_keyed_json(pairs: DataFrame, value_col: str = "value",
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat posts from keyed JSON values that fit the schema; the key is not used.
+
+    ``keep`` names columns of ``pairs`` carried along unchanged (for example ``ts``)."""
     classified = _classify(pairs, value_col)
     v = F.col("_v")
 
@@ -78,7 +83,8 @@ def posts_from_keyed_json(pairs: DataFrame, value_col: str = "value") -> DataFra
         get("retweet", "boolean").alias("retweet"),
         get("countryCode").alias("country_code"),
         get("stateCode").alias("state_code"),
-        get("city").alias("city"))
+        get("city").alias("city"),
+        *keep)
 
 
 def keyed_json_quarantine(pairs: DataFrame, value_col: str = "value") -> DataFrame:
