@@ -108,22 +108,26 @@ def pooled_matched_scores(records: DataFrame, id_col: str, text_col: str,
 
 def text_stats(records: DataFrame, text_col: str, words: DataFrame,
                by: tuple[str | Column, ...] = (), per_text: bool = True,
-               row_counts: dict[str, Column] | None = None) -> DataFrame:
+               row_counts: dict[str, Column] | None = None,
+               row_sums: dict[str, Column] | None = None) -> DataFrame:
     """Scores summed per ``by`` group (and, with ``per_text``, per distinct text in it).
 
     Columns: ``by``..., with ``per_text`` also ``_k1``, ``_k2`` (the 128-bit text key), then
     ``copies`` (input rows), ``tokens``, ``matches``, ``sentiment`` and ``passion``, plus one
-    count per ``row_counts`` entry (rows where that condition holds). With ``per_text``,
+    count per ``row_counts`` entry (rows where that condition holds) and one sum per
+    ``row_sums`` entry (a per-row value summed over rows). With ``per_text``,
     dividing a sum by ``copies`` gives the value of one row exactly, because all copies share
     one text. Only the short ``by`` columns and the key travel with each token occurrence;
     partial aggregation collapses them to one row per group before any shuffle.
     """
     row_counts = row_counts or {}
+    row_sums = row_sums or {}
     keys: list[Column] = [F.col(c) if isinstance(c, str) else c for c in by]
     if per_text:
         k1, k2 = text_key(F.col(text_col))
         keys += [k1.alias("_k1"), k2.alias("_k2")]
     flags = [cond.alias(f"_flag_{name}") for name, cond in row_counts.items()]
+    flags += [value.alias(f"_flag_sum_{name}") for name, value in row_sums.items()]
     occ = records.select(*keys, *flags,
                          F.posexplode_outer(tokens(text_col)).alias("_pos", "_tok"))
     joined = occ.join(words, occ["_tok"] == words["_word"], "left")
@@ -137,7 +141,9 @@ def text_stats(records: DataFrame, text_col: str, words: DataFrame,
         F.coalesce(F.sum("_score"), F.lit(0)).cast("bigint").alias("sentiment"),
         F.coalesce(F.sum("_abs_score"), F.lit(0)).cast("bigint").alias("passion"),
         *[F.count_if(first & F.coalesce(F.col(f"_flag_{name}"), F.lit(False))).alias(name)
-          for name in row_counts])
+          for name in row_counts],
+        *[F.coalesce(F.sum(F.when(first, F.col(f"_flag_sum_{name}"))), F.lit(0))
+          .cast("bigint").alias(name) for name in row_sums])
 
 
 def per_row(stats: DataFrame, *extra: str) -> DataFrame:

@@ -10,6 +10,7 @@ from textpulse.sources.articles import articles_from_json, latest_articles
 from textpulse.sources.feeds import news_from_feeds
 from textpulse.sources.lexicon import lexicon_load, lexicon_unique
 from textpulse.sources.statuses import posts_from_status
+from textpulse.session import checkpoint_root
 from textpulse.sources.tables import read_table
 
 
@@ -54,6 +55,14 @@ def news(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_from_feeds(table(spark, data_dir, "feed_docs"))
 
 
+def stored_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News rows parsed once and checkpointed to the shared checkpoint folder, for jobs that
+    read them more than once: the XML parse is not repeated, and a lost executor re-reads the
+    stored rows instead of re-parsing documents."""
+    checkpoint_root(spark)
+    return news(spark, data_dir).checkpoint(eager=True)
+
+
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles_from_json(table(spark, data_dir, "search_responses"))
 

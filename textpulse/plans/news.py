@@ -46,12 +46,12 @@ def feed_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_sentiment_matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news_ops.news_sentiment_matched(inputs.news(spark, data_dir),
+    return news_ops.news_sentiment_matched(inputs.stored_news(spark, data_dir),
                                            inputs.matched_words(spark, data_dir))
 
 
 def news_sentiment_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news_ops.news_sentiment_all(inputs.news(spark, data_dir),
+    return news_ops.news_sentiment_all(inputs.stored_news(spark, data_dir),
                                        inputs.unique_words(spark, data_dir))
 
 
@@ -72,9 +72,14 @@ def company_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "company_news_sentiment")
     lexicon_rejects(read_table(spark, data_dir, "lexicon_lines")).write.parquet(
         f"{folder}/lexicon_rejects")
-    feeds.feed_doc_rejects(inputs.table(spark, data_dir, "feed_docs")).write.parquet(
-        f"{folder}/feed_rejects")
-    company_news_sentiment_frame(spark, data_dir).write.parquet(f"{folder}/company_sentiment")
+    feeds.parse_feed_docs(inputs.table(spark, data_dir, "feed_docs")).write.parquet(
+        f"{folder}/parsed_feeds")
+    parsed = spark.read.parquet(f"{folder}/parsed_feeds")
+    (parsed.where(F.col("kind").isNull()).select("fetch_id", "company", "fetched_at")
+     .write.parquet(f"{folder}/feed_rejects"))
+    items = feeds.items_of(parsed).select(*feeds.NEWS_COLUMNS)
+    scores = news_ops.item_scores(items, inputs.matched_words(spark, data_dir), "company", "id")
+    news_ops.company_totals(scores, "company").write.parquet(f"{folder}/company_sentiment")
     return spark.read.parquet(f"{folder}/company_sentiment")
 
 

@@ -13,16 +13,15 @@ from textpulse.plans import inputs
 
 def _matched_total(scored: DataFrame, text_col: str, unique_words: DataFrame,
                    source: str) -> DataFrame:
-    """Rows, matched total and all-mode passion of matched-mode output rows."""
+    """Rows, matched total and all-mode passion of matched-mode output rows, in one
+    aggregation over the scored rows."""
     stats = text_stats(scored.withColumn("_one", F.lit(1)), text_col, unique_words,
-                       by=("_one",), per_text=False)
-    total = scored.groupBy(F.lit(1).alias("_one")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("sentiment").alias("total"))
-    joined = total.join(stats, "_one", "full")
-    return joined.select(F.lit(source).alias("source"), F.lit("matched").alias("mode"),
-                         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                         F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                         F.coalesce("passion", F.lit(0)).cast("bigint").alias("passion"))
+                       by=("_one",), per_text=False,
+                       row_sums={"total": F.col("sentiment")})
+    return stats.select(F.lit(source).alias("source"), F.lit("matched").alias("mode"),
+                        F.col("copies").cast("bigint").alias("rows"),
+                        F.col("total").cast("bigint").alias("total"),
+                        F.col("passion").cast("bigint").alias("passion"))
 
 
 def _all_total(records: DataFrame, text_col: str, unique_words: DataFrame,
@@ -39,7 +38,7 @@ def _all_total(records: DataFrame, text_col: str, unique_words: DataFrame,
 def sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of posts and news in matched and all modes: rows, sum of sentiment, passion."""
     posts = inputs.posts(spark, data_dir)
-    news = inputs.news(spark, data_dir)
+    news = inputs.stored_news(spark, data_dir)
     matched = inputs.matched_words(spark, data_dir)
     unique = inputs.unique_words(spark, data_dir)
     parts = [
@@ -63,7 +62,7 @@ def sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records entering matched scoring and records scored, for posts and for news."""
     posts = post_ops.posts_by_language(inputs.posts(spark, data_dir))
-    news = inputs.news(spark, data_dir)
+    news = inputs.stored_news(spark, data_dir)
     matched = inputs.matched_words(spark, data_dir)
     scored_posts = post_ops.post_sentiment_matched(posts, matched)
     scored_news = news_ops.news_sentiment_matched(news, matched)

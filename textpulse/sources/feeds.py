@@ -85,7 +85,11 @@ def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
 
 def feed_items(feed_docs: DataFrame) -> DataFrame:
     """News rows plus ``description_element`` (the raw element, null when missing)."""
-    docs = parse_feed_docs(feed_docs)
+    return items_of(parse_feed_docs(feed_docs))
+
+
+def items_of(docs: DataFrame) -> DataFrame:
+    """News rows of documents already parsed by :func:`parse_feed_docs`."""
     exploded = docs.select("fetch_id", "company", "fetched_at",
                            F.posexplode("items").alias("pos", "item"))
     item = F.col("item")
