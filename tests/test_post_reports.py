@@ -98,3 +98,25 @@ def test_polarity_model_beats_baselines(spark, data_dir):
     sign = sum((labelled[p.status_id].sentiment > 0) - (labelled[p.status_id].sentiment < 0)
                == p.label for p in predictions) / n
     assert accuracy >= max(majority, sign) - 0.02, (accuracy, majority, sign)
+
+
+def test_merges_are_idempotent_and_order_free(spark, data_dir):
+    from textpulse.operators import news as news_ops
+    from textpulse.operators.posts import merge_snapshots
+    from textpulse.plans import inputs
+
+    statuses = inputs.statuses(spark, data_dir)
+    first, second = statuses.randomSplit([0.5, 0.5], seed=7)
+    forward = merge_snapshots(merge_snapshots(None, first), second)
+    backward = merge_snapshots(merge_snapshots(None, second), first)
+    replay = merge_snapshots(forward, statuses)
+    want = as_multiset(merge_snapshots(None, statuses).collect())
+    for table in (forward, backward, replay):
+        assert as_multiset(table.collect()) == want
+
+    sightings = news_ops.news_item_sightings(inputs.news(spark, data_dir))
+    a, b = sightings.randomSplit([0.5, 0.5], seed=3)
+    once = news_ops.news_items(news_ops.merge_sightings(None, sightings)).collect()
+    twice = news_ops.news_items(news_ops.merge_sightings(
+        news_ops.merge_sightings(news_ops.merge_sightings(None, b), a), sightings)).collect()
+    assert as_multiset(once) == as_multiset(twice)

@@ -75,17 +75,37 @@ def ascii_upper(col: Column) -> Column:
     return F.translate(col, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
-def latest_snapshots(statuses: DataFrame) -> DataFrame:
+SNAPSHOT_COLUMNS = ("id", "ts", "received_at", "text", "retweet_count", "followers_count",
+                    "user_id", "lang", "is_retweet")
+
+
+def snapshot_rows(statuses: DataFrame) -> DataFrame:
+    """Status rows flattened to the columns of the snapshot table."""
+    return statuses.select(
+        "id", "ts", "received_at", "text", "retweet_count",
+        F.col("user.followers_count").alias("followers_count"),
+        F.col("user.id").alias("user_id"), F.col("user.lang").alias("lang"), "is_retweet")
+
+
+def latest_of(rows: DataFrame) -> DataFrame:
     """One row per status id: the latest ``received_at``, then the larger retweet count.
 
     Rows still tied are identical copies, so the choice does not matter. ``max_by`` combines
-    partially per task, so an id delivered many times costs one row per map task.
-    """
+    partially per task, so an id delivered many times costs one row per map task. The rule
+    is a total order, so merging the result with more rows again is idempotent and does not
+    depend on the order of merges."""
     order = F.struct(F.col("received_at"), F.col("retweet_count"))
-    payload = F.struct(
-        F.col("ts"), F.col("received_at"), F.col("text"), F.col("retweet_count"),
-        F.col("user.followers_count").alias("followers_count"),
-        F.col("user.id").alias("user_id"), F.col("user.lang").alias("lang"),
-        F.col("is_retweet"))
-    best = statuses.groupBy("id").agg(F.max_by(payload, order).alias("_s"))
-    return best.select("id", "_s.*")
+    payload = F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS[1:]])
+    best = rows.groupBy("id").agg(F.max_by(payload, order).alias("_s"))
+    return best.select("id", *[F.col("_s")[c].alias(c) for c in SNAPSHOT_COLUMNS[1:]])
+
+
+def latest_snapshots(statuses: DataFrame) -> DataFrame:
+    """Latest version of each status id of a status table."""
+    return latest_of(snapshot_rows(statuses))
+
+
+def merge_snapshots(table: DataFrame | None, statuses: DataFrame) -> DataFrame:
+    """Upsert status rows into a snapshot table keyed by id."""
+    new = snapshot_rows(statuses)
+    return latest_of(new if table is None else table.unionByName(new))

@@ -14,6 +14,7 @@ from textpulse.operators.aggregates import emotion_means as means_of
 from textpulse.operators.aggregates import mean, ranked_within
 from textpulse.operators.scoring import attach_row_scores, text_stats
 from textpulse.plans import inputs
+from textpulse.session import job_folder
 from textpulse.sources import statuses as status_src
 
 
@@ -156,9 +157,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of each status id (see :mod:`textpulse.plans.tables` for the merge
-    into a stored table)."""
-    return post_ops.latest_snapshots(inputs.statuses(spark, data_dir)).drop("is_retweet")
+    """Latest version of each status id, merged into a stored table keyed by id.
+
+    The statuses are merged into an empty table, then merged again into the stored result
+    (a replay), which leaves it unchanged; the stored table is returned."""
+    folder = job_folder(spark, "posts_latest_snapshot")
+    statuses = inputs.statuses(spark, data_dir)
+    post_ops.merge_snapshots(None, statuses).write.parquet(f"{folder}/snapshots_v1")
+    first = spark.read.parquet(f"{folder}/snapshots_v1")
+    post_ops.merge_snapshots(first, statuses).write.parquet(f"{folder}/snapshots_v2")
+    return spark.read.parquet(f"{folder}/snapshots_v2").drop("is_retweet")
 
 
 def user_emotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
