@@ -40,15 +40,19 @@ def unique_word_scores(unique: DataFrame) -> DataFrame:
                          F.lit(1).cast("bigint").alias("entries"))
 
 
-def join_side(words: DataFrame, max_rows: int = MAX_BROADCAST_WORDS) -> DataFrame:
+def join_side(words: DataFrame, max_rows: int = MAX_BROADCAST_WORDS,
+              row_bound: int | None = None) -> DataFrame:
     """The word table as a join side: broadcast when its row count is within ``max_rows``.
 
-    The count is an exact bound checked before the broadcast; a larger word list is left to
-    the planner (a shuffled join), so memory use never depends on an unchecked size.
+    ``row_bound`` is a known upper bound on the rows (for a word list, its number of lines);
+    without one the rows are counted. Either way the size is checked before the broadcast,
+    and a larger word list is left to the planner (a shuffled join), so memory use never
+    depends on an unchecked size.
     """
     words = words.select(F.col("word").alias("_word"), F.col("score").alias("_score"),
                          F.col("abs_score").alias("_abs_score"))
-    if words.count() <= max_rows:
+    rows = row_bound if row_bound is not None else words.count()
+    if rows <= max_rows:
         return F.broadcast(words)
     return words
 

@@ -33,14 +33,21 @@ def unique_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon_unique(lexicon_entries(spark, data_dir))
 
 
+def lexicon_line_count(spark: SparkSession, data_dir: str) -> int:
+    """Stored word-list lines: an upper bound on distinct words, read from Parquet footers."""
+    return read_table(spark, data_dir, "lexicon_lines").count()
+
+
 def matched_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join side for matched-mode scoring (a word's score summed over all its entries)."""
-    return join_side(matched_word_scores(lexicon_entries(spark, data_dir)))
+    return join_side(matched_word_scores(lexicon_entries(spark, data_dir)),
+                     row_bound=lexicon_line_count(spark, data_dir))
 
 
 def unique_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join side for all-mode scoring (one score per word, the last entry winning)."""
-    return join_side(unique_word_scores(unique_lexicon(spark, data_dir)))
+    return join_side(unique_word_scores(unique_lexicon(spark, data_dir)),
+                     row_bound=lexicon_line_count(spark, data_dir))
 
 
 def statuses(spark: SparkSession, data_dir: str) -> DataFrame:

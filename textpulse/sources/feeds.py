@@ -151,6 +151,7 @@ def news_descriptions(news: DataFrame) -> DataFrame:
 
 def news_for_company(news: DataFrame, symbols: DataFrame) -> DataFrame:
     """News of the given symbols (a one-column frame ``symbol``), compared trimmed and
-    upper-cased. The symbol list is deduplicated, and it is broadcast only when small."""
+    upper-cased. The symbol list is deduplicated first; the planner broadcasts it when its
+    estimated size is under the broadcast threshold and shuffles otherwise."""
     wanted = symbols.select(company_symbol(F.col("symbol")).alias("_symbol")).distinct()
     return news.join(wanted, news["company"] == wanted["_symbol"], "left_semi")
