@@ -8,8 +8,10 @@ from tests.compare import as_multiset, diff, duck
 from tests.conftest import data_root
 from textpulse.plans import articles, ingest, lexicon, model, news, posts, totals
 from textpulse.plans.reference_sql import APPROXIMATE, REFERENCE_SQL
+from textpulse.streaming import news as stream_news
+from textpulse.streaming import posts as stream_posts
 
-JOB_MODULES = (posts, news, ingest, articles, lexicon, totals, model)
+JOB_MODULES = (posts, news, ingest, articles, lexicon, totals, model, stream_posts, stream_news)
 
 
 def job(name: str):

@@ -26,7 +26,7 @@ mword AS (SELECT word, SUM(score) AS score FROM lex GROUP BY word)
 POSTS_CTE = r"""
 posts AS MATERIALIZED (
   SELECT row_number() OVER () AS rid,
-    CAST(id AS VARCHAR) AS id, ts::TIMESTAMP AS ts, text, retweet_count,
+    CAST(id AS VARCHAR) AS id, (ts AT TIME ZONE 'UTC') AS ts, text, retweet_count,
     "user".followers_count AS follower_count, "user".lang AS lang,
     list_sort(list_distinct(list_transform(hashtag_entities, lambda h: h.text))) AS hashtags,
     is_retweet AS retweet, coalesce(place.country, '') AS country_code,
@@ -160,13 +160,13 @@ SENTIMENT_BY_HASHTAG_SQL = (_with(LEXICON_CTES, POSTS_CTE, POST_SCORES_CTE)
                               "FROM post_scores) WHERE hashtag <> '' GROUP BY hashtag")
 
 SENTIMENT_BY_HOUR_SQL = (_with(LEXICON_CTES, STATUS_SCORES_CTE)
-                         + "SELECT date_trunc('hour', ts::TIMESTAMP) AS hour_start, "
+                         + "SELECT date_trunc('hour', (ts AT TIME ZONE 'UTC')) AS hour_start, "
                            "COUNT(*)::BIGINT AS posts, COUNT(*) FILTER (WHERE matches > 0)::BIGINT "
                            "AS scored, SUM(sentiment)::BIGINT AS sentiment, "
                            "SUM(passion)::BIGINT AS passion FROM scored GROUP BY 1")
 
 LATE_ARRIVAL_REPORT_SQL = """
-SELECT date_trunc('hour', ts::TIMESTAMP) AS hour_start, COUNT(*)::BIGINT AS rows,
+SELECT date_trunc('hour', (ts AT TIME ZONE 'UTC')) AS hour_start, COUNT(*)::BIGINT AS rows,
   COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 300000000)::BIGINT AS late_rows,
   MAX(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay_seconds
 FROM statuses GROUP BY 1
@@ -182,7 +182,7 @@ uses AS (
 """
 
 TOP_HASHTAGS_DAILY_SQL = _with(TAG_USES_CTE, r"""
-daily AS (SELECT CAST(ts::TIMESTAMP AS DATE) AS day, tag AS hashtag, COUNT(*)::BIGINT AS posts
+daily AS (SELECT CAST((ts AT TIME ZONE 'UTC') AS DATE) AS day, tag AS hashtag, COUNT(*)::BIGINT AS posts
           FROM uses GROUP BY 1, 2),
 ranked AS (SELECT *, (rank() OVER (PARTITION BY day ORDER BY posts DESC))::INTEGER AS rank
            FROM daily)
@@ -256,7 +256,7 @@ WHERE rank <= 100
 """
 
 POSTS_LATEST_SNAPSHOT_SQL = """
-SELECT id, ts::TIMESTAMP AS ts, received_at::TIMESTAMP AS received_at, text, retweet_count,
+SELECT id, (ts AT TIME ZONE 'UTC') AS ts, (received_at AT TIME ZONE 'UTC') AS received_at, text, retweet_count,
        "user".followers_count AS followers_count, "user".id AS user_id, "user".lang AS lang
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC,
                                    retweet_count DESC) AS rn FROM statuses)
@@ -310,6 +310,271 @@ FROM latest JOIN lab ON lab.status_id = latest.id LEFT JOIN l_sc s ON s.id = lat
 GROUP BY 1
 """
 
+# --- JSON ingest ------------------------------------------------------------------------
+
+def _no_repeated_keys(doc: str, *paths: str) -> str:
+    """SQL condition: the object at each path (the top level for '$') repeats no key."""
+    checks = []
+    for path in paths:
+        keys = f"json_keys({doc}, '{path}')"
+        checks.append(f"(json_type({doc}, '{path}') IS DISTINCT FROM 'OBJECT' "
+                      f"OR len({keys}) = len(list_distinct({keys})))")
+    return " AND ".join(checks)
+
+
+def _json_is(doc: str, path: str, kind: str) -> str:
+    """SQL condition: the JSON value at ``path`` has type ``kind`` (integers must fit 64 bits)."""
+    t = f"json_type({doc}, '{path}')"
+    if kind == "INTEGER":
+        return (f"({t} IN ('BIGINT', 'UBIGINT') "
+                f"AND TRY_CAST(json_extract_string({doc}, '{path}') AS BIGINT) IS NOT NULL)")
+    return f"({t} = '{kind}')"
+
+
+RAW_REQUIRED = (("$.id_str", "VARCHAR"), ("$.text", "VARCHAR"), ("$.retweeted", "BOOLEAN"),
+                ("$.retweet_count", "INTEGER"), ("$.user.followers_count", "INTEGER"),
+                ("$.user.lang", "VARCHAR"), ("$.place.country_code", "VARCHAR"),
+                ("$.place.place_type", "VARCHAR"), ("$.place.full_name", "VARCHAR"),
+                ("$.place.name", "VARCHAR"))
+
+# Every raw line, numbered, with the first reason it fails (null for a valid post).
+RAW_CLASSIFIED_CTE = f"""
+raw AS MATERIALIZED (SELECT row_number() OVER () AS rid, received_at, json AS j FROM raw_posts),
+classified AS (
+  SELECT rid, j, CASE
+    WHEN NOT json_valid(j) THEN 'malformed'
+    WHEN NOT ({_no_repeated_keys("j", "$", "$.user", "$.place", "$.entities")}) THEN 'malformed'
+    WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+    WHEN json_type(j, '$.delete') IS NOT NULL OR json_type(j, '$.limit') IS NOT NULL THEN 'notice'
+    WHEN {" OR ".join(f"coalesce(json_type(j, '{p}'), 'NULL') = 'NULL'" for p, _ in RAW_REQUIRED)}
+      THEN 'missing_field'
+    WHEN NOT ({" AND ".join(_json_is("j", p, k) for p, k in RAW_REQUIRED)}) THEN 'wrong_type'
+  END AS reason
+  FROM raw
+)
+"""
+
+# Typed posts of the valid raw lines.
+RAW_POSTS_CTE = r"""
+raw_fields AS (
+  SELECT rid, j,
+    string_split_regex(regexp_replace(json_extract_string(j, '$.place.full_name'),
+                                      '(\s*,\s*)+$', ''), '\s*,\s*') AS parts
+  FROM classified WHERE reason IS NULL
+),
+json_posts AS MATERIALIZED (
+  SELECT rid,
+    json_extract_string(j, '$.id_str') AS id,
+    (try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y')
+       AT TIME ZONE 'UTC') AS ts,
+    json_extract_string(j, '$.text') AS text,
+    json_extract_string(j, '$.retweet_count')::BIGINT AS retweet_count,
+    json_extract_string(j, '$.user.followers_count')::BIGINT AS follower_count,
+    json_extract_string(j, '$.user.lang') AS lang,
+    coalesce(list_sort(list_distinct(list_filter(list_transform(
+      list_filter(json_extract(j, '$.entities.hashtags[*].text'),
+                  lambda x: json_type(x) = 'VARCHAR'),
+      lambda x: json_extract_string(x, '$')), lambda t: t <> ''))), []::VARCHAR[]) AS hashtags,
+    json_extract(j, '$.retweeted')::BOOLEAN AS retweet,
+    json_extract_string(j, '$.place.country_code') AS country_code,
+    CASE WHEN ok THEN parts[2] ELSE '' END AS state_code,
+    CASE WHEN ok THEN parts[1] ELSE '' END AS city
+  FROM (SELECT *, len(parts) = 2 AND parts[1] = json_extract_string(j, '$.place.name')
+                  AND json_extract_string(j, '$.place.place_type') = 'city' AS ok
+        FROM raw_fields)
+)
+"""
+
+POSTS_FROM_JSON_SQL = (_with(RAW_CLASSIFIED_CTE, RAW_POSTS_CTE)
+                       + f"SELECT {POST_COLUMNS_SQL} FROM json_posts")
+
+RAW_POST_REJECTS_SQL = (_with(RAW_CLASSIFIED_CTE)
+                        + "SELECT reason, COUNT(*)::BIGINT AS lines FROM classified "
+                          "WHERE reason IS NOT NULL GROUP BY reason")
+
+POST_ARCHIVE_SENTIMENT_SQL = _with(LEXICON_CTES, RAW_CLASSIFIED_CTE, RAW_POSTS_CTE, r"""
+kept AS (SELECT * FROM json_posts WHERE retweet IS DISTINCT FROM true
+                                    AND lang IS DISTINCT FROM 'en'),
+k_tok AS (SELECT id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS token FROM kept),
+per_id AS (SELECT id, SUM(m.score)::BIGINT AS sentiment FROM k_tok JOIN mword m
+           ON m.word = k_tok.token GROUP BY id)
+""") + f"SELECT {POST_COLUMNS_SQL}, per_id.sentiment FROM kept JOIN per_id USING (id)"
+
+KEYED_REQUIRED = (("$.id", "VARCHAR"), ("$.text", "VARCHAR"), ("$.retweet_count", "INTEGER"),
+                  ("$.followerCount", "INTEGER"), ("$.lang", "VARCHAR"),
+                  ("$.retweet", "BOOLEAN"), ("$.countryCode", "VARCHAR"),
+                  ("$.stateCode", "VARCHAR"), ("$.city", "VARCHAR"))
+
+POSTS_FROM_KEYED_JSON_SQL = f"""
+WITH v AS (SELECT value AS j FROM keyed_posts),
+fit AS (
+  SELECT j FROM v
+  WHERE json_valid(j) AND json_type(j) = 'OBJECT' AND {_no_repeated_keys("j", "$")}
+    AND {" AND ".join(_json_is("j", p, k) for p, k in KEYED_REQUIRED)}
+    AND json_type(j, '$.hashtags') = 'ARRAY'
+    AND len(list_filter(json_extract(j, '$.hashtags[*]'),
+                        lambda x: json_type(x) NOT IN ('VARCHAR', 'NULL'))) = 0
+)
+SELECT json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.text') AS text,
+  json_extract_string(j, '$.retweet_count')::BIGINT AS retweet_count,
+  json_extract_string(j, '$.followerCount')::BIGINT AS follower_count,
+  json_extract_string(j, '$.lang') AS lang,
+  coalesce(list_sort(list_distinct(list_transform(
+    list_filter(json_extract(j, '$.hashtags[*]'), lambda x: json_type(x) = 'VARCHAR'),
+    lambda x: json_extract_string(x, '$')))), []::VARCHAR[]) AS hashtags,
+  json_extract(j, '$.retweet')::BOOLEAN AS retweet,
+  json_extract_string(j, '$.countryCode') AS country_code,
+  json_extract_string(j, '$.stateCode') AS state_code,
+  json_extract_string(j, '$.city') AS city
+FROM fit
+"""
+
+
+# --- articles -------------------------------------------------------------------------
+
+def _doc_text(path: str) -> str:
+    return (f"CASE WHEN json_type(d, '{path}') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL "
+            f"ELSE json_extract_string(d, '{path}') END")
+
+
+ARTICLES_CTE = f"""
+replies AS (
+  SELECT request_id, requested_at, json AS j FROM search_responses
+  WHERE json_valid(json) AND json_type(json) = 'OBJECT'
+),
+docs AS (
+  SELECT request_id, requested_at,
+    CASE WHEN json_type(j, '$.docs') IS NOT NULL THEN json_extract(j, '$.docs')
+         ELSE json_extract(j, '$.response.docs') END AS docs
+  FROM replies
+),
+elements AS (
+  SELECT request_id, requested_at,
+    unnest(generate_series(0, json_array_length(docs)::BIGINT - 1))::INTEGER AS pos,
+    unnest(json_extract(docs, '$[*]')) AS d
+  FROM docs WHERE json_type(docs) = 'ARRAY'
+),
+articles AS MATERIALIZED (
+  SELECT request_id, (requested_at AT TIME ZONE 'UTC') AS requested_at, pos,
+    {_doc_text("$._id")} AS article_id,
+    CAST(try_strptime({_doc_text("$.pub_date")}, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC'
+         AS DATE) AS pub_date,
+    {_doc_text("$.headline.main")} AS headline,
+    {_doc_text("$.abstract")} AS abstract,
+    {_doc_text("$.lead_paragraph")} AS lead_paragraph,
+    {_doc_text("$.news_desk")} AS news_desk,
+    {_doc_text("$.byline.original")} AS byline
+  FROM elements
+),
+latest AS MATERIALIZED (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY article_id
+                  ORDER BY requested_at DESC, request_id DESC, pos) AS rn
+                 FROM articles WHERE article_id IS NOT NULL)
+  WHERE rn = 1
+)
+"""
+
+ARTICLE_FIELDS_SQL = "article_id, pub_date, headline, abstract, lead_paragraph, news_desk, byline"
+
+ARTICLES_FROM_JSON_SQL = (_with(ARTICLES_CTE) + "SELECT request_id, requested_at, pos, "
+                          f"{ARTICLE_FIELDS_SQL} FROM articles")
+
+STREAM_ARTICLE_UPSERT_SQL = _with(ARTICLES_CTE) + f"SELECT {ARTICLE_FIELDS_SQL} FROM latest"
+
+ARTICLE_SEARCH_SQL = _with(ARTICLES_CTE, r"""
+queries AS (
+  SELECT q, list_distinct(regexp_extract_all(lower(q), '[a-z0-9_]+')) AS q_tokens
+  FROM (SELECT DISTINCT q FROM search_responses)
+),
+texts AS (
+  SELECT *, regexp_extract_all(lower(concat_ws(' ', headline, abstract, lead_paragraph)),
+                               '[a-z0-9_]+') AS doc_tokens
+  FROM latest WHERE pub_date BETWEEN DATE '2024-03-06' AND DATE '2024-03-07'
+)
+""") + f"""
+SELECT q, {ARTICLE_FIELDS_SQL}
+FROM queries, texts
+WHERE len(q_tokens) > 0 AND list_has_all(doc_tokens, q_tokens)
+"""
+
+ARTICLE_SENTIMENT_BY_DESK_SQL = _with(LEXICON_CTES, ARTICLES_CTE, r"""
+a_tok AS (SELECT article_id, unnest(regexp_extract_all(lower(lead_paragraph), '[a-z0-9_]+'))
+                 AS token FROM latest),
+a_sc AS (SELECT article_id, SUM(m.score) AS sentiment FROM a_tok JOIN mword m
+         ON m.word = a_tok.token GROUP BY article_id)
+""") + """
+SELECT news_desk, COUNT(*)::BIGINT AS articles, COUNT(a_sc.article_id)::BIGINT AS scored,
+       coalesce(SUM(a_sc.sentiment), 0)::BIGINT AS sentiment
+FROM latest LEFT JOIN a_sc USING (article_id) GROUP BY news_desk
+"""
+
+
+# --- stream jobs over the whole status table ---------------------------------------------
+
+STREAM_POSTS_CTE = r"""
+stream_posts AS MATERIALIZED (
+  SELECT * FROM posts WHERE retweet = false AND text IS NOT NULL AND lang IS NOT NULL
+)
+"""
+
+POST_STREAM_INGEST_SQL = (_with(POSTS_CTE, STREAM_POSTS_CTE)
+                          + f"SELECT {POST_COLUMNS_SQL} FROM stream_posts")
+
+POST_STREAM_KEYED_ROUNDTRIP_SQL = (
+    _with(POSTS_CTE, STREAM_POSTS_CTE)
+    + f"SELECT {POST_COLUMNS_SQL.replace('ts, ', '')} FROM stream_posts")
+
+STREAM_MATCHES_CTE = r"""
+s_kept AS (SELECT * FROM stream_posts WHERE lang <> 'en'),
+s_tok AS (SELECT rid, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS token
+          FROM s_kept),
+s_row AS (SELECT rid, SUM(m.score)::BIGINT AS s FROM s_tok JOIN mword m ON m.word = s_tok.token
+          GROUP BY rid)
+"""
+
+POST_STREAM_RUNNING_TOTAL_SQL = (_with(LEXICON_CTES, POSTS_CTE, STREAM_POSTS_CTE,
+                                       STREAM_MATCHES_CTE)
+                                 + "SELECT coalesce(SUM(s), 0)::BIGINT AS total_sentiment "
+                                   "FROM s_row")
+
+POST_STREAM_INTERVAL_SENTIMENT_SQL = _with(LEXICON_CTES, POSTS_CTE, STREAM_POSTS_CTE,
+                                           STREAM_MATCHES_CTE) + """
+SELECT make_timestamp(epoch_us(ts) // 10000000 * 10000000) AS window_start,
+       make_timestamp(epoch_us(ts) // 10000000 * 10000000 + 10000000) AS window_end,
+       COUNT(*)::BIGINT AS scored_posts, SUM(s)::BIGINT AS sentiment
+FROM s_kept JOIN s_row USING (rid) GROUP BY 1, 2
+"""
+
+# With the whole table as one micro-batch, every row of an id pools with all its rows.
+POST_STREAM_SENTIMENT_SQL = _with(LEXICON_CTES, POSTS_CTE, STREAM_POSTS_CTE,
+                                  STREAM_MATCHES_CTE) + f"""
+SELECT {POST_COLUMNS_SQL}, per_id.sentiment
+FROM s_kept JOIN (SELECT k.id, SUM(r.s)::BIGINT AS sentiment FROM s_kept k JOIN s_row r
+                  USING (rid) GROUP BY k.id) per_id USING (id)
+"""
+
+STREAM_POST_DEDUP_SQL = """
+SELECT id, (ts AT TIME ZONE 'UTC') AS ts, (received_at AT TIME ZONE 'UTC') AS received_at,
+       text, retweet_count
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn FROM statuses)
+WHERE rn = 1
+"""
+
+STREAM_HASHTAG_WINDOW_COUNTS_SQL = _with(TAG_USES_CTE) + """
+SELECT make_timestamp(start) AS window_start, make_timestamp(start + 3600000000) AS window_end,
+       tag AS hashtag, COUNT(*)::BIGINT AS posts
+FROM (SELECT tag, epoch_us(ts) // 900000000 * 900000000 - k * 900000000 AS start
+      FROM uses, (SELECT unnest([0, 1, 2, 3]::BIGINT[]) AS k))
+GROUP BY 1, 2, 3
+"""
+
+STREAM_COUNTRY_EMOTION_SQL = (_with(LEXICON_CTES, POSTS_CTE, POST_SCORES_CTE)
+                              + "SELECT country_code, SUM(sentiment)::BIGINT AS sentiment, "
+                                "SUM(passion)::BIGINT AS passion, COUNT(*)::BIGINT AS count "
+                                "FROM post_scores WHERE retweet = false AND text IS NOT NULL "
+                                "AND lang IS NOT NULL GROUP BY country_code")
+
+
 REFERENCE_SQL = {
     "posts_from_status": POSTS_FROM_STATUS_SQL,
     "posts_originals": POSTS_ORIGINALS_SQL,
@@ -346,6 +611,23 @@ REFERENCE_SQL = {
     "user_emotion_summary": USER_EMOTION_SUMMARY_SQL,
     "annotator_agreement": ANNOTATOR_AGREEMENT_SQL,
     "lexicon_label_accuracy": LEXICON_LABEL_ACCURACY_SQL,
+    "posts_from_json": POSTS_FROM_JSON_SQL,
+    "raw_post_rejects": RAW_POST_REJECTS_SQL,
+    "stream_raw_posts_ingest": POSTS_FROM_JSON_SQL,
+    "post_archive_sentiment": POST_ARCHIVE_SENTIMENT_SQL,
+    "posts_from_keyed_json": POSTS_FROM_KEYED_JSON_SQL,
+    "articles_from_json": ARTICLES_FROM_JSON_SQL,
+    "stream_article_upsert": STREAM_ARTICLE_UPSERT_SQL,
+    "article_search": ARTICLE_SEARCH_SQL,
+    "article_sentiment_by_desk": ARTICLE_SENTIMENT_BY_DESK_SQL,
+    "post_stream_ingest": POST_STREAM_INGEST_SQL,
+    "post_stream_keyed_roundtrip": POST_STREAM_KEYED_ROUNDTRIP_SQL,
+    "post_stream_running_total": POST_STREAM_RUNNING_TOTAL_SQL,
+    "post_stream_interval_sentiment": POST_STREAM_INTERVAL_SENTIMENT_SQL,
+    "post_stream_sentiment": POST_STREAM_SENTIMENT_SQL,
+    "stream_post_dedup": STREAM_POST_DEDUP_SQL,
+    "stream_hashtag_window_counts": STREAM_HASHTAG_WINDOW_COUNTS_SQL,
+    "stream_country_emotion": STREAM_COUNTRY_EMOTION_SQL,
 }
 
 # Queries whose reference is only approximately equal (an estimate within a stated bound).
