@@ -120,3 +120,18 @@ def test_merges_are_idempotent_and_order_free(spark, data_dir):
     twice = news_ops.news_items(news_ops.merge_sightings(
         news_ops.merge_sightings(news_ops.merge_sightings(None, b), a), sightings)).collect()
     assert as_multiset(once) == as_multiset(twice)
+
+
+def test_keyed_export_job_reads_back(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from textpulse.sources import keyed
+    from textpulse.sources.statuses import posts_from_status
+
+    pairs = ingest.posts_to_keyed_json(spark, data_dir)
+    assert pairs.columns == ["key", "json"]
+    back = keyed.posts_from_keyed_json(pairs, value_col="json").collect()
+    source = posts_from_status(
+        spark.read.parquet(f"{data_dir}/statuses.parquet")).where(
+        F.col("text").isNotNull() & F.col("lang").isNotNull()).drop("ts").collect()
+    assert as_multiset(back) == as_multiset(source), diff(back, source)
