@@ -174,7 +174,7 @@ def test_dedup_keeps_first_arrival(spark, data_dir, status_files, tmp_path):
     add_files(source, status_files[2:])
     await_all(stream_posts.start_post_dedup(stream_folder(spark, str(source), "statuses", 1),
                                             folder))
-    result = spark.read.parquet(f"{folder}/first_arrivals").collect()
+    result = spark.read.parquet(f"{folder}/first_arrivals").drop("batch_id").collect()
     assert as_multiset(result) == as_multiset(expected), diff(result, expected)
 
 

@@ -13,11 +13,9 @@ and restart from the same folder therefore neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from textpulse.functions.text import tokens
 from textpulse.operators.posts import (post_sentiment_matched, posts_by_language,
@@ -163,31 +161,33 @@ DEDUP_SCHEMA = "id bigint, ts timestamp, received_at timestamp, text string, ret
 
 
 def start_post_dedup(statuses: DataFrame, folder: str, **trigger) -> StreamingQuery:
-    """Keep the first arrival of each status id; the seen ids live in keyed streaming state.
-
-    Within one micro-batch the earliest ``received_at`` of an id wins; later batches emit
-    nothing for an id already in state."""
-    def first_arrival(key, frames, state):
-        # Defined here so that it travels with the task instead of being imported on workers.
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values("received_at", kind="stable").head(1)
-
-    rows = statuses.select("id", "ts", "received_at", "text", "retweet_count")
-    firsts = rows.groupBy("id").applyInPandasWithState(
-        first_arrival, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = firsts.writeStream.format("parquet").outputMode("append")
-    return start(writer, f"{folder}/checkpoint", path=f"{folder}/first_arrivals", **trigger)
+    """Keep the first arrival of each status id, with the ids seen so far in streaming state.
+
+    One running aggregate per id holds its earliest row (``min_by`` on ``received_at``) and
+    the first and last micro-batch time at which the id arrived (``current_timestamp()`` is
+    the batch time in a stream, and a replayed batch reuses it). Update mode hands each batch
+    the ids it touched; those whose first and last batch times are equal arrived for the
+    first time in this batch and are stored, so every id is emitted exactly once, with the
+    earliest row of the batch it first arrived in."""
+    batch_time = F.current_timestamp()
+    firsts = (statuses.withColumn("_batch_time", batch_time).groupBy("id").agg(
+        F.min_by(F.struct("ts", "received_at", "text", "retweet_count"),
+                 "received_at").alias("_first"),
+        F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_last_batch")))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select("id", "_first.*")
+        new.write.mode("overwrite").parquet(f"{folder}/first_arrivals/batch_id={batch_id}")
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(store)
+    return start(writer, f"{folder}/checkpoint", **trigger)
 
 
 def stream_post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "stream_post_dedup")
     await_all(start_post_dedup(stream_table(spark, data_dir, "statuses"), folder))
-    return spark.read.schema(DEDUP_SCHEMA).parquet(f"{folder}/first_arrivals")
+    return read_batches(spark, f"{folder}/first_arrivals", DEDUP_SCHEMA)
 
 
 # --- running keyed aggregates (update mode, merged on read) -------------------------------
