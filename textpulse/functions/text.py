@@ -5,7 +5,7 @@ All of them are built-in Spark expressions, so they run inside whole-stage code
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A token is a maximal run of ASCII letters, digits and underscore in the lower-cased text.
@@ -76,3 +76,13 @@ def utc_hour_start(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double, at microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def with_value_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` plus column ``name`` holding ``value``, computed once per row.
+
+    The optimizer substitutes a projected column into every expression and filter that reads
+    it, so a parse (``from_xml``, ``try_parse_json``) read by many checks would run once per
+    check. The output of a generator is not substituted: exploding a one-element array yields
+    the same rows with the value computed a single time, and later filters stay above it."""
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))

@@ -11,7 +11,7 @@ from textpulse.sources.feeds import news_from_feeds
 from textpulse.sources.lexicon import lexicon_load, lexicon_unique
 from textpulse.sources.statuses import posts_from_status
 from textpulse.session import checkpoint_root
-from textpulse.sources.tables import read_table
+from textpulse.sources.tables import read_table, spread
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,10 +19,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     task slots (a table stored as a single row group) so parsing and tokenising use every
     core. Large tables already scan as many partitions and are left as they are."""
     df = read_table(spark, data_dir, name)
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots and name not in ("lexicon_lines", "watchlist"):
-        df = df.repartition(slots)
-    return df
+    return df if name in ("lexicon_lines", "watchlist") else spread(df)
 
 
 def lexicon_entries(spark: SparkSession, data_dir: str) -> DataFrame:

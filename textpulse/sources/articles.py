@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import utc_date
+from textpulse.functions.text import utc_date, with_value_once
 
 ARTICLE_FIELDS = ("article_id", "pub_date", "headline", "abstract", "lead_paragraph",
                   "news_desk", "byline")
@@ -26,9 +26,9 @@ def _docs(v: Column) -> Column:
 def articles_from_json(responses: DataFrame) -> DataFrame:
     """``(request_id, requested_at, pos, article_id, pub_date, headline, abstract,
     lead_paragraph, news_desk, byline)``; an article in several replies gives several rows."""
-    v = F.try_parse_json(F.col("json"))
-    exploded = responses.select("request_id", "requested_at",
-                                F.posexplode(_docs(v)).alias("pos", "_d"))
+    parsed = with_value_once(responses, F.try_parse_json(F.col("json")), "_v")
+    exploded = parsed.select("request_id", "requested_at",
+                             F.posexplode(_docs(F.col("_v"))).alias("pos", "_d"))
     d = F.col("_d")
 
     def get(path: str) -> Column:
@@ -48,8 +48,8 @@ def articles_from_json(responses: DataFrame) -> DataFrame:
 
 def response_rejects(responses: DataFrame) -> DataFrame:
     """Replies set aside because they hold no readable ``docs`` array."""
-    v = F.try_parse_json(F.col("json"))
-    return responses.where(_docs(v).isNull()).select("request_id", "requested_at", "q")
+    parsed = with_value_once(responses, F.try_parse_json(F.col("json")), "_v")
+    return parsed.where(_docs(F.col("_v")).isNull()).select("request_id", "requested_at", "q")
 
 
 def latest_articles(articles: DataFrame, keep_order: bool = False) -> DataFrame:

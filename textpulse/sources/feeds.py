@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import has_visible_char
+from textpulse.functions.text import has_visible_char, with_value_once
 
 # The corrupt-record field must come last: placed first, it shifts the other fields.
 FEED_SCHEMA = (
@@ -53,34 +53,41 @@ def _rfc822(col: Column) -> Column:
     return F.try_to_timestamp(stripped, F.lit(RFC822_FORMAT))
 
 
-def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
-    """One row per stored document with ``kind`` (rss, atom or null) and its ``items``.
+def _kind(doc: Column, root: Column) -> Column:
+    well_formed = doc["_corrupt_record"].isNull()
+    return (F.when(well_formed & (root == "rss") & doc["channel"].isNotNull(), F.lit("rss"))
+            .when(well_formed & (root == "feed"), F.lit("atom")))
 
-    Each item is ``(title, link, description, published)``; ``description`` is null when the
-    element is missing. Unparsed documents have a null ``kind`` and no items.
-    """
-    doc = F.from_xml(F.col("xml"), FEED_SCHEMA, XML_OPTIONS)
-    root = F.regexp_extract(F.col("xml"), ROOT_ELEMENT, 1)
-    parsed = feed_docs.select(
-        "fetch_id", company_symbol(F.col("company")).alias("company"), "fetched_at",
-        doc.alias("_doc"), root.alias("_root"))
-    well_formed = F.col("_doc._corrupt_record").isNull()
-    kind = (F.when(well_formed & (F.col("_root") == "rss") & F.col("_doc.channel").isNotNull(),
-                   F.lit("rss"))
-            .when(well_formed & (F.col("_root") == "feed"), F.lit("atom")))
-    rss_items = F.transform(F.col("_doc.channel.item"), lambda i: F.struct(
+
+def _items(doc: Column, kind: Column) -> Column:
+    rss_items = F.transform(doc["channel"]["item"], lambda i: F.struct(
         i["title"].alias("title"), i["link"].alias("link"),
         i["description"].alias("description"), _rfc822(i["pubDate"]).alias("published")))
-    atom_items = F.transform(F.col("_doc.entry"), lambda e: F.struct(
+    atom_items = F.transform(doc["entry"], lambda e: F.struct(
         e["title"].alias("title"), e["link"]["_href"].alias("link"),
         e["summary"].alias("description"),
         e["updated"].try_cast("timestamp").alias("published")))
     empty = F.array().cast(ITEM_TYPE)
-    items = (F.when(kind == "rss", F.coalesce(rss_items, empty))
-             .when(kind == "atom", F.coalesce(atom_items, empty))
-             .otherwise(empty))
-    return parsed.select("fetch_id", "company", "fetched_at", kind.alias("kind"),
-                         items.alias("items"))
+    return (F.when(kind == "rss", F.coalesce(rss_items, empty))
+            .when(kind == "atom", F.coalesce(atom_items, empty))
+            .otherwise(empty))
+
+
+def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
+    """One row per stored document with ``kind`` (rss, atom or null) and its ``items``.
+
+    Each item is ``(title, link, description, published)``; ``description`` is null when the
+    element is missing. Unparsed documents have a null ``kind`` and no items. Each document
+    is parsed once (see :func:`textpulse.functions.text.with_value_once`).
+    """
+    keyed = feed_docs.select(
+        "fetch_id", company_symbol(F.col("company")).alias("company"), "fetched_at",
+        F.regexp_extract(F.col("xml"), ROOT_ELEMENT, 1).alias("_root"), "xml")
+    docs = with_value_once(keyed, F.from_xml(F.col("xml"), FEED_SCHEMA, XML_OPTIONS), "_doc")
+    kind = _kind(F.col("_doc"), F.col("_root"))
+    with_kind = docs.withColumn("kind", kind)
+    return with_kind.select("fetch_id", "company", "fetched_at", "kind",
+                            _items(F.col("_doc"), F.col("kind")).alias("items"))
 
 
 def feed_items(feed_docs: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import distinct_sorted
+from textpulse.functions.text import distinct_sorted, with_value_once
 from textpulse.sources.raw_posts import json_type
 
 # JSON field name, post column, and required JSON type of every exported field.
@@ -43,10 +43,7 @@ def posts_to_keyed_json(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
                         *keep)
 
 
-def _classify(values: DataFrame, value_col: str) -> DataFrame:
-    v = F.try_parse_json(F.col(value_col))
-    parsed = values.withColumn("_v", v)
-    v = F.col("_v")
+def _reason(v: Column, value_col: str) -> Column:
     checks = []
     for name, _, expected in KEYED_FIELDS:
         t = json_type(v, f"$.{name}")
@@ -56,24 +53,16 @@ def _classify(values: DataFrame, value_col: str) -> DataFrame:
             ok = t == expected
         checks.append(F.coalesce(ok, F.lit(False)))
     fits = reduce(lambda a, b: a & b, checks)
-    reason = (F.when(v.isNull(), F.lit("malformed"))
-              .when(~F.col(value_col).rlike(_OBJECT_START), F.lit("not_object"))
-              .when(~fits, F.lit("schema_mismatch")))
-    return parsed.withColumn("reason", reason)
-
+    return (F.when(v.isNull(), F.lit("malformed"))
+            .when(~F.col(value_col).rlike(_OBJECT_START), F.lit("not_object"))
+            .when(~fits, F.lit("schema_mismatch")))
 
-def posts_from_keyed_json(pairs: DataFrame, value_col: str = "value",
-                          keep: tuple[str, ...] = ()) -> DataFrame:
-    """Flat posts from keyed JSON values that fit the schema; the key is not used.
 
-    ``keep`` names columns of ``pairs`` carried along unchanged (for example ``ts``)."""
-    classified = _classify(pairs, value_col)
-    v = F.col("_v")
-
-    def get(name: str, typ: str = "string"):
+def _post(v: Column) -> Column:
+    def get(name: str, typ: str = "string") -> Column:
         return F.try_variant_get(v, f"$.{name}", typ)
 
-    return classified.where(F.col("reason").isNull()).select(
+    return F.struct(
         get("id").alias("id"),
         get("text").alias("text"),
         get("retweet_count", "bigint").alias("retweet_count"),
@@ -83,11 +72,27 @@ def posts_from_keyed_json(pairs: DataFrame, value_col: str = "value",
         get("retweet", "boolean").alias("retweet"),
         get("countryCode").alias("country_code"),
         get("stateCode").alias("state_code"),
-        get("city").alias("city"),
-        *keep)
+        get("city").alias("city"))
+
+
+def _classify(values: DataFrame, value_col: str) -> DataFrame:
+    """Adds ``reason`` (null when the value fits) and ``_post``, from one parse per row."""
+    parsed = with_value_once(values, F.try_parse_json(F.col(value_col)), "_v")
+    v = F.col("_v")
+    return parsed.select(*values.columns, _reason(v, value_col).alias("reason"),
+                         _post(v).alias("_post"))
+
+
+def posts_from_keyed_json(pairs: DataFrame, value_col: str = "value",
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat posts from keyed JSON values that fit the schema; the key is not used.
+
+    ``keep`` names columns of ``pairs`` carried along unchanged (for example ``ts``)."""
+    classified = _classify(pairs, value_col)
+    return classified.where(F.col("reason").isNull()).select("_post.*", *keep)
 
 
 def keyed_json_quarantine(pairs: DataFrame, value_col: str = "value") -> DataFrame:
     """Values that do not fit the flat post schema, with the reason."""
     classified = _classify(pairs, value_col)
-    return classified.where(F.col("reason").isNotNull()).drop("_v")
+    return classified.where(F.col("reason").isNotNull()).drop("_post")

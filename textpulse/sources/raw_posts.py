@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import city_state, distinct_sorted
+from textpulse.functions.text import city_state, distinct_sorted, with_value_once
 
 # Required JSON paths and the JSON type each must hold (integers are reported as BIGINT).
 REQUIRED_FIELDS = (
@@ -55,22 +55,29 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def classify_raw_posts(raw: DataFrame) -> DataFrame:
-    """Adds ``_v`` (the parsed message) and ``reason`` (null for a valid post line)."""
-    v = F.try_parse_json(F.col("json"))
-    parsed = raw.withColumn("_v", v)
-    v = F.col("_v")
+def _reason(v: Column) -> Column:
+    """The first reason a parsed line fails, or null for a valid post."""
     types = [json_type(v, path) for path, _ in REQUIRED_FIELDS]
     missing = _any([t.isNull() | (t == "VOID") for t in types])
     wrong = _any([t != expected for t, (_, expected) in zip(types, REQUIRED_FIELDS)])
     notice = (F.try_variant_get(v, "$.delete", "variant").isNotNull()
               | F.try_variant_get(v, "$.limit", "variant").isNotNull())
-    reason = (F.when(v.isNull(), F.lit("malformed"))
-              .when(~F.col("json").rlike(_OBJECT_START), F.lit("not_object"))
-              .when(notice, F.lit("notice"))
-              .when(missing, F.lit("missing_field"))
-              .when(wrong, F.lit("wrong_type")))
-    return parsed.withColumn("reason", reason)
+    return (F.when(v.isNull(), F.lit("malformed"))
+            .when(~F.col("json").rlike(_OBJECT_START), F.lit("not_object"))
+            .when(notice, F.lit("notice"))
+            .when(missing, F.lit("missing_field"))
+            .when(wrong, F.lit("wrong_type")))
+
+
+def classify_raw_posts(raw: DataFrame) -> DataFrame:
+    """Adds ``reason`` (null for a valid post line) and ``_post``, the typed post.
+
+    The line is parsed once per row (see :func:`textpulse.functions.text.with_value_once`);
+    the type checks and the post columns all read that one parsed value."""
+    parsed = with_value_once(raw, F.try_parse_json(F.col("json")), "_v")
+    v = F.col("_v")
+    return parsed.select(*raw.columns, _reason(v).alias("reason"),
+                         F.struct(*_post_columns(v)).alias("_post"))
 
 
 def _hashtags(v: Column) -> Column:
@@ -108,7 +115,7 @@ def _post_columns(v: Column) -> list[Column]:
 def posts_from_json(raw: DataFrame) -> DataFrame:
     """Typed posts from valid lines; repeated lines give repeated posts."""
     classified = classify_raw_posts(raw)
-    return classified.where(F.col("reason").isNull()).select(*_post_columns(F.col("_v")))
+    return classified.where(F.col("reason").isNull()).select("_post.*")
 
 
 def raw_post_quarantine(raw: DataFrame) -> DataFrame:
@@ -123,7 +130,7 @@ def split_raw_posts(raw: DataFrame) -> DataFrame:
     Rows with a null ``reason`` are posts; the others are quarantine rows.
     """
     classified = classify_raw_posts(raw)
-    return classified.select(*_post_columns(F.col("_v")), "reason", "received_at", "json")
+    return classified.select("_post.*", "reason", "received_at", "json")
 
 
 def raw_post_rejects(raw: DataFrame) -> DataFrame:

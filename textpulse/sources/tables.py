@@ -36,6 +36,19 @@ SCHEMAS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame that has fewer partitions than the session has task slots.
+
+    A Parquet file stored as one row group scans as a single task, whatever its size; a
+    round-robin repartition lets parsing and tokenising use every core. Frames that already
+    have enough partitions (any large table) are returned unchanged, so no shuffle is added
+    at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

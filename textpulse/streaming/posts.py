@@ -26,7 +26,7 @@ from textpulse.session import job_folder
 from textpulse.sources import keyed
 from textpulse.sources.raw_posts import split_raw_posts
 from textpulse.sources.statuses import POST_COLUMNS, POST_SCHEMA, posts_from_status, tag_set
-from textpulse.sources.tables import stream_table
+from textpulse.sources.tables import spread, stream_table
 from textpulse.streaming.runner import await_all, batch_writer, read_batches, start
 
 SCORED_POST_SCHEMA = POST_SCHEMA + ", sentiment bigint"
@@ -268,7 +268,7 @@ RAW_SPLIT_SCHEMA = POST_SCHEMA + ", reason string, received_at timestamp, json s
 def start_raw_ingest(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
     """Split each micro-batch of raw lines into posts and quarantined lines with a reason."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = split_raw_posts(batch).persist()
+        split = split_raw_posts(spread(batch)).persist()
         try:
             (split.where(F.col("reason").isNull()).select(*POST_COLUMNS)
              .write.mode("overwrite").parquet(f"{folder}/posts/batch_id={batch_id}"))

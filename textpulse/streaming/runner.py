@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from textpulse.sources.tables import spread
+
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None, path: str | None = None) -> StreamingQuery:
@@ -37,9 +39,11 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def batch_writer(table: str, build: Callable[[DataFrame], DataFrame]
                  ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing ``build(batch)`` as ``<table>/batch_id=<n>``."""
+    """A ``foreachBatch`` function storing ``build(batch)`` as ``<table>/batch_id=<n>``.
+
+    A micro-batch read from few single-row-group files is spread over the task slots first."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        build(spread(batch)).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 
