@@ -54,21 +54,36 @@ def post_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- scored posts per micro-batch and the running total -----------------------------------
 
-def score_batch(batch: DataFrame, matched_words: DataFrame) -> DataFrame:
-    """One micro-batch: post rows, keyed-JSON export and import (as the stream's codec step),
-    then matched scoring with rows of one id pooled within the batch."""
+def roundtrip_batch(batch: DataFrame) -> DataFrame:
+    """One micro-batch's non-English post rows after the keyed-JSON export and import that
+    the stream applies as its codec step; ``ts`` travels next to the pair."""
     posts = posts_by_language(stream_posts(batch))
     pairs = keyed.posts_to_keyed_json(posts, keep=("ts",))
     back = keyed.posts_from_keyed_json(pairs, value_col="json", keep=("ts",))
-    return post_sentiment_matched(back.select(*POST_COLUMNS), matched_words)
+    return back.select(*POST_COLUMNS)
+
+
+def score_batch(batch: DataFrame, matched_words: DataFrame) -> DataFrame:
+    """Matched scoring of one micro-batch, rows of one id pooled within the batch."""
+    return post_sentiment_matched(roundtrip_batch(batch), matched_words)
 
 
 def start_post_sentiment(statuses: DataFrame, matched_words: DataFrame, folder: str,
                          **trigger) -> StreamingQuery:
-    """Write each micro-batch's scored posts to ``<folder>/scored_posts/batch_id=<n>``."""
-    write = batch_writer(f"{folder}/scored_posts", lambda b: score_batch(b, matched_words))
-    writer = statuses.writeStream.foreachBatch(write)
-    return start(writer, f"{folder}/checkpoint_scores", **trigger)
+    """Write each micro-batch's scored posts to ``<folder>/scored_posts/batch_id=<n>``.
+
+    The round-tripped posts are read twice (token matches and the join back), so they are
+    kept for the duration of the batch and released after its output is written."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        posts = roundtrip_batch(spread(batch)).persist()
+        try:
+            (post_sentiment_matched(posts, matched_words).write.mode("overwrite")
+             .parquet(f"{folder}/scored_posts/batch_id={batch_id}"))
+        finally:
+            posts.unpersist()
+
+    return start(statuses.writeStream.foreachBatch(write), f"{folder}/checkpoint_scores",
+                 **trigger)
 
 
 def start_running_total(statuses: DataFrame, matched_words: DataFrame, folder: str,
