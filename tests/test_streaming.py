@@ -178,7 +178,8 @@ def test_dedup_keeps_first_arrival(spark, data_dir, status_files, tmp_path):
     assert as_multiset(result) == as_multiset(expected), diff(result, expected)
 
 
-def test_hashtag_windows(spark, data_dir, status_files, tmp_path):
+@pytest.mark.parametrize("lateness", [None, "30 days"])
+def test_hashtag_windows(spark, data_dir, status_files, tmp_path, lateness):
     counts = Counter()
     quarter = dt.timedelta(minutes=15)
     epoch = dt.datetime(1970, 1, 1)
@@ -194,7 +195,7 @@ def test_hashtag_windows(spark, data_dir, status_files, tmp_path):
     source = landing(status_files)
     folder = str(tmp_path / "job")
     await_all(stream_posts.start_hashtag_windows(
-        stream_folder(spark, str(source), "statuses", 2), folder))
+        stream_folder(spark, str(source), "statuses", 2), folder, lateness=lateness))
     stored = spark.read.parquet(f"{folder}/updates")
     result = stream_posts._latest_per_key(stored, ["window_start", "hashtag"],
                                           ["window_end", "posts"]).select(

@@ -223,11 +223,17 @@ def _store_updates(folder: str):
 HASHTAG_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, posts bigint"
 
 
-def start_hashtag_windows(statuses: DataFrame, folder: str, **trigger) -> StreamingQuery:
+def start_hashtag_windows(statuses: DataFrame, folder: str, lateness: str | None = None,
+                          **trigger) -> StreamingQuery:
     """Hashtag uses in one-hour windows sliding every 15 minutes, as running state.
 
     Update mode emits only the windows a micro-batch changed; they are stored per batch and
-    the latest value per (window, hashtag) is read back."""
+    the latest value per (window, hashtag) is read back. By default every late row is
+    counted, so window state is kept for good. With ``lateness`` (for example "7 hours",
+    sized from the late-arrival report) a watermark on ``ts`` lets Spark drop the state of
+    windows that can no longer change, and rows later than that bound are ignored."""
+    if lateness:
+        statuses = statuses.withWatermark("ts", lateness)
     tags = statuses.select("ts", F.explode(tag_set()).alias("hashtag"))
     counts = (tags.groupBy(F.window("ts", "1 hour", "15 minutes").alias("w"), "hashtag")
               .agg(F.count(F.lit(1)).alias("posts"))
