@@ -35,6 +35,7 @@ def lexicon_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score per word-list word, the entry listed last winning."""
     return inputs.unique_lexicon(spark, data_dir)
 
 

@@ -29,6 +29,7 @@ def news_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News items whose description has a visible character, returned untrimmed."""
     return feeds.news_descriptions(inputs.news(spark, data_dir))
 
 
@@ -43,15 +44,19 @@ def news_for_company(spark: SparkSession, data_dir: str,
 
 
 def feed_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company: fetches, unparsed and empty documents, items, and items lacking a
+    usable description."""
     return feeds.feed_parse_report(inputs.table(spark, data_dir, "feed_docs"))
 
 
 def news_sentiment_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News items whose description contains a word-list word, with the matched sum."""
     return news_ops.news_sentiment_matched(inputs.stored_news(spark, data_dir),
                                            inputs.matched_words(spark, data_dir))
 
 
 def news_sentiment_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every news item scored against the one-score-per-word list; no match gives 0."""
     return news_ops.news_sentiment_all(inputs.stored_news(spark, data_dir),
                                        inputs.unique_words(spark, data_dir))
 

@@ -34,19 +34,23 @@ def posts_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that are not retweets."""
     return post_ops.posts_originals(inputs.posts(spark, data_dir))
 
 
 def posts_by_language(spark: SparkSession, data_dir: str,
                       exclude=("en",), include=None) -> DataFrame:
+    """Posts selected by account language; English is left out by default."""
     return post_ops.posts_by_language(inputs.posts(spark, data_dir), exclude, include)
 
 
 def posts_with_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose country, state and city are all known."""
     return post_ops.posts_with_location(inputs.posts(spark, data_dir))
 
 
 def posts_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that name a country."""
     return post_ops.posts_with_country(inputs.posts(spark, data_dir))
 
 
@@ -78,11 +82,13 @@ def text_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_sentiment_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-English posts with a matched word, each row carrying its id's pooled score."""
     return post_ops.post_sentiment_matched(inputs.posts(spark, data_dir),
                                            inputs.matched_words(spark, data_dir))
 
 
 def post_sentiment_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post in any language scored on its own; unknown words count 0."""
     return post_ops.post_sentiment_all(inputs.posts(spark, data_dir),
                                        inputs.unique_words(spark, data_dir))
 
@@ -101,10 +107,12 @@ def emotion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emotion_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post count and mean passion and sentiment per account language."""
     return means_of(emotion_rollup(spark, data_dir), "lang")
 
 
 def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, sentiment, passion and mean sentiment per country of posts with a place."""
     stats = text_stats(inputs.posts(spark, data_dir), "text",
                        inputs.unique_words(spark, data_dir), by=("country_code",),
                        per_text=False)
@@ -113,6 +121,7 @@ def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_by_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, sentiment and passion per (country, state, city) of fully located posts."""
     located = post_ops.posts_with_location(inputs.posts(spark, data_dir))
     stats = text_stats(located, "text", inputs.unique_words(spark, data_dir),
                        by=("country_code", "state_code", "city"), per_text=False)

@@ -40,6 +40,7 @@ def read_company_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_company_news_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-company matched news totals maintained as feed fetches arrive."""
     folder = job_folder(spark, "stream_company_news_totals")
     await_all(start_company_news_totals(stream_table(spark, data_dir, "feed_docs"),
                                         inputs.matched_words(spark, data_dir), folder))
@@ -64,6 +65,7 @@ def read_article_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article table kept current from arriving search replies, one row per article id."""
     folder = job_folder(spark, "stream_article_upsert")
     await_all(start_article_upsert(stream_table(spark, data_dir, "search_responses"), folder))
     return read_article_table(spark, folder).select(*ARTICLE_FIELDS)

@@ -47,6 +47,7 @@ def start_post_ingest(statuses: DataFrame, folder: str, **trigger) -> StreamingQ
 
 
 def post_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Original posts with a place, text and language, appended from the status stream."""
     folder = job_folder(spark, "post_stream_ingest")
     await_all(start_post_ingest(stream_table(spark, data_dir, "statuses"), folder))
     return spark.read.schema(POST_SCHEMA).parquet(f"{folder}/posts")
@@ -121,6 +122,7 @@ def post_stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_stream_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative matched sentiment of the filtered post stream, kept as streaming state."""
     folder = job_folder(spark, "post_stream_running_total")
     await_all(start_running_total(stream_table(spark, data_dir, "statuses"),
                                   inputs.matched_words(spark, data_dir), folder))
@@ -164,6 +166,7 @@ def read_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_stream_interval_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched sentiment of the filtered post stream per 10-second interval of post time."""
     folder = job_folder(spark, "post_stream_interval_sentiment")
     await_all(start_interval_sentiment(stream_table(spark, data_dir, "statuses"),
                                        inputs.matched_words(spark, data_dir), folder))
@@ -200,6 +203,7 @@ def start_post_dedup(statuses: DataFrame, folder: str, **trigger) -> StreamingQu
 
 
 def stream_post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First arrival of each status id from the status stream."""
     folder = job_folder(spark, "stream_post_dedup")
     await_all(start_post_dedup(stream_table(spark, data_dir, "statuses"), folder))
     return read_batches(spark, f"{folder}/first_arrivals", DEDUP_SCHEMA)
@@ -244,6 +248,7 @@ def start_hashtag_windows(statuses: DataFrame, folder: str, lateness: str | None
 
 
 def stream_hashtag_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag uses per one-hour window sliding every 15 minutes, from the status stream."""
     folder = job_folder(spark, "stream_hashtag_window_counts")
     await_all(start_hashtag_windows(stream_table(spark, data_dir, "statuses"), folder))
     stored = spark.read.schema(HASHTAG_WINDOW_SCHEMA + ", batch_id bigint").parquet(
@@ -273,6 +278,7 @@ def start_country_emotion(statuses: DataFrame, unique_words: DataFrame, folder:
 
 
 def stream_country_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running emotion totals per country over the stream's post rows."""
     folder = job_folder(spark, "stream_country_emotion")
     await_all(start_country_emotion(stream_table(spark, data_dir, "statuses"),
                                     inputs.unique_words(spark, data_dir), folder))
@@ -302,6 +308,7 @@ def start_raw_ingest(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
 
 
 def stream_raw_posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts from arriving raw streaming-API lines; rejected lines go to a quarantine."""
     folder = job_folder(spark, "stream_raw_posts_ingest")
     await_all(start_raw_ingest(stream_table(spark, data_dir, "raw_posts"), folder))
     return read_batches(spark, f"{folder}/posts", POST_SCHEMA)
