@@ -6,7 +6,7 @@ table and rolled up per company, per fetch, per distinct item or per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import utc_date
@@ -139,6 +139,22 @@ def company_daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFram
     return stats.select("company", "day", F.col("copies").alias("items"), "sentiment", "passion")
 
 
+def company_news_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each company's distinct-item news sentiment.
+
+    From the daily figures (distinct items by UTC publication day, all-mode scores), each
+    company day is compared with the company's previous day that had items: ``change`` is
+    the difference in sentiment, null on a company's first day. Items without a publication
+    time have no day and are left out. The window runs over daily aggregates, one row per
+    company and day, so a company with many items still has few rows to order."""
+    daily = company_daily_news_sentiment(spark, data_dir).where(F.col("day").isNotNull())
+    order = Window.partitionBy("company").orderBy("day")
+    previous = daily.withColumn("previous_day", F.lag("day").over(order)).withColumn(
+        "previous_sentiment", F.lag("sentiment").over(order))
+    return previous.select("company", "day", "items", "sentiment", "previous_day",
+                           (F.col("sentiment") - F.col("previous_sentiment")).alias("change"))
+
+
 def news_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every news row as JSON lines and read the files back with a declared schema.
 
