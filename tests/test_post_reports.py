@@ -135,3 +135,29 @@ def test_keyed_export_job_reads_back(spark, data_dir):
         spark.read.parquet(f"{data_dir}/statuses.parquet")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull()).drop("ts").collect()
     assert as_multiset(back) == as_multiset(source), diff(back, source)
+
+
+def test_author_burst_report(spark, tables):
+    import datetime as dt
+    import math
+
+    latest = {}
+    for r in pq.read_table(f"{tables}/statuses.parquet").to_pylist():
+        order = (r["received_at"], r["retweet_count"])
+        if r["id"] not in latest or order > latest[r["id"]][0]:
+            latest[r["id"]] = (order, r)
+    hourly = Counter()
+    for _, r in latest.values():
+        ts = r["ts"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        hourly[(r["user"]["id"], ts.replace(minute=0, second=0, microsecond=0))] += 1
+    per_user = defaultdict(list)
+    for (user, _), n in hourly.items():
+        per_user[user].append(n)
+    want = []
+    for (user, hour), n in hourly.items():
+        counts = sorted(per_user[user])
+        median = counts[math.ceil(0.5 * len(counts)) - 1]
+        if n >= 5 and n > 3 * median:
+            want.append((user, hour, n, median, len(counts), n / median))
+    got = posts.author_burst_report(spark, tables).collect()
+    assert as_multiset(got) == as_multiset(want), diff(got, want)

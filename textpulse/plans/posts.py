@@ -188,6 +188,29 @@ def user_emotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                         "passion", mean("sentiment", "copies").alias("mean_sentiment"))
 
 
+def author_burst_report(spark: SparkSession, data_dir: str, factor: float = 3.0,
+                        min_posts: int = 5) -> DataFrame:
+    """Hours in which an author posted far above their usual rate, to expose automated
+    accounts.
+
+    Over distinct statuses (latest snapshot of each id), posts are counted per author and UTC
+    hour. An author's usual rate is the median of those hourly counts over the hours in
+    which they posted (the lower median, from a mergeable quantile sketch). A burst hour has
+    at least ``min_posts`` posts and more than ``factor`` times that median. Hourly counts
+    are aggregated before the median, so even the busiest account has one row per hour."""
+    latest = post_ops.latest_snapshots(inputs.statuses(spark, data_dir))
+    hourly = latest.groupBy("user_id", utc_hour_start(F.col("ts")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("posts"))
+    usual = hourly.groupBy("user_id").agg(
+        F.percentile_approx("posts", 0.5, 10000).alias("median_hourly"),
+        F.count(F.lit(1)).alias("active_hours"))
+    joined = hourly.join(usual, "user_id")
+    burst = (F.col("posts") >= min_posts) & (F.col("posts") > F.col("median_hourly") * factor)
+    return joined.where(burst).select(
+        "user_id", "hour_start", "posts", F.col("median_hourly").cast("bigint"),
+        "active_hours", (F.col("posts") / F.col("median_hourly")).alias("ratio"))
+
+
 def _tagged_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     st = inputs.statuses(spark, data_dir)
     return st.withColumn("tags", status_src.tag_set())
