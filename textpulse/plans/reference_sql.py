@@ -575,6 +575,21 @@ STREAM_COUNTRY_EMOTION_SQL = (_with(LEXICON_CTES, POSTS_CTE, POST_SCORES_CTE)
                                 "AND lang IS NOT NULL GROUP BY country_code")
 
 
+AUTHOR_BURST_REPORT_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC,
+                                              retweet_count DESC) AS rn FROM statuses)
+  WHERE rn = 1),
+hourly AS (SELECT "user".id AS user_id, date_trunc('hour', (ts AT TIME ZONE 'UTC')) AS hour_start,
+                  COUNT(*)::BIGINT AS posts FROM latest GROUP BY 1, 2),
+usual AS (SELECT user_id, quantile_disc(posts, 0.5)::BIGINT AS median_hourly,
+                 COUNT(*)::BIGINT AS active_hours FROM hourly GROUP BY user_id)
+SELECT user_id, hour_start, posts, median_hourly, active_hours,
+       posts::DOUBLE / median_hourly AS ratio
+FROM hourly JOIN usual USING (user_id)
+WHERE posts >= 5 AND posts > 3 * median_hourly
+"""
+
 REFERENCE_SQL = {
     "posts_from_status": POSTS_FROM_STATUS_SQL,
     "posts_originals": POSTS_ORIGINALS_SQL,
@@ -628,6 +643,7 @@ REFERENCE_SQL = {
     "stream_post_dedup": STREAM_POST_DEDUP_SQL,
     "stream_hashtag_window_counts": STREAM_HASHTAG_WINDOW_COUNTS_SQL,
     "stream_country_emotion": STREAM_COUNTRY_EMOTION_SQL,
+    "author_burst_report": AUTHOR_BURST_REPORT_SQL,
 }
 
 # Queries whose reference is only approximately equal (an estimate within a stated bound).
