@@ -197,7 +197,7 @@ def test_hashtag_windows(spark, data_dir, status_files, tmp_path, lateness):
     await_all(stream_posts.start_hashtag_windows(
         stream_folder(spark, str(source), "statuses", 2), folder, lateness=lateness))
     stored = spark.read.parquet(f"{folder}/updates")
-    result = stream_posts._latest_per_key(stored, ["window_start", "hashtag"],
+    result = stream_posts.latest_per_key(stored, ["window_start", "hashtag"],
                                           ["window_end", "posts"]).select(
         "window_start", "window_end", "hashtag", "posts").collect()
     assert as_multiset(result) == as_multiset(expected), diff(result, expected)
@@ -219,7 +219,7 @@ def test_country_emotion(spark, data_dir, status_files, tmp_path):
         stream_folder(spark, str(source), "statuses", 1), inputs.unique_words(spark, data_dir),
         folder))
     stored = spark.read.parquet(f"{folder}/updates")
-    result = stream_posts._latest_per_key(stored, ["country_code"],
+    result = stream_posts.latest_per_key(stored, ["country_code"],
                                           ["sentiment", "passion", "count"]).collect()
     assert as_multiset(result) == as_multiset(expected), diff(result, expected)
 

@@ -101,13 +101,15 @@ def pooled_matched_scores(records: DataFrame, id_col: str, text_col: str,
     """Matched-mode scoring: records with at least one match, plus ``sentiment``.
 
     ``words`` is a join side built by :func:`join_side` over :func:`matched_word_scores`.
-    Rows sharing an id pool their matches, so each of k rows with one id gets the id's total.
+    Token occurrences are joined to the word table without a shuffle, summed per record id
+    (:func:`record_score_sum`) and joined back (:func:`scores_attach`); rows sharing an id
+    pool their matches, so each of k rows with one id gets the id's total.
     """
     occ = records.select(F.col(id_col).alias("_rid"), F.explode(tokens(text_col)).alias("_tok"))
-    matched = occ.join(words, occ["_tok"] == words["_word"], "inner")
-    per_id = matched.groupBy("_rid").agg(F.sum("_score").cast("bigint").alias("sentiment"))
-    joined = records.join(per_id, records[id_col] == per_id["_rid"], "inner")
-    return joined.drop("_rid")
+    matched = occ.join(words, occ["_tok"] == words["_word"], "inner").select(
+        F.col("_rid").alias(id_col), F.col("_score").alias("score"))
+    per_id = record_score_sum(matched, id_col).drop("matches")
+    return scores_attach(records, per_id, id_col)
 
 
 def text_stats(records: DataFrame, text_col: str, words: DataFrame,

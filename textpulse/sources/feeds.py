@@ -143,12 +143,6 @@ def feed_parse_report(feed_docs: DataFrame) -> DataFrame:
         F.sum("n_blank").cast("bigint").alias("blank_description"))
 
 
-def feed_doc_rejects(feed_docs: DataFrame) -> DataFrame:
-    """Documents that did not parse as RSS 2.0 or Atom: ``(fetch_id, company, fetched_at)``."""
-    return (parse_feed_docs(feed_docs).where(F.col("kind").isNull())
-            .select("fetch_id", "company", "fetched_at"))
-
-
 def news_descriptions(news: DataFrame) -> DataFrame:
     """``(id, company, description)`` of items whose description has a visible character;
     the description is returned exactly, untrimmed."""

@@ -36,8 +36,6 @@ REQUIRED_FIELDS = (
     ("$.place.name", "STRING"),
 )
 
-REJECT_REASONS = ("malformed", "not_object", "notice", "missing_field", "wrong_type")
-
 # Only a JSON object starts with "{" after optional JSON white space.
 _OBJECT_START = "^[ \\t\\n\\r]*\\{"
 

@@ -64,11 +64,6 @@ def roundtrip_batch(batch: DataFrame) -> DataFrame:
     return back.select(*POST_COLUMNS)
 
 
-def score_batch(batch: DataFrame, matched_words: DataFrame) -> DataFrame:
-    """Matched scoring of one micro-batch, rows of one id pooled within the batch."""
-    return post_sentiment_matched(roundtrip_batch(batch), matched_words)
-
-
 def start_post_sentiment(statuses: DataFrame, matched_words: DataFrame, folder: str,
                          **trigger) -> StreamingQuery:
     """Write each micro-batch's scored posts to ``<folder>/scored_posts/batch_id=<n>``.
@@ -211,14 +206,16 @@ def stream_post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- running keyed aggregates (update mode, merged on read) -------------------------------
 
-def _latest_per_key(stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+def latest_per_key(stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Each key's value from the latest micro-batch that updated it."""
     payload = F.struct(*values)
     latest = stored.groupBy(*keys).agg(F.max_by(payload, F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
 
-def _store_updates(folder: str):
+def store_updates(folder: str):
+    """A ``foreachBatch`` function storing the keys an update-mode batch changed, per batch
+    id, under ``<folder>/updates``; :func:`latest_per_key` reads the current values back."""
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
     return store
@@ -243,7 +240,7 @@ def start_hashtag_windows(statuses: DataFrame, folder: str, lateness: str | None
               .agg(F.count(F.lit(1)).alias("posts"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "hashtag", "posts"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_store_updates(folder))
+    writer = counts.writeStream.outputMode("update").foreachBatch(store_updates(folder))
     return start(writer, f"{folder}/checkpoint", **trigger)
 
 
@@ -253,7 +250,7 @@ def stream_hashtag_window_counts(spark: SparkSession, data_dir: str) -> DataFram
     await_all(start_hashtag_windows(stream_table(spark, data_dir, "statuses"), folder))
     stored = spark.read.schema(HASHTAG_WINDOW_SCHEMA + ", batch_id bigint").parquet(
         f"{folder}/updates")
-    return _latest_per_key(stored, ["window_start", "hashtag"], ["window_end", "posts"]).select(
+    return latest_per_key(stored, ["window_start", "hashtag"], ["window_end", "posts"]).select(
         "window_start", "window_end", "hashtag", "posts")
 
 
@@ -273,7 +270,7 @@ def start_country_emotion(statuses: DataFrame, unique_words: DataFrame, folder:
         F.coalesce(F.sum("_score"), F.lit(0)).cast("bigint").alias("sentiment"),
         F.coalesce(F.sum("_abs_score"), F.lit(0)).cast("bigint").alias("passion"),
         F.count_if(first).alias("count"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(_store_updates(folder))
+    writer = totals.writeStream.outputMode("update").foreachBatch(store_updates(folder))
     return start(writer, f"{folder}/checkpoint", **trigger)
 
 
@@ -284,14 +281,11 @@ def stream_country_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
                                     inputs.unique_words(spark, data_dir), folder))
     stored = spark.read.schema(COUNTRY_EMOTION_SCHEMA + ", batch_id bigint").parquet(
         f"{folder}/updates")
-    return _latest_per_key(stored, ["country_code"], ["sentiment", "passion", "count"])
+    return latest_per_key(stored, ["country_code"], ["sentiment", "passion", "count"])
 
 
 # --- raw streaming-API lines --------------------------------------------------------------
 
-RAW_SPLIT_SCHEMA = POST_SCHEMA + ", reason string, received_at timestamp, json string"
-
-
 def start_raw_ingest(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
     """Split each micro-batch of raw lines into posts and quarantined lines with a reason."""
     def write(batch: DataFrame, batch_id: int) -> None:
