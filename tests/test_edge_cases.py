@@ -162,3 +162,16 @@ def test_keyed_values_that_do_not_fit(spark):
     posts = keyed.posts_from_keyed_json(df).collect()
     assert len(posts) == 1 and posts[0].hashtags == ["a", "b"]
     assert keyed.keyed_json_quarantine(df).count() == len(values) - 1
+
+
+def test_language_selection(spark):
+    from textpulse.operators.posts import posts_by_language
+
+    rows = spark.createDataFrame([("1", "en"), ("2", "fr"), ("3", None), ("4", "EN")],
+                                 "id string, lang string")
+    def ids(df):
+        return sorted(r.id for r in df.collect())
+
+    assert ids(posts_by_language(rows)) == ["2", "3", "4"]
+    assert ids(posts_by_language(rows, include=["fr", "en"])) == ["1", "2"]
+    assert ids(posts_by_language(rows, exclude=[])) == ["1", "2", "3", "4"]

@@ -590,6 +590,16 @@ FROM hourly JOIN usual USING (user_id)
 WHERE posts >= 5 AND posts > 3 * median_hourly
 """
 
+# The quantile sketch is exact while a group has fewer rows than its accuracy (10000): the
+# value of rank ceil(q * n) in the sorted group.
+APPROX_SENTIMENT_QUANTILES_SQL = _with(LEXICON_CTES, STATUS_SCORES_CTE) + """
+SELECT "user".lang AS lang,
+  list_sort(list(sentiment))[CAST(ceil(0.5 * COUNT(*)) AS INTEGER)]::BIGINT AS p50,
+  list_sort(list(sentiment))[CAST(ceil(0.9 * COUNT(*)) AS INTEGER)]::BIGINT AS p90,
+  list_sort(list(sentiment))[CAST(ceil(0.99 * COUNT(*)) AS INTEGER)]::BIGINT AS p99
+FROM scored GROUP BY 1
+"""
+
 REFERENCE_SQL = {
     "posts_from_status": POSTS_FROM_STATUS_SQL,
     "posts_originals": POSTS_ORIGINALS_SQL,
@@ -644,6 +654,7 @@ REFERENCE_SQL = {
     "stream_hashtag_window_counts": STREAM_HASHTAG_WINDOW_COUNTS_SQL,
     "stream_country_emotion": STREAM_COUNTRY_EMOTION_SQL,
     "author_burst_report": AUTHOR_BURST_REPORT_SQL,
+    "approx_sentiment_quantiles": APPROX_SENTIMENT_QUANTILES_SQL,
 }
 
 # Queries whose reference is only approximately equal (an estimate within a stated bound).
