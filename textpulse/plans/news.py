@@ -6,6 +6,7 @@ table and rolled up per company, per fetch, per distinct item or per day.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,19 +74,23 @@ def company_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes, under a new job folder: ``lexicon_rejects`` (malformed word-list lines),
     ``feed_rejects`` (documents that are not RSS 2.0 or Atom) and ``company_sentiment``.
-    Returns the stored result.
+    Documents are parsed once and kept for the two writes (a lost partition is parsed again
+    from its lineage). Returns the stored result.
     """
     folder = job_folder(spark, "company_news_sentiment")
     lexicon_rejects(read_table(spark, data_dir, "lexicon_lines")).write.parquet(
         f"{folder}/lexicon_rejects")
-    feeds.parse_feed_docs(inputs.table(spark, data_dir, "feed_docs")).write.parquet(
-        f"{folder}/parsed_feeds")
-    parsed = spark.read.parquet(f"{folder}/parsed_feeds")
-    (parsed.where(F.col("kind").isNull()).select("fetch_id", "company", "fetched_at")
-     .write.parquet(f"{folder}/feed_rejects"))
-    items = feeds.items_of(parsed).select(*feeds.NEWS_COLUMNS)
-    scores = news_ops.item_scores(items, inputs.matched_words(spark, data_dir), "company", "id")
-    news_ops.company_totals(scores, "company").write.parquet(f"{folder}/company_sentiment")
+    parsed = feeds.parse_feed_docs(inputs.table(spark, data_dir, "feed_docs")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        (parsed.where(F.col("kind").isNull()).select("fetch_id", "company", "fetched_at")
+         .write.parquet(f"{folder}/feed_rejects"))
+        items = feeds.items_of(parsed).select(*feeds.NEWS_COLUMNS)
+        scores = news_ops.item_scores(items, inputs.matched_words(spark, data_dir),
+                                      "company", "id")
+        news_ops.company_totals(scores, "company").write.parquet(f"{folder}/company_sentiment")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{folder}/company_sentiment")
 
 
