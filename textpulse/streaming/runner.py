@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -52,7 +53,8 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema)
     try:
         return reader.parquet(table).drop("batch_id")
-    except Exception as error:  # the folder does not exist until a batch ran
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+    except AnalysisException as error:
+        # The folder exists only once a micro-batch has written to it.
+        if error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
