@@ -1,4 +1,5 @@
-"""Every batch query with reference SQL returns exactly the reference rows at sf0.01."""
+"""Every query with reference SQL returns exactly the rows that SQL states, at sf0.01 and on
+the odd tables."""
 
 from __future__ import annotations
 
