@@ -110,17 +110,15 @@ def feed_fetch_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct news items with first and last sighting, merged into a stored item table.
+    """Distinct news items with first and last sighting, from a stored sightings table.
 
-    The fetches are merged twice (the second merge is a replay) to show that re-merging
-    changes nothing; the stored item view is returned.
-    """
+    Fetches are merged into the table by their ``(fetch_id, pos)`` key
+    (:func:`textpulse.operators.news.merge_sightings`), so merging the same fetches again, or
+    in another order, changes nothing; the item view is derived from the stored table."""
     folder = job_folder(spark, "news_items_upsert")
     sightings = news_ops.news_item_sightings(inputs.news(spark, data_dir))
-    news_ops.merge_sightings(None, sightings).write.parquet(f"{folder}/sightings_v1")
-    stored = spark.read.parquet(f"{folder}/sightings_v1")
-    news_ops.merge_sightings(stored, sightings).write.parquet(f"{folder}/sightings_v2")
-    return news_ops.news_items(spark.read.parquet(f"{folder}/sightings_v2"))
+    news_ops.merge_sightings(None, sightings).write.parquet(f"{folder}/sightings")
+    return news_ops.news_items(spark.read.parquet(f"{folder}/sightings"))
 
 
 def distinct_news_items(spark: SparkSession, data_dir: str) -> DataFrame:

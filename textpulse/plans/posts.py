@@ -168,14 +168,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of each status id, merged into a stored table keyed by id.
 
-    The statuses are merged into an empty table, then merged again into the stored result
-    (a replay), which leaves it unchanged; the stored table is returned."""
+    The merge (:func:`textpulse.operators.posts.merge_snapshots`) keeps, per id, the row with
+    the latest ``received_at`` and then the larger retweet count, a total order, so merging
+    the same rows again, or in another order, leaves the table unchanged."""
     folder = job_folder(spark, "posts_latest_snapshot")
-    statuses = inputs.statuses(spark, data_dir)
-    post_ops.merge_snapshots(None, statuses).write.parquet(f"{folder}/snapshots_v1")
-    first = spark.read.parquet(f"{folder}/snapshots_v1")
-    post_ops.merge_snapshots(first, statuses).write.parquet(f"{folder}/snapshots_v2")
-    return spark.read.parquet(f"{folder}/snapshots_v2").drop("is_retweet")
+    post_ops.merge_snapshots(None, inputs.statuses(spark, data_dir)).write.parquet(
+        f"{folder}/snapshots")
+    return spark.read.parquet(f"{folder}/snapshots").drop("is_retweet")
 
 
 def user_emotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
