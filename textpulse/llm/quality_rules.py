@@ -31,7 +31,7 @@ RULES = (
     ("too_few_words", "n_words < 50"),
     ("repeated_phrases", "100 * n_repeat_words > 50 * n_words"),
     ("symbol_heavy", "10 * n_symbols > n_words"),
-    ("duplicate_lines", "10 * n_dup_lines > 3 * n_lines"),
+    ("duplicate_lines", "2 * n_dup_lines > n_lines"),
     ("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
     ("mostly_capitals", "2 * n_upper > n_letters"),
 )

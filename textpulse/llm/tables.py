@@ -28,4 +28,4 @@ def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def sigmoid(x: float) -> float:
-    return 1 / (1 + math.exp(-max(-60.0, min(60.0, x))))
+    return 1 / (1 + math.exp(-x)) if x > -700 else 0.0
