@@ -225,7 +225,8 @@ def fit_field(documents: DataFrame, text: str = "text", steps: int = 500) -> Ran
     counts = (documents.select(F.inline(observed(F.col(text)))).groupBy("type", "a", "b").count()
               .collect())
     size = len(LABELS)
-    links = {kind: np.full((size, size), 0.5) for kind in (CHAIN, SKIP)}
+    # Counts to start from. Repeats are taken to share a label until the corpus says otherwise.
+    links = {CHAIN: np.full((size, size), 0.5), SKIP: np.full((size, size), 0.1) + 5 * np.eye(size)}
     for row in counts:
         if row.type:
             links[row.type][row.a, row.b] += row["count"] / 2
