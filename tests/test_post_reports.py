@@ -86,8 +86,10 @@ def test_quantiles_within_rank_error(spark, data_dir):
             assert sum(x >= v for x in values) >= (1 - q - 0.01) * n
 
 
-def test_polarity_model_beats_baselines(spark, data_dir):
-    predictions = model.post_polarity_model(spark, data_dir).collect()
+def test_polarity_model_beats_baselines(spark, data_dir, tmp_path):
+    predictions = model.post_polarity_model(spark, data_dir, str(tmp_path / "job")).collect()
+    metrics = spark.read.parquet(str(tmp_path / "job/metrics")).first()
+    assert metrics.rows == len(predictions) and metrics.accuracy >= metrics.sign_accuracy - 0.02
     labelled = {r.status_id: r for r in lexicon_plans.labelled_statuses(spark, data_dir).collect()}
     assert predictions and all(p.status_id % 5 == 0 for p in predictions)
     held_out = [s for s in labelled if s % 5 == 0]
@@ -161,3 +163,9 @@ def test_author_burst_report(spark, tables):
             want.append((user, hour, n, median, len(counts), n / median))
     got = posts.author_burst_report(spark, tables).collect()
     assert as_multiset(got) == as_multiset(want), diff(got, want)
+
+
+def test_word_list_load_reports_malformed_lines(spark, small_dir, tmp_path):
+    lexicon_plans.lexicon_load(spark, small_dir, str(tmp_path)).collect()
+    rejected = spark.read.parquet(str(tmp_path / "quarantine")).count()
+    assert rejected and spark.read.parquet(str(tmp_path / "metrics")).first()[0] == rejected

@@ -49,7 +49,7 @@ def city_state(place_type: Column, name: Column, full_name: Column) -> tuple[Col
     white space around it. Exactly two parts, the first equal to the place name, and type
     ``city`` give (first part, second part). Null inputs count as ''.
     """
-    full = F.regexp_replace(F.coalesce(full_name, F.lit("")), "(\\s*,\\s*)+\\z", "")
+    full = F.regexp_replace(F.coalesce(full_name, F.lit("")), "\\s*,[\\s,]*\\z", "")
     parts = F.split(full, "\\s*,\\s*", -1)
     ok = ((F.size(parts) == 2)
           & (F.get(parts, 0) == F.coalesce(name, F.lit("")))
@@ -78,6 +78,31 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
+def utc_timestamp(text: Column) -> Column:
+    """An ISO 8601 date or time, with any offset; without one it is in UTC, and a plain date is
+    its start. Unreadable text gives null."""
+    text = F.trim(text)
+    whole = (F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(text, F.lit("T00:00:00Z")))
+             .when(text.rlike("[Tt ][0-9:.]+$"), F.concat(text, F.lit("Z"))).otherwise(text))
+    return F.coalesce(F.try_to_timestamp(whole, F.lit("yyyy-MM-dd'T'HH:mm:ssZ")),
+                      whole.try_cast("timestamp"))
+
+
+def with_json_value(df: DataFrame, json: str, name: str) -> DataFrame:
+    """``df`` plus the parsed JSON text of column ``json`` as variant column ``name``; null
+    unless the text is one whole JSON value.
+
+    The parser stops after the first value. So the text is parsed as the first element of an
+    array that ends in the text's length: anything behind the value breaks that form."""
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(json), F.lit(","), F.length(json),
+                                     F.lit("]")))
+    parsed = with_value_once(df, pair, "_pair")
+    whole = ((F.try_variant_get("_pair", "$[1]", "bigint") == F.length(json))
+             & F.try_variant_get("_pair", "$[2]", "variant").isNull())
+    value = F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))
+    return with_value_once(parsed, value, name).drop("_pair")
+
+
 def with_value_once(df: DataFrame, value: Column, name: str) -> DataFrame:
     """``df`` plus column ``name`` holding ``value``, computed once per row.
 

@@ -87,17 +87,18 @@ def snapshot_rows(statuses: DataFrame) -> DataFrame:
         F.col("user.id").alias("user_id"), F.col("user.lang").alias("lang"), "is_retweet")
 
 
-def latest_of(rows: DataFrame) -> DataFrame:
-    """One row per status id: the latest ``received_at``, then the larger retweet count.
+def latest_of(rows: DataFrame, columns: tuple[str, ...] = SNAPSHOT_COLUMNS[1:]) -> DataFrame:
+    """One row per status id: the latest ``received_at``, then the larger retweet count. Only
+    the ``columns`` asked for are carried along.
 
     Rows still tied are identical copies, so the choice does not matter. ``max_by`` combines
     partially per task, so an id delivered many times costs one row per map task. The rule
     is a total order, so merging the result with more rows again is idempotent and does not
     depend on the order of merges."""
     order = F.struct(F.col("received_at"), F.col("retweet_count"))
-    payload = F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS[1:]])
+    payload = F.struct(*[F.col(c) for c in columns])
     best = rows.groupBy("id").agg(F.max_by(payload, order).alias("_s"))
-    return best.select("id", *[F.col("_s")[c].alias(c) for c in SNAPSHOT_COLUMNS[1:]])
+    return best.select("id", *[F.col("_s")[c].alias(c) for c in columns])
 
 
 def latest_snapshots(statuses: DataFrame) -> DataFrame:

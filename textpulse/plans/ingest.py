@@ -1,13 +1,11 @@
 """Ingest jobs: archived streaming-API lines and keyed JSON exports, with quarantines.
 
-Jobs that set lines aside parse each input once. A job that returns the parsed rows stores
-posts and rejects side by side in a new job folder and reads them back, so the parse is never
-repeated; a job that only writes its results keeps the parse for the duration of its writes.
+Jobs that set lines aside parse each input once: they store posts and rejects side by side in a
+new job folder and read them back, so the parse is never repeated.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,22 +44,14 @@ def raw_post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_archive_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the raw archive: valid posts that were not retweeted, non-English, with at least
     one matched word; rows sharing an id pool their matches. Writes ``quarantine`` and
-    ``scored_posts`` under a new job folder and returns the stored scored posts.
-
-    Lines are parsed once and kept for the two writes (a lost partition is parsed again from
-    its lineage)."""
-    folder = job_folder(spark, "post_archive_sentiment")
-    split = raw_posts.split_raw_posts(inputs.table(spark, data_dir, "raw_posts")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        (split.where(F.col("reason").isNotNull()).select("received_at", "json", "reason")
-         .write.parquet(f"{folder}/quarantine"))
-        posts = split.where(F.col("reason").isNull()).select(*RAW_POST_COLUMNS)
-        kept = posts.where(~F.coalesce(F.col("retweet"), F.lit(False)))
-        scored = post_ops.post_sentiment_matched(kept, inputs.matched_words(spark, data_dir))
-        scored.write.parquet(f"{folder}/scored_posts")
-    finally:
-        split.unpersist()
+    ``scored_posts`` under a new job folder and returns the stored scored posts."""
+    folder, parsed = split_raw_archive(spark, data_dir, "post_archive_sentiment")
+    (parsed.where(F.col("reason").isNotNull()).select("received_at", "json", "reason")
+     .write.parquet(f"{folder}/quarantine"))
+    posts = parsed.where(F.col("reason").isNull()).select(*RAW_POST_COLUMNS)
+    kept = posts.where(~F.coalesce(F.col("retweet"), F.lit(False)))
+    post_ops.post_sentiment_matched(kept, inputs.matched_words(spark, data_dir)).write.parquet(
+        f"{folder}/scored_posts")
     return spark.read.parquet(f"{folder}/scored_posts")
 
 
@@ -77,8 +67,11 @@ def posts_from_keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import stored keyed JSON values; values that do not fit go to ``<folder>/quarantine``."""
     folder = job_folder(spark, "posts_from_keyed_json")
     pairs = inputs.table(spark, data_dir, "keyed_posts")
-    keyed.keyed_json_quarantine(pairs).write.parquet(f"{folder}/quarantine")
-    return keyed.posts_from_keyed_json(pairs)
+    keyed.classify_keyed_json(pairs).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    (parsed.where(F.col("reason").isNotNull()).drop("post")
+     .write.parquet(f"{folder}/quarantine"))
+    return parsed.where(F.col("reason").isNull()).select("post.*")
 
 
 def post_stream_keyed_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

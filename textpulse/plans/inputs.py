@@ -15,9 +15,7 @@ from textpulse.sources.tables import read_table, spread
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table; spread a scan that yields fewer partitions than the cluster has
-    task slots (a table stored as a single row group) so parsing and tokenising use every
-    core. Large tables already scan as many partitions and are left as they are."""
+    """Read a stored table; all but the fixed ones follow the session's spread setting."""
     df = read_table(spark, data_dir, name)
     return df if name in ("lexicon_lines", "watchlist") else spread(df)
 

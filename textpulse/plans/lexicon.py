@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,21 +14,20 @@ from textpulse.session import job_folder
 from textpulse.sources import lexicon as lex_src
 from textpulse.sources.tables import read_table
 
-log = logging.getLogger("textpulse")
-
 # Only words made of these characters can ever equal a token.
 MATCHABLE_WORD = "^[a-z0-9_]+\\z"
 SCORE_MIN, SCORE_MAX = -5, 5
 
 
-def lexicon_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Valid word-list entries, duplicates kept. Malformed lines are stored with their
-    line number, text and reason in ``<folder>/quarantine`` and their number is logged."""
+    line number, text and reason in ``<folder>/quarantine``, and their number is reported in
+    ``<folder>/metrics``."""
     lines = read_table(spark, data_dir, "lexicon_lines")
-    folder = job_folder(spark, "lexicon_load")
+    folder = folder or job_folder(spark, "lexicon_load")
     lex_src.lexicon_rejects(lines).write.parquet(f"{folder}/quarantine")
-    bad = spark.read.parquet(f"{folder}/quarantine").count()
-    log.info("lexicon_load: %d malformed lines quarantined in %s/quarantine", bad, folder)
+    spark.read.parquet(f"{folder}/quarantine").agg(
+        F.count("*").alias("malformed_lines")).write.parquet(f"{folder}/metrics")
     return lex_src.lexicon_load(lines)
 
 
@@ -104,8 +101,9 @@ def status_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("status_id").agg(F.min_by("polarity", order).alias("label"))
 
 
-def labelled_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(status_id, label, text, lang, sentiment)`` for every labelled status that exists.
+def labelled_statuses(spark: SparkSession, data_dir: str, with_text: bool = False) -> DataFrame:
+    """``(status_id, label, lang, sentiment, passion, matches, tokens)`` for every labelled
+    status that exists, and its ``text`` if asked for.
 
     Text and language come from the status's latest snapshot; sentiment follows the
     one-score-per-word rules."""
@@ -116,9 +114,10 @@ def labelled_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = latest.join(labels, "status_id")
     stats = text_stats(joined, "text", inputs.unique_words(spark, data_dir),
                        by=("status_id", "label", "lang"), per_text=False)
-    text = joined.select("status_id", "text")
-    return stats.join(text, "status_id").select("status_id", "label", "text", "lang",
-                                               "sentiment", "passion", "matches", "tokens")
+    columns = ("status_id", "label", "lang", "sentiment", "passion", "matches", "tokens")
+    if with_text:
+        return stats.join(joined.select("status_id", "text"), "status_id").select(*columns, "text")
+    return stats.select(*columns)
 
 
 def lexicon_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

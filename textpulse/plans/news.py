@@ -6,7 +6,6 @@ table and rolled up per company, per fetch, per distinct item or per day.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from textpulse.plans.posts import company_post_sentiment
 from textpulse.session import job_folder
 from textpulse.sources import feeds
 from textpulse.sources.lexicon import lexicon_rejects
+from textpulse.sources.stored import merge_into
 from textpulse.sources.tables import read_table
 
 NEWS_JSON_SCHEMA = ("id string, company string, title string, link string, "
@@ -34,14 +34,18 @@ def news_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.news_descriptions(inputs.news(spark, data_dir))
 
 
+def company_docs(spark: SparkSession, data_dir: str,
+                 symbols: list[str] | None = None) -> DataFrame:
+    """Stored feed documents of the given ticker symbols; by default every watchlist symbol."""
+    wanted = symbols if symbols is not None else read_table(spark, data_dir, "watchlist")
+    return feeds.docs_for_company(inputs.table(spark, data_dir, "feed_docs"), wanted)
+
+
 def news_for_company(spark: SparkSession, data_dir: str,
                      symbols: list[str] | None = None) -> DataFrame:
-    """News items of the given ticker symbols; by default every watchlist symbol."""
-    if symbols is None:
-        wanted = inputs.table(spark, data_dir, "watchlist").select("symbol")
-    else:
-        wanted = spark.createDataFrame([(s,) for s in symbols], "symbol string")
-    return feeds.news_for_company(inputs.news(spark, data_dir), wanted)
+    """News items of the given ticker symbols; by default every watchlist symbol. Only their
+    documents are parsed."""
+    return feeds.news_from_feeds(company_docs(spark, data_dir, symbols))
 
 
 def feed_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,28 +73,28 @@ def company_news_sentiment_frame(spark: SparkSession, data_dir: str) -> DataFram
     return news_ops.company_totals(scores, "company")
 
 
-def company_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_news_sentiment(spark: SparkSession, data_dir: str,
+                           symbols: list[str] | None = None) -> DataFrame:
     """The per-company news figure, written as a table with its quarantines.
 
     Writes, under a new job folder: ``lexicon_rejects`` (malformed word-list lines),
-    ``feed_rejects`` (documents that are not RSS 2.0 or Atom) and ``company_sentiment``.
-    Documents are parsed once and kept for the two writes (a lost partition is parsed again
-    from its lineage). Returns the stored result.
+    ``parsed`` (every document's items), ``feed_rejects`` (documents that are not RSS 2.0 or
+    Atom) and ``company_sentiment``. Documents are parsed once, into the shared folder, and read
+    back from there. With ``symbols`` only the documents of these companies are read. Returns
+    the stored result.
     """
     folder = job_folder(spark, "company_news_sentiment")
     lexicon_rejects(read_table(spark, data_dir, "lexicon_lines")).write.parquet(
         f"{folder}/lexicon_rejects")
-    parsed = feeds.parse_feed_docs(inputs.table(spark, data_dir, "feed_docs")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        (parsed.where(F.col("kind").isNull()).select("fetch_id", "company", "fetched_at")
-         .write.parquet(f"{folder}/feed_rejects"))
-        items = feeds.items_of(parsed).select(*feeds.NEWS_COLUMNS)
-        scores = news_ops.item_scores(items, inputs.matched_words(spark, data_dir),
-                                      "company", "id")
-        news_ops.company_totals(scores, "company").write.parquet(f"{folder}/company_sentiment")
-    finally:
-        parsed.unpersist()
+    docs = (inputs.table(spark, data_dir, "feed_docs") if symbols is None
+            else company_docs(spark, data_dir, symbols))
+    feeds.parse_feed_docs(docs).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    (parsed.where(F.col("kind").isNull()).select("fetch_id", "company", "fetched_at")
+     .write.parquet(f"{folder}/feed_rejects"))
+    items = feeds.items_of(parsed).select(*feeds.NEWS_COLUMNS)
+    scores = news_ops.item_scores(items, inputs.matched_words(spark, data_dir), "company", "id")
+    news_ops.company_totals(scores, "company").write.parquet(f"{folder}/company_sentiment")
     return spark.read.parquet(f"{folder}/company_sentiment")
 
 
@@ -109,16 +113,19 @@ def feed_fetch_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
                            for c in ("items", "scored_items", "sentiment")])
 
 
-def news_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct news items with first and last sighting, from a stored sightings table.
+def news_items_upsert(spark: SparkSession, data_dir: str,
+                      folder: str | None = None) -> DataFrame:
+    """Distinct news items with first and last sighting, as a stored table keyed by company and
+    link.
 
-    Fetches are merged into the table by their ``(fetch_id, pos)`` key
-    (:func:`textpulse.operators.news.merge_sightings`), so merging the same fetches again, or
-    in another order, changes nothing; the item view is derived from the stored table."""
-    folder = job_folder(spark, "news_items_upsert")
-    sightings = news_ops.news_item_sightings(inputs.news(spark, data_dir))
-    news_ops.merge_sightings(None, sightings).write.parquet(f"{folder}/sightings")
-    return news_ops.news_items(spark.read.parquet(f"{folder}/sightings"))
+    With ``folder`` the fetches are merged into the tables kept there, otherwise into new ones.
+    Sightings are keyed by ``(fetch_id, pos)``, so merging the same fetches again, or in another
+    order, changes nothing; the item table ``<folder>/items`` is derived from all of them."""
+    folder = folder or job_folder(spark, "news_items_upsert")
+    new = news_ops.news_item_sightings(inputs.news(spark, data_dir))
+    sightings = merge_into(spark, f"{folder}/sightings",
+                           lambda stored: news_ops.merge_sightings(stored, new))
+    return merge_into(spark, f"{folder}/items", lambda _: news_ops.news_items(sightings))
 
 
 def distinct_news_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from textpulse.operators.scoring import attach_row_scores, text_stats
 from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources import statuses as status_src
+from textpulse.sources.stored import merge_into
+from textpulse.sources.tables import read_table
 
 
 def posts_from_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +134,9 @@ def sentiment_by_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emotion totals per hashtag: rows are first summed per distinct tag set, then each
     set's sums are credited to each of its tags."""
-    stats = text_stats(inputs.posts(spark, data_dir), "text",
-                       inputs.unique_words(spark, data_dir), by=("hashtags",), per_text=False)
+    tagged = inputs.posts(spark, data_dir).where(F.exists("hashtags", lambda t: t != ""))
+    stats = text_stats(tagged, "text", inputs.unique_words(spark, data_dir), by=("hashtags",),
+                       per_text=False)
     per_tag = stats.select(F.explode(F.filter("hashtags", lambda t: t != "")).alias("hashtag"),
                            "copies", "sentiment", "passion")
     totals = per_tag.groupBy("hashtag").agg(
@@ -165,16 +168,18 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(delay).alias("max_delay_seconds"))
 
 
-def posts_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of each status id, merged into a stored table keyed by id.
+def posts_latest_snapshot(spark: SparkSession, data_dir: str,
+                          folder: str | None = None) -> DataFrame:
+    """Latest version of each status id, merged into a stored table keyed by id: the one kept in
+    ``folder``, or a new one.
 
     The merge (:func:`textpulse.operators.posts.merge_snapshots`) keeps, per id, the row with
     the latest ``received_at`` and then the larger retweet count, a total order, so merging
     the same rows again, or in another order, leaves the table unchanged."""
-    folder = job_folder(spark, "posts_latest_snapshot")
-    post_ops.merge_snapshots(None, inputs.statuses(spark, data_dir)).write.parquet(
-        f"{folder}/snapshots")
-    return spark.read.parquet(f"{folder}/snapshots").drop("is_retweet")
+    folder = folder or job_folder(spark, "posts_latest_snapshot")
+    new = inputs.statuses(spark, data_dir)
+    return merge_into(spark, f"{folder}/snapshots",
+                      lambda stored: post_ops.merge_snapshots(stored, new)).drop("is_retweet")
 
 
 def user_emotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +202,8 @@ def author_burst_report(spark: SparkSession, data_dir: str, factor: float = 3.0,
     which they posted (the lower median, from a mergeable quantile sketch). A burst hour has
     at least ``min_posts`` posts and more than ``factor`` times that median. Hourly counts
     are aggregated before the median, so even the busiest account has one row per hour."""
-    latest = post_ops.latest_snapshots(inputs.statuses(spark, data_dir))
+    latest = post_ops.latest_of(post_ops.snapshot_rows(inputs.statuses(spark, data_dir)),
+                                ("user_id", "ts"))
     hourly = latest.groupBy("user_id", utc_hour_start(F.col("ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("posts"))
     usual = hourly.groupBy("user_id").agg(
@@ -273,16 +279,13 @@ def company_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watchlist symbol: status rows tagging it (ASCII case ignored), their sentiment
     and passion; symbols without posts get zeros."""
     st = inputs.statuses(spark, data_dir)
-    tagged = st.withColumn("_symbols", F.array_distinct(F.transform(
-        status_src.tag_set(), lambda t: post_ops.ascii_upper(t))))
-    stats = text_stats(tagged, "text", inputs.unique_words(spark, data_dir),
-                       by=("_symbols",), per_text=False)
-    per_symbol = (stats.select(F.explode("_symbols").alias("_symbol"), "copies", "sentiment",
-                               "passion")
-                  .groupBy("_symbol").agg(F.sum("copies").alias("posts"),
-                                          F.sum("sentiment").alias("sentiment"),
-                                          F.sum("passion").alias("passion")))
-    watch = inputs.table(spark, data_dir, "watchlist").select("symbol")
+    watch = read_table(spark, data_dir, "watchlist").select("symbol")
+    tracked = watch.select(post_ops.ascii_upper(F.col("symbol")).alias("_symbol")).distinct()
+    tags = F.array_distinct(F.transform(status_src.tag_set(), lambda t: post_ops.ascii_upper(t)))
+    tagged = st.select("text", F.explode(tags).alias("_symbol")).join(tracked, "_symbol",
+                                                                      "left_semi")
+    per_symbol = text_stats(tagged, "text", inputs.unique_words(spark, data_dir),
+                            by=("_symbol",), per_text=False).withColumnRenamed("copies", "posts")
     joined = watch.join(per_symbol, post_ops.ascii_upper(watch["symbol"]) == per_symbol["_symbol"],
                         "left")
     return joined.select(

@@ -81,15 +81,12 @@ def sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of posts and news in matched and all modes: rows, sum of sentiment, passion."""
     parts = []
     for source, sums in _sources(spark, data_dir):
-        for mode in ("matched", "all"):
-            parts.append(sums.select(
-                F.lit(source).alias("source"), F.lit(mode).alias("mode"),
-                F.col(f"{mode}_rows").alias("rows"), F.col(f"{mode}_total").alias("total"),
-                F.col(f"{mode}_passion").alias("passion")))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        modes = F.array(*(F.struct(
+            F.lit(source).alias("source"), F.lit(mode).alias("mode"),
+            F.col(f"{mode}_rows").alias("rows"), F.col(f"{mode}_total").alias("total"),
+            F.col(f"{mode}_passion").alias("passion")) for mode in ("matched", "all")))
+        parts.append(sums.select(F.inline(modes)))
+    return parts[0].unionByName(parts[1])
 
 
 def scoring_counts(spark: SparkSession, data_dir: str) -> DataFrame:

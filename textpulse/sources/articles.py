@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import utc_date, with_value_once
+from textpulse.functions.text import utc_date, utc_timestamp, with_json_value
 
 ARTICLE_FIELDS = ("article_id", "pub_date", "headline", "abstract", "lead_paragraph",
                   "news_desk", "byline")
-PUB_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
 
 
 def _docs(v: Column) -> Column:
@@ -26,7 +25,7 @@ def _docs(v: Column) -> Column:
 def articles_from_json(responses: DataFrame) -> DataFrame:
     """``(request_id, requested_at, pos, article_id, pub_date, headline, abstract,
     lead_paragraph, news_desk, byline)``; an article in several replies gives several rows."""
-    parsed = with_value_once(responses, F.try_parse_json(F.col("json")), "_v")
+    parsed = with_json_value(responses, "json", "_v")
     exploded = parsed.select("request_id", "requested_at",
                              F.posexplode(_docs(F.col("_v"))).alias("pos", "_d"))
     d = F.col("_d")
@@ -34,11 +33,10 @@ def articles_from_json(responses: DataFrame) -> DataFrame:
     def get(path: str) -> Column:
         return F.try_variant_get(d, path, "string")
 
-    published = F.try_to_timestamp(get("$.pub_date"), F.lit(PUB_DATE_FORMAT))
     return exploded.select(
         "request_id", "requested_at", "pos",
         get("$._id").alias("article_id"),
-        utc_date(published).alias("pub_date"),
+        utc_date(utc_timestamp(get("$.pub_date"))).alias("pub_date"),
         get("$.headline.main").alias("headline"),
         get("$.abstract").alias("abstract"),
         get("$.lead_paragraph").alias("lead_paragraph"),
@@ -48,7 +46,7 @@ def articles_from_json(responses: DataFrame) -> DataFrame:
 
 def response_rejects(responses: DataFrame) -> DataFrame:
     """Replies set aside because they hold no readable ``docs`` array."""
-    parsed = with_value_once(responses, F.try_parse_json(F.col("json")), "_v")
+    parsed = with_json_value(responses, "json", "_v")
     return parsed.where(_docs(F.col("_v")).isNull()).select("request_id", "requested_at", "q")
 
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import has_visible_char, with_value_once
+from textpulse.functions.text import has_visible_char, utc_timestamp, with_value_once
 
 # The corrupt-record field must come last: placed first, it shifts the other fields.
 FEED_SCHEMA = (
     "channel struct<item: array<struct<title: string, link: string, description: string, "
     "pubDate: string>>>, "
-    "entry array<struct<title: string, link: struct<_href: string>, summary: string, "
+    "entry array<struct<title: string, link: array<struct<_href: string, _rel: string>>, "
+    "summary: string, "
     "updated: string>>, "
     "_corrupt_record string"
 )
@@ -29,12 +30,15 @@ XML_OPTIONS = {
 }
 
 # Name of the root element, after an optional XML declaration, comments and doctype.
-ROOT_ELEMENT = ("^(?s)(?:\\s|<\\?.*?\\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*"
+ROOT_ELEMENT = ("^(?s)\\s*+(?:(?:<\\?.*?\\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\\s*+)*"
                 "<([A-Za-z_][-A-Za-z0-9_.:]*)")
 
-# RSS dates look like "Sun, 03 Mar 2024 18:18:49 GMT"; the day name is cut off first,
-# because Spark parses no day-of-week names.
-RFC822_FORMAT = "d MMM yyyy HH:mm:ss z"
+# What may follow the root element.
+AFTER_ROOT = "(?s)<!--.*?-->|<\\?.*?\\?>"
+
+# RSS dates look like "Sun, 03 Mar 2024 18:18:49 GMT", or end in an offset such as "+0000";
+# seconds may be missing. The day name is cut off first, because Spark parses no day-of-week names.
+RFC822_FORMATS = ("d MMM yyyy HH:mm[:ss] z", "d MMM yyyy HH:mm[:ss] Z")
 
 ITEM_TYPE = ("array<struct<title: string, link: string, description: string, "
              "published: timestamp>>")
@@ -50,7 +54,28 @@ def company_symbol(col: Column) -> Column:
 
 def _rfc822(col: Column) -> Column:
     stripped = F.regexp_replace(col, "^\\s*[A-Za-z]{3},\\s*", "")
-    return F.try_to_timestamp(stripped, F.lit(RFC822_FORMAT))
+    return F.coalesce(*(F.try_to_timestamp(stripped, F.lit(f)) for f in RFC822_FORMATS))
+
+
+def _without_prefix(xml: Column, root: Column) -> Column:
+    """The document with the root's namespace prefix taken off every tag that has it."""
+    prefix = F.substring_index(root, ":", 1)
+    return F.when(root.contains(":"), F.regexp_replace(
+        xml, F.concat(F.lit("(</?)"), prefix, F.lit(":")), F.lit("$1"))).otherwise(xml)
+
+
+def _ends_at_root(xml: Column, root: Column) -> Column:
+    """Whether nothing but comments and white space follows the root element."""
+    last = F.regexp_replace(F.substring_index(xml, "</", -1), AFTER_ROOT, "")
+    closed = F.rtrim(F.regexp_replace(last, "\\s+", " "))
+    return F.when(xml.contains("</"), F.replace(closed, F.lit(" "), F.lit(""))
+                  == F.concat(root, F.lit(">"))).otherwise(closed.endswith("/>"))
+
+
+def _link(links: Column) -> Column:
+    """The entry's own page: the link without a relation or with ``alternate``, else the first."""
+    own = F.filter(links, lambda x: F.coalesce(x["_rel"], F.lit("alternate")) == "alternate")
+    return F.coalesce(F.get(own, 0), F.get(links, 0))["_href"]
 
 
 def _kind(doc: Column, root: Column) -> Column:
@@ -64,9 +89,9 @@ def _items(doc: Column, kind: Column) -> Column:
         i["title"].alias("title"), i["link"].alias("link"),
         i["description"].alias("description"), _rfc822(i["pubDate"]).alias("published")))
     atom_items = F.transform(doc["entry"], lambda e: F.struct(
-        e["title"].alias("title"), e["link"]["_href"].alias("link"),
+        e["title"].alias("title"), _link(e["link"]).alias("link"),
         e["summary"].alias("description"),
-        e["updated"].try_cast("timestamp").alias("published")))
+        utc_timestamp(e["updated"]).alias("published")))
     empty = F.array().cast(ITEM_TYPE)
     return (F.when(kind == "rss", F.coalesce(rss_items, empty))
             .when(kind == "atom", F.coalesce(atom_items, empty))
@@ -82,7 +107,12 @@ def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
     """
     keyed = feed_docs.select(
         "fetch_id", company_symbol(F.col("company")).alias("company"), "fetched_at",
-        F.regexp_extract(F.col("xml"), ROOT_ELEMENT, 1).alias("_root"), "xml")
+        F.regexp_extract(F.col("xml"), ROOT_ELEMENT, 1).alias("_name"), "xml")
+    keyed = keyed.select(
+        "fetch_id", "company", "fetched_at",
+        F.when(_ends_at_root(F.col("xml"), F.col("_name")),
+               F.substring_index("_name", ":", -1)).alias("_root"),
+        _without_prefix(F.col("xml"), F.col("_name")).alias("xml"))
     docs = with_value_once(keyed, F.from_xml(F.col("xml"), FEED_SCHEMA, XML_OPTIONS), "_doc")
     kind = _kind(F.col("_doc"), F.col("_root"))
     with_kind = docs.withColumn("kind", kind)
@@ -150,9 +180,13 @@ def news_descriptions(news: DataFrame) -> DataFrame:
             .select("id", "company", "description"))
 
 
-def news_for_company(news: DataFrame, symbols: DataFrame) -> DataFrame:
-    """News of the given symbols (a one-column frame ``symbol``), compared trimmed and
-    upper-cased. The symbol list is deduplicated first; the planner broadcasts it when its
-    estimated size is under the broadcast threshold and shuffles otherwise."""
+def docs_for_company(feed_docs: DataFrame, symbols: DataFrame | list[str]) -> DataFrame:
+    """Stored documents fetched for the given symbols, compared trimmed and upper-cased.
+
+    Documents are selected before they are parsed. A list becomes a filter; a one-column frame
+    ``symbol`` is deduplicated and joined."""
+    company = company_symbol(F.col("company"))
+    if isinstance(symbols, list):
+        return feed_docs.where(company.isin([s.strip(" ").upper() for s in symbols]))
     wanted = symbols.select(company_symbol(F.col("symbol")).alias("_symbol")).distinct()
-    return news.join(wanted, news["company"] == wanted["_symbol"], "left_semi")
+    return feed_docs.join(wanted, company == wanted["_symbol"], "left_semi")

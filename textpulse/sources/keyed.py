@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import distinct_sorted, with_value_once
+from textpulse.functions.text import distinct_sorted, with_json_value
 from textpulse.sources.raw_posts import json_type
 
 # JSON field name, post column, and required JSON type of every exported field.
@@ -48,7 +48,8 @@ def _reason(v: Column, value_col: str) -> Column:
     for name, _, expected in KEYED_FIELDS:
         t = json_type(v, f"$.{name}")
         if expected == "ARRAY":
-            ok = t.isin("ARRAY<STRING>", "ARRAY<VOID>")
+            ok = t.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(
+                F.try_variant_get(v, f"$.{name}", "array<string>"), lambda x: x.isNotNull())
         else:
             ok = t == expected
         checks.append(F.coalesce(ok, F.lit(False)))
@@ -75,12 +76,12 @@ def _post(v: Column) -> Column:
         get("city").alias("city"))
 
 
-def _classify(values: DataFrame, value_col: str) -> DataFrame:
-    """Adds ``reason`` (null when the value fits) and ``_post``, from one parse per row."""
-    parsed = with_value_once(values, F.try_parse_json(F.col(value_col)), "_v")
+def classify_keyed_json(values: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds ``reason`` (null when the value fits) and ``post``, from one parse per row."""
+    parsed = with_json_value(values, value_col, "_v")
     v = F.col("_v")
     return parsed.select(*values.columns, _reason(v, value_col).alias("reason"),
-                         _post(v).alias("_post"))
+                         _post(v).alias("post"))
 
 
 def posts_from_keyed_json(pairs: DataFrame, value_col: str = "value",
@@ -88,11 +89,11 @@ def posts_from_keyed_json(pairs: DataFrame, value_col: str = "value",
     """Flat posts from keyed JSON values that fit the schema; the key is not used.
 
     ``keep`` names columns of ``pairs`` carried along unchanged (for example ``ts``)."""
-    classified = _classify(pairs, value_col)
-    return classified.where(F.col("reason").isNull()).select("_post.*", *keep)
+    classified = classify_keyed_json(pairs, value_col)
+    return classified.where(F.col("reason").isNull()).select("post.*", *keep)
 
 
 def keyed_json_quarantine(pairs: DataFrame, value_col: str = "value") -> DataFrame:
     """Values that do not fit the flat post schema, with the reason."""
-    classified = _classify(pairs, value_col)
-    return classified.where(F.col("reason").isNotNull()).drop("_post")
+    classified = classify_keyed_json(pairs, value_col)
+    return classified.where(F.col("reason").isNotNull()).drop("post")

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import city_state, distinct_sorted, with_value_once
+from textpulse.functions.text import city_state, distinct_sorted, with_json_value
 
 # Required JSON paths and the JSON type each must hold (integers are reported as BIGINT).
 REQUIRED_FIELDS = (
@@ -70,9 +70,9 @@ def _reason(v: Column) -> Column:
 def classify_raw_posts(raw: DataFrame) -> DataFrame:
     """Adds ``reason`` (null for a valid post line) and ``_post``, the typed post.
 
-    The line is parsed once per row (see :func:`textpulse.functions.text.with_value_once`);
+    The line is parsed once per row (see :func:`textpulse.functions.text.with_json_value`);
     the type checks and the post columns all read that one parsed value."""
-    parsed = with_value_once(raw, F.try_parse_json(F.col("json")), "_v")
+    parsed = with_json_value(raw, "json", "_v")
     v = F.col("_v")
     return parsed.select(*raw.columns, _reason(v).alias("reason"),
                          F.struct(*_post_columns(v)).alias("_post"))

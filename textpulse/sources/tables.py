@@ -7,6 +7,7 @@ declared schema avoids inference and keeps batch and streaming reads identical.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 STATUSES = (
     "id bigint, ts timestamp, received_at timestamp, text string, is_retweet boolean, "
@@ -36,17 +37,21 @@ SCHEMAS = {
 }
 
 
+#: Session setting with the number of partitions that stored tables are dealt out to.
+SPREAD_SETTING = "spark.textpulse.spreadPartitions"
+
+#: Most bytes of files that a micro-batch reads, so that a long backlog is done in steps.
+MAX_BYTES_PER_TRIGGER = 16 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame that has fewer partitions than the session has task slots.
+    """The frame dealt out to as many partitions as ``SPREAD_SETTING`` says; by default as it is.
 
-    A Parquet file stored as one row group scans as a single task, whatever its size; a
-    round-robin repartition lets parsing and tokenising use every core. Frames that already
-    have enough partitions (any large table) are returned unchanged, so no shuffle is added
-    at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    A Parquet file with one row group is scanned by one task, whatever its size. Where tables
+    are stored that way, the setting lets parsing and tokenising use every core, at the price of
+    a shuffle of the table."""
+    partitions = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -58,6 +63,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def _limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Bound a micro-batch by its number of files or, without one, by their size."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one stored table as a file stream with its declared schema.
@@ -65,9 +77,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     The path is given as a one-name glob, so the same call works whether the table is a
     folder that keeps receiving files or a single Parquet file.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _limited(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger)
     path = table_path(data_dir, name)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
@@ -75,7 +85,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 def stream_folder(spark: SparkSession, folder: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a folder of Parquet files that all carry table ``name``'s schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _limited(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger)
     return reader.parquet(folder)

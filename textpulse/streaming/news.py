@@ -11,6 +11,7 @@ from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources.articles import ARTICLE_FIELDS, articles_from_json, latest_articles
 from textpulse.sources.feeds import news_from_feeds
+from textpulse.sources.stored import merge_into
 from textpulse.sources.tables import stream_table
 from textpulse.streaming.runner import await_all, batch_writer, read_batches, start
 
@@ -39,9 +40,10 @@ def read_company_totals(spark: SparkSession, folder: str) -> DataFrame:
         *[F.sum(c).cast("bigint").alias(c) for c in ("items", "scored_items", "sentiment")])
 
 
-def stream_company_news_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_company_news_totals(spark: SparkSession, data_dir: str,
+                               folder: str | None = None) -> DataFrame:
     """Per-company matched news totals maintained as feed fetches arrive."""
-    folder = job_folder(spark, "stream_company_news_totals")
+    folder = folder or job_folder(spark, "stream_company_news_totals")
     await_all(start_company_news_totals(stream_table(spark, data_dir, "feed_docs"),
                                         inputs.matched_words(spark, data_dir), folder))
     return read_company_totals(spark, folder)
@@ -64,8 +66,11 @@ def read_article_table(spark: SparkSession, folder: str) -> DataFrame:
     return latest_articles(deltas)
 
 
-def stream_article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article table kept current from arriving search replies, one row per article id."""
-    folder = job_folder(spark, "stream_article_upsert")
+def stream_article_upsert(spark: SparkSession, data_dir: str,
+                          folder: str | None = None) -> DataFrame:
+    """Article table kept current from arriving search replies, one row per article id. The
+    table is stored as ``<folder>/articles``."""
+    folder = folder or job_folder(spark, "stream_article_upsert")
     await_all(start_article_upsert(stream_table(spark, data_dir, "search_responses"), folder))
-    return read_article_table(spark, folder).select(*ARTICLE_FIELDS)
+    return merge_into(spark, f"{folder}/articles",
+                      lambda _: read_article_table(spark, folder).select(*ARTICLE_FIELDS))

@@ -46,9 +46,10 @@ def start_post_ingest(statuses: DataFrame, folder: str, **trigger) -> StreamingQ
     return start(writer, f"{folder}/checkpoint", path=f"{folder}/posts", **trigger)
 
 
-def post_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_stream_ingest(spark: SparkSession, data_dir: str,
+                       folder: str | None = None) -> DataFrame:
     """Original posts with a place, text and language, appended from the status stream."""
-    folder = job_folder(spark, "post_stream_ingest")
+    folder = folder or job_folder(spark, "post_stream_ingest")
     await_all(start_post_ingest(stream_table(spark, data_dir, "statuses"), folder))
     return spark.read.schema(POST_SCHEMA).parquet(f"{folder}/posts")
 
@@ -106,9 +107,10 @@ def read_total(spark: SparkSession, folder: str) -> DataFrame:
                       .alias("total_sentiment"))
 
 
-def post_stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_stream_sentiment(spark: SparkSession, data_dir: str,
+                          folder: str | None = None) -> DataFrame:
     """Scored posts of every micro-batch, with the running total kept from the same stream."""
-    folder = job_folder(spark, "post_stream_sentiment")
+    folder = folder or job_folder(spark, "post_stream_sentiment")
     words = inputs.matched_words(spark, data_dir)
     statuses = stream_table(spark, data_dir, "statuses")
     await_all(start_post_sentiment(statuses, words, folder),
@@ -116,9 +118,10 @@ def post_stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{folder}/scored_posts", SCORED_POST_SCHEMA)
 
 
-def post_stream_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_stream_running_total(spark: SparkSession, data_dir: str,
+                              folder: str | None = None) -> DataFrame:
     """Cumulative matched sentiment of the filtered post stream, kept as streaming state."""
-    folder = job_folder(spark, "post_stream_running_total")
+    folder = folder or job_folder(spark, "post_stream_running_total")
     await_all(start_running_total(stream_table(spark, data_dir, "statuses"),
                                   inputs.matched_words(spark, data_dir), folder))
     return read_total(spark, folder)
@@ -160,9 +163,10 @@ def read_intervals(spark: SparkSession, folder: str) -> DataFrame:
         "scored_posts", "sentiment")
 
 
-def post_stream_interval_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_stream_interval_sentiment(spark: SparkSession, data_dir: str,
+                                   folder: str | None = None) -> DataFrame:
     """Matched sentiment of the filtered post stream per 10-second interval of post time."""
-    folder = job_folder(spark, "post_stream_interval_sentiment")
+    folder = folder or job_folder(spark, "post_stream_interval_sentiment")
     await_all(start_interval_sentiment(stream_table(spark, data_dir, "statuses"),
                                        inputs.matched_words(spark, data_dir), folder))
     return read_intervals(spark, folder)
@@ -174,32 +178,27 @@ DEDUP_SCHEMA = "id bigint, ts timestamp, received_at timestamp, text string, ret
 
 
 def start_post_dedup(statuses: DataFrame, folder: str, **trigger) -> StreamingQuery:
-    """Keep the first arrival of each status id, with the ids seen so far in streaming state.
-
-    One running aggregate per id holds its earliest row (``min_by`` on ``received_at``) and
-    the first and last micro-batch time at which the id arrived (``current_timestamp()`` is
-    the batch time in a stream, and a replayed batch reuses it). Update mode hands each batch
-    the ids it touched; those whose first and last batch times are equal arrived for the
-    first time in this batch and are stored, so every id is emitted exactly once, with the
-    earliest row of the batch it first arrived in."""
-    batch_time = F.current_timestamp()
-    firsts = (statuses.withColumn("_batch_time", batch_time).groupBy("id").agg(
-        F.min_by(F.struct("ts", "received_at", "text", "retweet_count"),
-                 "received_at").alias("_first"),
-        F.min("_batch_time").alias("_first_batch"),
-        F.max("_batch_time").alias("_last_batch")))
+    """Keep the first arrival of each status id.
 
+    Each micro-batch is cut down to the earliest row per id, and ids stored by earlier batches
+    are left out. The stored ids are the only memory: no text is kept as streaming state. A
+    batch that is replayed looks only at the batches before it and replaces its own output."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select("id", "_first.*")
-        new.write.mode("overwrite").parquet(f"{folder}/first_arrivals/batch_id={batch_id}")
+        firsts = batch.groupBy("id").agg(
+            F.min_by(F.struct("ts", "received_at", "text", "retweet_count"),
+                     "received_at").alias("_first")).select("id", "_first.*")
+        seen = read_batches(batch.sparkSession, f"{folder}/first_arrivals", "id bigint",
+                            numbered=True).where(F.col("batch_id") < batch_id).select("id")
+        (firsts.join(seen, "id", "left_anti").write.mode("overwrite")
+         .parquet(f"{folder}/first_arrivals/batch_id={batch_id}"))
 
-    writer = firsts.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, f"{folder}/checkpoint", **trigger)
+    return start(statuses.writeStream.foreachBatch(store), f"{folder}/checkpoint", **trigger)
 
 
-def stream_post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_dedup(spark: SparkSession, data_dir: str,
+                      folder: str | None = None) -> DataFrame:
     """First arrival of each status id from the status stream."""
-    folder = job_folder(spark, "stream_post_dedup")
+    folder = folder or job_folder(spark, "stream_post_dedup")
     await_all(start_post_dedup(stream_table(spark, data_dir, "statuses"), folder))
     return read_batches(spark, f"{folder}/first_arrivals", DEDUP_SCHEMA)
 
@@ -244,12 +243,12 @@ def start_hashtag_windows(statuses: DataFrame, folder: str, lateness: str | None
     return start(writer, f"{folder}/checkpoint", **trigger)
 
 
-def stream_hashtag_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtag_window_counts(spark: SparkSession, data_dir: str,
+                                 folder: str | None = None) -> DataFrame:
     """Hashtag uses per one-hour window sliding every 15 minutes, from the status stream."""
-    folder = job_folder(spark, "stream_hashtag_window_counts")
+    folder = folder or job_folder(spark, "stream_hashtag_window_counts")
     await_all(start_hashtag_windows(stream_table(spark, data_dir, "statuses"), folder))
-    stored = spark.read.schema(HASHTAG_WINDOW_SCHEMA + ", batch_id bigint").parquet(
-        f"{folder}/updates")
+    stored = read_batches(spark, f"{folder}/updates", HASHTAG_WINDOW_SCHEMA, numbered=True)
     return latest_per_key(stored, ["window_start", "hashtag"], ["window_end", "posts"]).select(
         "window_start", "window_end", "hashtag", "posts")
 
@@ -274,13 +273,13 @@ def start_country_emotion(statuses: DataFrame, unique_words: DataFrame, folder:
     return start(writer, f"{folder}/checkpoint", **trigger)
 
 
-def stream_country_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_emotion(spark: SparkSession, data_dir: str,
+                           folder: str | None = None) -> DataFrame:
     """Running emotion totals per country over the stream's post rows."""
-    folder = job_folder(spark, "stream_country_emotion")
+    folder = folder or job_folder(spark, "stream_country_emotion")
     await_all(start_country_emotion(stream_table(spark, data_dir, "statuses"),
                                     inputs.unique_words(spark, data_dir), folder))
-    stored = spark.read.schema(COUNTRY_EMOTION_SCHEMA + ", batch_id bigint").parquet(
-        f"{folder}/updates")
+    stored = read_batches(spark, f"{folder}/updates", COUNTRY_EMOTION_SCHEMA, numbered=True)
     return latest_per_key(stored, ["country_code"], ["sentiment", "passion", "count"])
 
 
@@ -301,8 +300,9 @@ def start_raw_ingest(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
     return start(raw.writeStream.foreachBatch(write), f"{folder}/checkpoint", **trigger)
 
 
-def stream_raw_posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_posts_ingest(spark: SparkSession, data_dir: str,
+                            folder: str | None = None) -> DataFrame:
     """Posts from arriving raw streaming-API lines; rejected lines go to a quarantine."""
-    folder = job_folder(spark, "stream_raw_posts_ingest")
+    folder = folder or job_folder(spark, "stream_raw_posts_ingest")
     await_all(start_raw_ingest(stream_table(spark, data_dir, "raw_posts"), folder))
     return read_batches(spark, f"{folder}/posts", POST_SCHEMA)

@@ -48,11 +48,16 @@ def batch_writer(table: str, build: Callable[[DataFrame], DataFrame]
     return write
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All stored micro-batch outputs of ``table`` (empty when no batch ran)."""
+def read_batches(spark: SparkSession, table: str, schema: str,
+                 numbered: bool = False) -> DataFrame:
+    """All stored micro-batch outputs of ``table`` (empty when no batch ran), if ``numbered``
+    with their ``batch_id``."""
+    if numbered:
+        schema += ", batch_id bigint"
     reader = spark.read.schema(schema)
     try:
-        return reader.parquet(table).drop("batch_id")
+        stored = reader.parquet(table)
+        return stored if numbered else stored.drop("batch_id")
     except AnalysisException as error:
         # The folder exists only once a micro-batch has written to it.
         if error.getCondition() == "PATH_NOT_FOUND":
