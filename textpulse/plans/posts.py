@@ -275,17 +275,23 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                   for i, n in enumerate(("p50", "p90", "p99"))])
 
 
+def tagged_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(text, ts, _symbol)`` for each status row and watchlist symbol that it tags, ASCII case
+    ignored. Other rows are dropped before their text is split into tokens."""
+    tracked = read_table(spark, data_dir, "watchlist").select(
+        post_ops.ascii_upper(F.col("symbol")).alias("_symbol")).distinct()
+    tags = F.array_distinct(F.transform(status_src.tag_set(), lambda t: post_ops.ascii_upper(t)))
+    return (inputs.statuses(spark, data_dir).select("text", "ts", F.explode(tags).alias("_symbol"))
+            .join(tracked, "_symbol", "left_semi"))
+
+
 def company_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watchlist symbol: status rows tagging it (ASCII case ignored), their sentiment
     and passion; symbols without posts get zeros."""
-    st = inputs.statuses(spark, data_dir)
     watch = read_table(spark, data_dir, "watchlist").select("symbol")
-    tracked = watch.select(post_ops.ascii_upper(F.col("symbol")).alias("_symbol")).distinct()
-    tags = F.array_distinct(F.transform(status_src.tag_set(), lambda t: post_ops.ascii_upper(t)))
-    tagged = st.select("text", F.explode(tags).alias("_symbol")).join(tracked, "_symbol",
-                                                                      "left_semi")
-    per_symbol = text_stats(tagged, "text", inputs.unique_words(spark, data_dir),
-                            by=("_symbol",), per_text=False).withColumnRenamed("copies", "posts")
+    stats = text_stats(tagged_statuses(spark, data_dir), "text",
+                       inputs.unique_words(spark, data_dir), by=("_symbol",), per_text=False)
+    per_symbol = stats.withColumnRenamed("copies", "posts")
     joined = watch.join(per_symbol, post_ops.ascii_upper(watch["symbol"]) == per_symbol["_symbol"],
                         "left")
     return joined.select(
