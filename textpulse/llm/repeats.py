@@ -335,7 +335,8 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
         rows = rows.join(shared, same, "left_anti")
     rows = rows.where("doc IS NOT NULL")
 
-    places = (rows.mapInArrow(segment_rows, "anchor bigint, content bigint, doc bigint, place bigint")
+    places = (rows.mapInArrow(segment_rows,
+                              "anchor bigint, content bigint, doc bigint, place bigint")
               .repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
               .mapInArrow(judge_segments, "doc bigint, place bigint, whole boolean")
               .groupBy("doc").agg(
@@ -354,7 +355,7 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
                .mapInArrow(compare_segments, "doc bigint, first bigint, last bigint")
                .groupBy("doc").agg(F.collect_list("first").alias("first"),
                                    F.collect_list("last").alias("last")))
-    marks = (places.select("doc", "whole").join(windows, "doc", "full"))
+    marks = places.select("doc", "whole").join(windows, "doc", "full")
     found = texts.join(marks.hint("shuffle_hash"), "doc", "left")
 
     @F.arrow_udf(RESULT)
