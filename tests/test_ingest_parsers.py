@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from tests.compare import as_multiset, diff
 from tests.conftest import data_root
 from textpulse.plans import articles, ingest, news
 from textpulse.sources import feeds
+from textpulse.streaming import posts as stream_posts
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -115,3 +118,27 @@ def test_unparsed_documents_are_set_aside(spark):
     assert [tuple(r) for r in report] == [("ABC", 3, 2, 0, 1, 1, 0)]
     items = feeds.news_from_feeds(docs).collect()
     assert [(r.title, r.description) for r in items] == [("t", "t")]
+
+
+def test_withdrawn_posts_leave_and_stay_out(spark, tmp_path):
+    """The lines are made up for the test."""
+    def post(number):
+        return json.dumps({
+            "id_str": number, "text": "good", "retweeted": False, "retweet_count": 0,
+            "user": {"followers_count": 1, "lang": "de"},
+            "place": {"country_code": "DE", "place_type": "city", "full_name": "Ulm, BW",
+                      "name": "Ulm"}})
+
+    def notice(number):
+        return json.dumps({"delete": {"status": {"id_str": number}}})
+
+    def run(*lines):
+        rows = [(dt.datetime(2024, 3, 4), line) for line in lines]
+        (spark.createDataFrame(rows, "received_at timestamp, json string")
+         .write.mode("append").parquet(f"{tmp_path}/raw_posts.parquet"))
+        table = stream_posts.stream_post_withdrawals(spark, str(tmp_path), f"{tmp_path}/job")
+        return sorted(r.id for r in table.collect())
+
+    assert run(post("1"), post("2"), post("2"), notice("3"), notice("9")) == ["1", "2", "2"]
+    assert run(post("3"), notice("1"), notice("1"), notice(2), post("4")) == ["2", "2", "4"]
+    assert run(post("1"), notice("4") + "}", "[" + notice("4") + "]") == ["2", "2", "4"]

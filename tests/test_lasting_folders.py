@@ -20,6 +20,7 @@ STREAMS = {
     post_stream.stream_hashtag_window_counts: "statuses",
     post_stream.stream_country_emotion: "statuses",
     post_stream.stream_raw_posts_ingest: "raw_posts",
+    post_stream.stream_post_withdrawals: "raw_posts",
     news_stream.stream_company_news_totals: "feed_docs",
     news_stream.stream_article_upsert: "search_responses",
 }

@@ -13,13 +13,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textpulse.plans import articles, ingest, lexicon, model, news, posts, totals
+from textpulse.plans import (alerts, articles, ingest, lexicon, model, news, posts, reactions,
+                             totals)
 from textpulse.session import build_session
 from textpulse.streaming import news as stream_news
 from textpulse.streaming import posts as stream_posts
 
-JOB_MODULES = (posts, news, ingest, articles, lexicon, totals, model, stream_posts,
-               stream_news)
+JOB_MODULES = (posts, news, alerts, reactions, ingest, articles, lexicon, totals, model,
+               stream_posts, stream_news)
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

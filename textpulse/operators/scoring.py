@@ -161,6 +161,19 @@ def per_row(stats: DataFrame, *extra: str) -> DataFrame:
                         one_row("sentiment"), one_row("passion"))
 
 
+#: Copies of a row that are made from one array.
+COPIES_PER_BLOCK = 10_000
+
+
+def repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says. Copies are made block by block, so no
+    array grows with the count."""
+    blocks = rows.withColumn("_done", F.explode(F.expr(
+        f"sequence(0L, {count} - 1, {COPIES_PER_BLOCK}L)")))
+    return blocks.withColumn("_copy", F.explode(F.expr(
+        f"sequence(1L, least({count} - _done, {COPIES_PER_BLOCK}L))"))).drop("_done", "_copy")
+
+
 def attach_row_scores(records: DataFrame, text_col: str, words: DataFrame) -> DataFrame:
     """All-mode scoring of every record on its own: adds ``sentiment``, ``passion``,
     ``matches`` and ``tokens``.

@@ -13,6 +13,7 @@ from textpulse.operators.scoring import MAX_BROADCAST_WORDS, text_stats
 from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources import articles as article_src
+from textpulse.sources.tables import read_table
 
 DEFAULT_BEGIN = dt.date(2024, 3, 6)
 DEFAULT_END = dt.date(2024, 3, 7)
@@ -23,27 +24,33 @@ def articles_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.articles(spark, data_dir)
 
 
-def search_articles(articles: DataFrame, queries: DataFrame, begin: dt.date,
-                    end: dt.date) -> DataFrame:
-    """Articles (one per id) dated within [begin, end] whose headline, abstract and lead
-    paragraph together contain every token of a query ``q``.
+def articles_with_words(articles: DataFrame, searches: DataFrame, key: str,
+                        text: str) -> DataFrame:
+    """``(key, article_id)`` for each article whose headline, abstract and lead paragraph together
+    contain every token of a search's ``text``. A search without tokens finds nothing.
 
-    Matching is an equi-join on tokens, never a product of queries and articles: each
-    article's distinct tokens are joined to the queries' tokens, and a (query, article) pair
-    matches when all of the query's distinct tokens were hit.
+    Matching is an equi-join on tokens, never a product of searches and articles: each
+    article's distinct tokens are joined to the searches' tokens, and a pair matches when all
+    of the search's distinct tokens were hit.
     """
-    dated = articles.where(F.col("pub_date").between(F.lit(begin), F.lit(end)))
-    text = F.concat_ws(" ", "headline", "abstract", "lead_paragraph")
-    index = dated.select("article_id", F.explode(F.array_distinct(tokens(text))).alias("tok"))
-    q_tokens = (queries.select("q").distinct()
-                .withColumn("_qt", F.array_distinct(tokens(F.col("q"))))
-                .where(F.size("_qt") > 0))
-    wanted = q_tokens.select("q", F.size("_qt").alias("_n"), F.explode("_qt").alias("tok"))
+    fields = F.concat_ws(" ", "headline", "abstract", "lead_paragraph")
+    index = articles.select("article_id", F.explode(F.array_distinct(tokens(fields))).alias("tok"))
+    wanted = (searches.select(key, F.array_distinct(tokens(text)).alias("_words"))
+              .select(key, F.size("_words").alias("_n"), F.explode("_words").alias("tok")))
     if wanted.count() <= MAX_BROADCAST_WORDS:
         wanted = F.broadcast(wanted)
-    hits = (index.join(wanted, "tok").groupBy("q", "article_id", "_n")
-            .agg(F.count(F.lit(1)).alias("_hit")).where(F.col("_hit") == F.col("_n")))
-    found = hits.select("q", "article_id").join(dated, "article_id")
+    return (index.join(wanted, "tok").groupBy(key, "article_id", "_n")
+            .agg(F.count(F.lit(1)).alias("_hit")).where(F.col("_hit") == F.col("_n"))
+            .select(key, "article_id"))
+
+
+def search_articles(articles: DataFrame, queries: DataFrame, begin: dt.date,
+                    end: dt.date) -> DataFrame:
+    """Articles (one per id) dated within [begin, end] whose headline, abstract and lead
+    paragraph together contain every token of a query ``q``."""
+    dated = articles.where(F.col("pub_date").between(F.lit(begin), F.lit(end)))
+    hits = articles_with_words(dated, queries.select("q").distinct(), "q", "q")
+    found = hits.join(dated, "article_id")
     return found.select("q", "article_id", "pub_date", "headline", "abstract", "lead_paragraph",
                         "news_desk", "byline")
 
@@ -69,3 +76,27 @@ def article_sentiment_by_desk(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = company_totals(stats, "news_desk")
     return totals.select("news_desk", F.col("items").alias("articles"),
                          F.col("scored_items").alias("scored"), "sentiment")
+
+
+def company_article_sentiment(spark: SparkSession, data_dir: str,
+                              searches: dict[str, str] | None = None) -> DataFrame:
+    """Per watchlist symbol: distinct articles about the company, those with a matched word in
+    the lead paragraph, and their matched sentiment; zeros if none is found.
+
+    An article is about a company if it contains every word of its name, or of the text that
+    ``searches`` gives for its symbol. Articles are parsed once, into a new job folder."""
+    folder = job_folder(spark, "company_article_sentiment")
+    inputs.unique_articles(spark, data_dir).write.parquet(f"{folder}/articles")
+    articles = spark.read.parquet(f"{folder}/articles")
+    watch = read_table(spark, data_dir, "watchlist").select("symbol", "company_name")
+    if searches:
+        given = F.create_map(*[F.lit(text) for pair in searches.items() for text in pair])
+        watch = watch.withColumn("company_name", F.coalesce(
+            F.try_element_at(given, F.col("symbol")), F.col("company_name")))
+    found = (articles_with_words(articles, watch, "symbol", "company_name")
+             .join(articles.select("article_id", "lead_paragraph"), "article_id"))
+    stats = text_stats(found, "lead_paragraph", inputs.matched_words(spark, data_dir),
+                       by=("symbol", "article_id"), per_text=False)
+    totals = watch.select("symbol").join(company_totals(stats, "symbol"), "symbol", "left")
+    return totals.select("symbol", *[F.coalesce(F.col(c), F.lit(0)).alias(name) for c, name in (
+        ("items", "articles"), ("scored_items", "scored"), ("sentiment", "sentiment"))])

@@ -130,6 +130,26 @@ def lexicon_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(agree).alias("agree")).withColumn("accuracy", mean("agree", "labelled"))
 
 
+def lexicon_label_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account language and word: hand-labelled statuses containing the word, how many are
+    positive and negative, their mean label, and the word's score in the word list, if any.
+
+    A status counts once per language and word, however often it was delivered."""
+    labels = status_labels(inputs.table(spark, data_dir, "post_labels"))
+    labelled = inputs.statuses(spark, data_dir).join(
+        labels.withColumnRenamed("status_id", "id"), "id")
+    support = labelled.select("id", "label", F.col("user.lang").alias("lang"),
+                              F.explode(F.array_distinct(tokens("text"))).alias("word")).distinct()
+    counts = support.groupBy("lang", "word").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("label") == 1).alias("positive"),
+        F.count_if(F.col("label") == -1).alias("negative"))
+    words = inputs.unique_words(spark, data_dir)
+    return counts.join(words, counts["word"] == words["_word"], "left").select(
+        "lang", "word", "posts", "positive", "negative",
+        ((F.col("positive") - F.col("negative")).cast("double") / F.col("posts"))
+        .alias("mean_label"), F.col("_score").cast("int").alias("score"))
+
+
 def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per annotator: pairs with another annotator on the same status and agreements.
 

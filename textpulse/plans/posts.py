@@ -5,14 +5,14 @@ Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame over the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import seconds_between, tokens, utc_date, utc_hour_start
 from textpulse.operators import posts as post_ops
 from textpulse.operators.aggregates import emotion_means as means_of
 from textpulse.operators.aggregates import mean, ranked_within
-from textpulse.operators.scoring import attach_row_scores, text_stats
+from textpulse.operators.scoring import per_row, repeated, text_stats
 from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources import statuses as status_src
@@ -63,8 +63,11 @@ def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _status_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = inputs.statuses(spark, data_dir).select("id", "text")
-    return attach_row_scores(st, "text", inputs.unique_words(spark, data_dir))
+    """Scores of every status row. Equal rows are scored together and then repeated, so the table
+    is read once and its texts are never shuffled."""
+    stats = text_stats(inputs.statuses(spark, data_dir), "text",
+                       inputs.unique_words(spark, data_dir), by=("id",))
+    return repeated(per_row(stats, "id"), "copies")
 
 
 def text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,14 +268,20 @@ def approx_distinct_users_by_country(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median, 90th and 99th percentile of status sentiment per account language, from a
-    mergeable quantile sketch (rank error about 1/10000)."""
-    st = inputs.statuses(spark, data_dir).select(F.col("user.lang").alias("lang"), "text")
-    scored = attach_row_scores(st, "text", inputs.unique_words(spark, data_dir))
-    q = F.percentile_approx("sentiment", [0.5, 0.9, 0.99], 10000)
-    return scored.groupBy("lang").agg(q.alias("_q")).select(
-        "lang", *[F.col("_q")[i].cast("bigint").alias(n)
-                  for i, n in enumerate(("p50", "p90", "p99"))])
+    """Median, 90th and 99th percentile of status sentiment per account language.
+
+    Rows are counted per language and sentiment. A language has few different sentiments, so the
+    values are read off its running counts without a sketch's error."""
+    st = inputs.statuses(spark, data_dir).withColumn("lang", F.col("user.lang"))
+    stats = text_stats(st, "text", inputs.unique_words(spark, data_dir), by=("lang",))
+    counts = per_row(stats, "lang").groupBy("lang", "sentiment").agg(
+        F.sum("copies").alias("rows"))
+    group = Window.partitionBy("lang")
+    ranked = counts.select("lang", "sentiment", F.sum("rows").over(group).alias("total"),
+                           F.sum("rows").over(group.orderBy("sentiment")).alias("upto"))
+    return ranked.groupBy("lang").agg(*[
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("sentiment")))
+        .alias(f"p{percent}") for percent in (50, 90, 99)])
 
 
 def tagged_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

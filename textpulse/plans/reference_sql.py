@@ -310,6 +310,23 @@ FROM latest JOIN lab ON lab.status_id = latest.id LEFT JOIN l_sc s ON s.id = lat
 GROUP BY 1
 """
 
+LEXICON_LABEL_EVIDENCE_SQL = _with(LEXICON_CTES, r"""
+lab AS (
+  SELECT status_id, polarity AS label FROM (
+    SELECT *, row_number() OVER (PARTITION BY status_id ORDER BY labeled_at DESC, annotator) AS rn
+    FROM post_labels) WHERE rn = 1),
+support AS (
+  SELECT DISTINCT id, "user".lang AS lang,
+         unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word FROM statuses)
+""") + """
+SELECT lang, word, COUNT(*)::BIGINT AS posts,
+       COUNT(*) FILTER (WHERE label = 1)::BIGINT AS positive,
+       COUNT(*) FILTER (WHERE label = -1)::BIGINT AS negative,
+       AVG(label)::DOUBLE AS mean_label, any_value(uniq.score) AS score
+FROM support JOIN lab ON lab.status_id = support.id LEFT JOIN uniq USING (word)
+GROUP BY lang, word
+"""
+
 # --- JSON ingest ------------------------------------------------------------------------
 
 def _no_repeated_keys(doc: str, *paths: str) -> str:
@@ -388,6 +405,12 @@ json_posts AS MATERIALIZED (
 POSTS_FROM_JSON_SQL = (_with(RAW_CLASSIFIED_CTE, RAW_POSTS_CTE)
                        + f"SELECT {POST_COLUMNS_SQL} FROM json_posts")
 
+STREAM_POST_WITHDRAWALS_SQL = _with(RAW_CLASSIFIED_CTE, RAW_POSTS_CTE, r"""
+withdrawn AS (
+  SELECT json_extract_string(j, '$.delete.status.id_str') AS id FROM classified
+  WHERE reason = 'notice' AND json_type(j, '$.delete.status.id_str') = 'VARCHAR')
+""") + f"SELECT {POST_COLUMNS_SQL} FROM json_posts WHERE id NOT IN (SELECT id FROM withdrawn)"
+
 RAW_POST_REJECTS_SQL = (_with(RAW_CLASSIFIED_CTE)
                         + "SELECT reason, COUNT(*)::BIGINT AS lines FROM classified "
                           "WHERE reason IS NOT NULL GROUP BY reason")
@@ -508,6 +531,25 @@ SELECT news_desk, COUNT(*)::BIGINT AS articles, COUNT(a_sc.article_id)::BIGINT A
 FROM latest LEFT JOIN a_sc USING (article_id) GROUP BY news_desk
 """
 
+COMPANY_ARTICLE_SENTIMENT_SQL = _with(LEXICON_CTES, ARTICLES_CTE, r"""
+texts AS (
+  SELECT article_id, lead_paragraph,
+         regexp_extract_all(lower(concat_ws(' ', headline, abstract, lead_paragraph)),
+                            '[a-z0-9_]+') AS doc_tokens FROM latest),
+names AS (SELECT symbol, regexp_extract_all(lower(company_name), '[a-z0-9_]+') AS name_tokens
+          FROM watchlist),
+about AS (SELECT symbol, article_id FROM names JOIN texts
+          ON len(name_tokens) > 0 AND list_has_all(doc_tokens, name_tokens)),
+a_tok AS (SELECT article_id, unnest(regexp_extract_all(lower(lead_paragraph), '[a-z0-9_]+'))
+                 AS token FROM latest),
+a_sc AS (SELECT article_id, SUM(m.score) AS sentiment FROM a_tok JOIN mword m
+         ON m.word = a_tok.token GROUP BY article_id)
+""") + """
+SELECT symbol, COUNT(about.article_id)::BIGINT AS articles, COUNT(a_sc.article_id)::BIGINT AS scored,
+       coalesce(SUM(a_sc.sentiment), 0)::BIGINT AS sentiment
+FROM watchlist LEFT JOIN about USING (symbol) LEFT JOIN a_sc USING (article_id) GROUP BY symbol
+"""
+
 
 # --- stream jobs over the whole status table ---------------------------------------------
 
@@ -590,8 +632,7 @@ FROM hourly JOIN usual USING (user_id)
 WHERE posts >= 5 AND posts > 3 * median_hourly
 """
 
-# The quantile sketch is exact while a group has fewer rows than its accuracy (10000): the
-# value of rank ceil(q * n) in the sorted group.
+# The value of rank ceil(q * n) in the sorted group.
 APPROX_SENTIMENT_QUANTILES_SQL = _with(LEXICON_CTES, STATUS_SCORES_CTE) + """
 SELECT "user".lang AS lang,
   list_sort(list(sentiment))[CAST(ceil(0.5 * COUNT(*)) AS INTEGER)]::BIGINT AS p50,
@@ -636,15 +677,18 @@ REFERENCE_SQL = {
     "user_emotion_summary": USER_EMOTION_SUMMARY_SQL,
     "annotator_agreement": ANNOTATOR_AGREEMENT_SQL,
     "lexicon_label_accuracy": LEXICON_LABEL_ACCURACY_SQL,
+    "lexicon_label_evidence": LEXICON_LABEL_EVIDENCE_SQL,
     "posts_from_json": POSTS_FROM_JSON_SQL,
     "raw_post_rejects": RAW_POST_REJECTS_SQL,
     "stream_raw_posts_ingest": POSTS_FROM_JSON_SQL,
+    "stream_post_withdrawals": STREAM_POST_WITHDRAWALS_SQL,
     "post_archive_sentiment": POST_ARCHIVE_SENTIMENT_SQL,
     "posts_from_keyed_json": POSTS_FROM_KEYED_JSON_SQL,
     "articles_from_json": ARTICLES_FROM_JSON_SQL,
     "stream_article_upsert": STREAM_ARTICLE_UPSERT_SQL,
     "article_search": ARTICLE_SEARCH_SQL,
     "article_sentiment_by_desk": ARTICLE_SENTIMENT_BY_DESK_SQL,
+    "company_article_sentiment": COMPANY_ARTICLE_SENTIMENT_SQL,
     "post_stream_ingest": POST_STREAM_INGEST_SQL,
     "post_stream_keyed_roundtrip": POST_STREAM_KEYED_ROUNDTRIP_SQL,
     "post_stream_running_total": POST_STREAM_RUNNING_TOTAL_SQL,

@@ -131,6 +131,23 @@ def split_raw_posts(raw: DataFrame) -> DataFrame:
     return classified.select("_post.*", "reason", "received_at", "json")
 
 
+#: Where a deletion notice names the post that it withdraws.
+WITHDRAWN_ID = "$.delete.status.id_str"
+
+
+def posts_and_withdrawals(raw: DataFrame) -> DataFrame:
+    """Posts and deletion notices in one pass: post columns plus ``withdrawn``, the id that a
+    notice withdraws (null for posts). Other lines are left out."""
+    v = F.col("_v")
+    withdrawn = F.when(json_type(v, WITHDRAWN_ID) == "STRING",
+                       F.try_variant_get(v, WITHDRAWN_ID, "string"))
+    lines = with_json_value(raw, "json", "_v").select(
+        _reason(v).alias("_reason"), withdrawn.alias("withdrawn"),
+        F.struct(*_post_columns(v)).alias("_post"))
+    return (lines.where(F.col("_reason").isNull() | F.col("withdrawn").isNotNull())
+            .select("_post.*", "withdrawn"))
+
+
 def raw_post_rejects(raw: DataFrame) -> DataFrame:
     """Rejected line counts per first failing reason: ``(reason, lines)``."""
     return (raw_post_quarantine(raw).groupBy("reason")

@@ -24,8 +24,9 @@ from textpulse.operators.scoring import text_stats
 from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources import keyed
-from textpulse.sources.raw_posts import split_raw_posts
+from textpulse.sources.raw_posts import posts_and_withdrawals, split_raw_posts
 from textpulse.sources.statuses import POST_COLUMNS, POST_SCHEMA, posts_from_status, tag_set
+from textpulse.sources.stored import merge_into
 from textpulse.sources.tables import spread, stream_table
 from textpulse.streaming.runner import await_all, batch_writer, read_batches, start
 
@@ -306,3 +307,30 @@ def stream_raw_posts_ingest(spark: SparkSession, data_dir: str,
     folder = folder or job_folder(spark, "stream_raw_posts_ingest")
     await_all(start_raw_ingest(stream_table(spark, data_dir, "raw_posts"), folder))
     return read_batches(spark, f"{folder}/posts", POST_SCHEMA)
+
+
+def start_post_withdrawals(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
+    """Store each micro-batch's posts and deletion notices under ``<folder>/lines``."""
+    write = batch_writer(f"{folder}/lines", posts_and_withdrawals)
+    return start(raw.writeStream.foreachBatch(write), f"{folder}/checkpoint", **trigger)
+
+
+def posts_not_withdrawn(lines: DataFrame) -> DataFrame:
+    """The posts whose id no notice names, whichever of the two arrived first."""
+    notices = lines.where(F.col("withdrawn").isNotNull()).select(F.col("withdrawn").alias("id"))
+    posts = lines.where(F.col("withdrawn").isNull()).select(*POST_COLUMNS)
+    return posts.join(notices.distinct(), "id", "left_anti")
+
+
+def stream_post_withdrawals(spark: SparkSession, data_dir: str,
+                            folder: str | None = None) -> DataFrame:
+    """Posts from arriving raw streaming-API lines, without those that a deletion notice
+    withdraws.
+
+    The table is stored as ``<folder>/posts`` and written anew once per run, not per micro-batch:
+    notices can name posts of any age. Withdrawn posts remain in ``<folder>/lines`` and in earlier
+    versions of the table until these are deleted."""
+    folder = folder or job_folder(spark, "stream_post_withdrawals")
+    await_all(start_post_withdrawals(stream_table(spark, data_dir, "raw_posts"), folder))
+    lines = read_batches(spark, f"{folder}/lines", POST_SCHEMA + ", withdrawn string")
+    return merge_into(spark, f"{folder}/posts", lambda _: posts_not_withdrawn(lines))
