@@ -43,12 +43,13 @@ def passages(seed: int, n: int = 90) -> list[tuple[int, str | None]]:
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_removes_exactly_what_was_seen_before(spark, seed):
+@pytest.mark.parametrize("seed,most_sorted", [(1, repeats.SORTED_TOGETHER), (2, 4), (3, 1)])
+def test_removes_exactly_what_was_seen_before(spark, seed, most_sorted):
     rows = passages(seed)
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, doc int")
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
-             for r in repeats.without_repeats(docs.repartition(5)).collect()}
+             for r in repeats.without_repeats(docs.repartition(5),
+                                              most_sorted=most_sorted).collect()}
     assert found == plain_removal(rows)
 
 

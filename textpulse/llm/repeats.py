@@ -10,6 +10,9 @@ form a segment, and segments are compared in two steps:
   by the suffixes that begin at their anchors. The sort compares two suffixes by their common
   extension, which a binary search finds on prefix polynomial hashes. Neighbours in this order
   show which windows are equal, and the bytes of these are compared before they are removed.
+
+Where too many different segments share an anchor to be sorted in one task, each of their windows
+becomes a segment of its own. Equal windows are then equal segments, as in the first step.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ STARTS = LENGTH - ANCHOR + 1
 #: Windows that are looked at together; a longer text is handled in pieces.
 PIECE = 1 << 19
 
-#: Segments from which a task starts to sort, once the last anchor's are complete.
+#: Segments from which a task starts to sort, once the last anchor's are complete. Also the most
+#: segments of one anchor that are sorted.
 SORTED_TOGETHER = 20_000
 
 A, B, BASE = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
@@ -103,9 +107,25 @@ def unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places >> 16, places >> 8 & 0xFF, places & 0xFF
 
 
+SEGMENT = "anchor bigint, content bigint, doc bigint, place bigint"
+
+
+def marked_segments(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray,
+                    place: np.ndarray) -> pa.RecordBatch:
+    """``SEGMENT`` rows. One that repeats an earlier segment of these is marked as known and given
+    a key of its own, so copies don't gather under one key."""
+    order = np.lexsort((place, doc, content, anchor))
+    doc, anchor, content, place = (x[order] for x in (doc, anchor, content, place))
+    known = np.zeros(len(doc), bool)
+    known[1:] = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
+    anchor = np.where(known, mixed(doc.view(np.uint64) * A + place.view(np.uint64)), anchor)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc),
+         pa.array(np.where(known, ~place, place))], ["anchor", "content", "doc", "place"])
+
+
 def segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments of ``(id, text)`` rows. One that repeats an earlier segment of its batch is
-    marked as known and given a key of its own, so copies don't gather under one key."""
+    """Segments of ``(id, text)`` rows."""
     for batch in batches:
         ids, hashes, contents, places = [], [], [], []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -114,17 +134,26 @@ def segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes.append(anchor)
             contents.append(content)
             places.append(place)
-        if not ids:
+        if ids:
+            yield marked_segments(*map(np.concatenate, (hashes, contents, ids, places)))
+
+
+def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of ``(doc, place, segment)`` rows as a segment of its own."""
+    for batch in batches:
+        doc, place = (batch.column(n).to_numpy() for n in ("doc", "place"))
+        parts = batch.column("segment").to_pylist()
+        if not parts:
             continue
-        doc, anchor, content, place = map(np.concatenate, (ids, hashes, contents, places))
-        order = np.lexsort((place, doc, content, anchor))
-        doc, anchor, content, place = (x[order] for x in (doc, anchor, content, place))
-        known = np.zeros(len(doc), bool)
-        known[1:] = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
-        anchor = np.where(known, mixed(doc.view(np.uint64) * A + place.view(np.uint64)), anchor)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc),
-             pa.array(np.where(known, ~place, place))], ["anchor", "content", "doc", "place"])
+        data = b"".join(parts)
+        start, _, count = unpack(place)
+        row = np.repeat(np.arange(len(count)), count)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        at = np.cumsum([0, *map(len, parts[:-1])])[row] + within
+        values = letters(data)
+        halves = [PrefixHashes(v).of(at, np.full(len(at), LENGTH - 7))
+                  for v in (values, mixed(values * A + B))]
+        yield marked_segments(*map(mixed, halves), doc[row], start[row] + within << 16 | 1)
 
 
 def judge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,7 +343,33 @@ def removed_bytes(size: int, whole: list[int], first: list[int], last: list[int]
     return np.cumsum(change[:-1]) > 0
 
 
-def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def judged(rows: DataFrame) -> DataFrame:
+    """What becomes of ``SEGMENT`` rows: see :func:`judge_segments`."""
+    return (rows.repartition("anchor")
+            .sortWithinPartitions("anchor", "content", "doc", "place")
+            .mapInArrow(judge_segments, "doc bigint, place bigint, whole boolean"))
+
+
+def repeated_in_edges(edges: DataFrame, most_sorted: int) -> DataFrame:
+    """``(doc, first, last)`` starts of repeated windows in rows ``(anchor, doc, place, segment)``.
+    Anchors with more than ``most_sorted`` segments are handled window by window."""
+    span = "doc bigint, first bigint, last bigint"
+    large = (edges.groupBy("anchor").count().where(F.col("count") > most_sorted)
+             .select("anchor").checkpoint())
+    windows = None
+    if not large.isEmpty():
+        start = F.shiftright("place", 16)
+        windows = (judged(edges.join(large, "anchor", "left_semi").select("doc", "place", "segment")
+                          .mapInArrow(window_rows, SEGMENT))
+                   .where("whole").select("doc", start.alias("first"), start.alias("last")))
+        edges = edges.join(large, "anchor", "left_anti")
+    found = (edges.repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(compare_segments, span))
+    return found if windows is None else found.unionByName(windows)
+
+
+def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id",
+                    most_sorted: int = SORTED_TOGETHER) -> DataFrame:
     """``(key, n_bytes, n_removed, n_spans, kept)`` per document: its size in UTF-8, the bytes
     and maximal runs removed, and the bytes that are left.
 
@@ -335,24 +390,18 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
         rows = rows.join(shared, same, "left_anti")
     rows = rows.where("doc IS NOT NULL")
 
-    places = (rows.mapInArrow(segment_rows,
-                              "anchor bigint, content bigint, doc bigint, place bigint")
-              .repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
-              .mapInArrow(judge_segments, "doc bigint, place bigint, whole boolean")
-              .groupBy("doc").agg(
-                  F.collect_list(F.when(F.col("whole"), F.col("place"))).alias("whole"),
-                  F.collect_list(F.when(~F.col("whole"), F.col("place"))).alias("edges")))
+    places = (judged(rows.mapInArrow(segment_rows, SEGMENT)).groupBy("doc").agg(
+        F.collect_list(F.when(F.col("whole"), F.col("place"))).alias("whole"),
+        F.collect_list(F.when(~F.col("whole"), F.col("place"))).alias("edges")))
     folder = job_folder(spark, "repeats")
-    places.write.parquet(folder)
-    places = spark.read.parquet(folder)
+    places.write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
 
-    # Both joins use the same shuffle of the texts.
     texts = rows.repartition("doc")
-    windows = (texts.join(places.where(F.size("edges") > 0).select("doc", "edges")
-                          .hint("shuffle_hash"), "doc")
-               .mapInArrow(edge_segments, "anchor bigint, doc bigint, place bigint, segment binary")
-               .repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(compare_segments, "doc bigint, first bigint, last bigint")
+    (texts.join(places.where(F.size("edges") > 0).select("doc", "edges").hint("shuffle_hash"), "doc")
+     .mapInArrow(edge_segments, "anchor bigint, doc bigint, place bigint, segment binary")
+     .write.parquet(f"{folder}/edges"))
+    windows = (repeated_in_edges(spark.read.parquet(f"{folder}/edges"), most_sorted)
                .groupBy("doc").agg(F.collect_list("first").alias("first"),
                                    F.collect_list("last").alias("last")))
     marks = places.select("doc", "whole").join(windows, "doc", "full")
