@@ -48,3 +48,10 @@ def test_each_document_is_parsed_once(spark, data_dir):
         evaluated = [line for line in plan_of(df).split("\n")
                      if parser in line and "FileScan" not in line]
         assert sum(line.count(parser) for line in evaluated) == 1, evaluated
+
+
+@pytest.mark.parametrize("job", [posts.text_sentiment, posts.text_passion, posts.text_emotion,
+                                 posts.approx_sentiment_quantiles])
+def test_statuses_are_read_once(spark, data_dir, job):
+    scans = [line for line in plan_of(job(spark, data_dir)).split("\n") if "FileScan" in line]
+    assert sum("text:string" in line for line in scans) == 1

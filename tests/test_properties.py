@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from textpulse.functions.text import tokens
+from textpulse.operators import scoring
 from textpulse.operators.scoring import (attach_row_scores, join_side, matched_word_scores,
                                          pooled_matched_scores, unique_word_scores)
 from textpulse.sources import lexicon
@@ -51,3 +53,11 @@ def test_modes_agree_when_ids_and_words_are_unique(spark, texts):
             assert by_matched[key] == row.sentiment
         else:
             assert key not in by_matched
+
+
+@pytest.mark.parametrize("block", [1, 3, 10_000])
+def test_repeated_rows_match_their_counts(spark, monkeypatch, block):
+    monkeypatch.setattr(scoring, "COPIES_PER_BLOCK", block)
+    rows = spark.createDataFrame([("a", 1), ("b", 3), ("c", 7)], "name string, copies bigint")
+    names = [r.name for r in scoring.repeated(rows, "copies").collect()]
+    assert sorted(names) == sorted("a" + "b" * 3 + "c" * 7)
