@@ -53,6 +53,17 @@ def test_removes_exactly_what_was_seen_before(spark, seed, most_sorted):
     assert found == plain_removal(rows)
 
 
+def test_first_of_lines_repeated_back_to_back_stays(spark):
+    rng = random.Random(5)
+    line = lambda size: "".join(rng.choices("abcdef ", k=size))
+    rows = [(i, line(rng.randint(0, 200)) + line(rng.randint(30, 140)) * rng.randint(2, 6)
+             + line(rng.randint(0, 200))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+             for r in repeats.without_repeats(docs).collect()}
+    assert found == plain_removal(rows)
+
+
 def test_pieces_of_long_texts_cover_every_window_once(monkeypatch):
     data = "".join(random.Random(4).choices("ab cd", k=5000)).encode()
     whole = {c for _, c, _ in zip(*repeats.segments(data))}

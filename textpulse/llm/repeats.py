@@ -262,7 +262,7 @@ def repeated_windows(data: bytes, at: np.ndarray, doc: np.ndarray,
             continue
         run = np.concatenate([[0], np.cumsum(shared < LENGTH - before)])[has]
         ahead = suffixes.hashes.of(anchor[has] - before, np.full(len(has), before))
-        ranked = np.lexsort((start[has] - left[has], doc[has], ahead, run))
+        ranked = np.lexsort((start[has] + left[has], doc[has], ahead, run))
         has, run, ahead = has[ranked], run[ranked], ahead[ranked]
         first = np.ones(len(has), bool)
         first[1:] = (run[1:] != run[:-1]) | (ahead[1:] != ahead[:-1])
