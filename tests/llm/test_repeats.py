@@ -85,10 +85,22 @@ def test_suffixes_are_sorted():
     assert [parts[i] for i in order] == sorted(parts)
 
 
-def test_rows_without_a_key_of_their_own_stay_whole(spark):
+def test_rows_that_share_a_key_are_searched(spark):
     text = "".join(random.Random(3).choices("abcdef", k=300))
     rows = [(None, text), (1, text), (1, text), (2, text), (3, text)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = [(r.doc_id, r.n_removed) for r in repeats.without_repeats(docs).collect()]
-    assert sorted(found, key=str) == [(1, 0), (1, 0), (2, 0), (3, 300), (None, 0)]
+    assert sorted(found, key=str) == [(1, 0), (1, 300), (2, 300), (3, 300), (None, 0)]
     assert repeats.without_repeats(docs.limit(0)).collect() == []
+
+
+def test_a_load_that_came_twice_leaves_one_copy(spark):
+    rows = passages(6)
+    docs = spark.createDataFrame(rows * 2, "doc_id bigint, text string").repartition(5)
+    found = repeats.without_repeats(docs).collect()
+    once = plain_removal(rows)
+    for key, text in rows:
+        size = len((text or "").encode())
+        kept = sorted((bytes(r.kept) for r in found if r.doc_id == key), key=len)
+        assert len(kept) == 2 and kept[1] == once[key][3]
+        assert size < 100 or kept[0] == plain_removal([(0, text), (1, text)])[1][3]

@@ -368,32 +368,44 @@ def repeated_in_edges(edges: DataFrame, most_sorted: int) -> DataFrame:
     return found if windows is None else found.unionByName(windows)
 
 
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """``(doc, text, key)`` rows with a ``doc`` of their own, in the order of key and text hash.
+    The numbers differ from run to run, so the result has to be stored before it is used twice."""
+    order = ["key", "_hash", "_second", "_copy"]
+    return (rows.select("text", "key", F.xxhash64("text").alias("_hash"),
+                        F.xxhash64(F.lit("second"), "text").alias("_second"),
+                        F.monotonically_increasing_id().alias("_copy"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .select(F.monotonically_increasing_id().alias("doc"), "text", "key"))
+
+
 def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id",
                     most_sorted: int = SORTED_TOGETHER) -> DataFrame:
     """``(key, n_bytes, n_removed, n_spans, kept)`` per document: its size in UTF-8, the bytes
     and maximal runs removed, and the bytes that are left.
 
     A byte is removed if a 100-byte string that covers it also starts earlier: in a document with
-    a smaller integer key, or before in the same one. Strings are judged on the texts as given
-    and never reach over their ends. Null texts are empty. Rows whose key is null or not their
-    own have no place in this order: they stay whole and remove nothing elsewhere.
+    a smaller integer key, or before in the same one. Rows that share a key follow each other by
+    the hash of their text. Strings are judged on the texts as given and never reach over their
+    ends. Null texts are empty. Rows whose key is null have no place in this order: they stay
+    whole and remove nothing elsewhere.
     """
     spark = documents.sparkSession
+    folder = job_folder(spark, "repeats")
     rows = documents.select(F.col(key).cast("bigint").alias("doc"),
                             F.coalesce(F.col(text), F.lit("")).alias("text"))
-    shared = (rows.groupBy("doc").count().where("count > 1 OR doc IS NULL")
-              .select(F.col("doc").alias("other")))
-    same = F.col("doc").eqNullSafe(F.col("other"))
-    others = None
-    if not shared.isEmpty():
-        others = rows.join(shared, same, "left_semi")
-        rows = rows.join(shared, same, "left_anti")
-    rows = rows.where("doc IS NOT NULL")
+    counts = rows.groupBy("doc").count()
+    unplaced, shared = counts.agg(F.max(F.col("doc").isNull()),
+                                  F.max(F.col("doc").isNotNull() & (F.col("count") > 1))).first()
+    others = rows.where("doc IS NULL") if unplaced else None
+    rows = rows.where("doc IS NOT NULL").select("doc", "text", F.col("doc").alias("key"))
+    if shared:
+        numbered_rows(rows).write.parquet(f"{folder}/rows")
+        rows = spark.read.parquet(f"{folder}/rows")
 
     places = (judged(rows.mapInArrow(segment_rows, SEGMENT)).groupBy("doc").agg(
         F.collect_list(F.when(F.col("whole"), F.col("place"))).alias("whole"),
         F.collect_list(F.when(~F.col("whole"), F.col("place"))).alias("edges")))
-    folder = job_folder(spark, "repeats")
     places.write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
 
@@ -420,11 +432,12 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
         return pa.array(results, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                                             ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    result = found.select("doc", cut("text", "whole", "first", "last").alias("r"))
+    result = found.select("key", cut("text", "whole", "first", "last").alias("r"))
     if others is not None:
         none = F.lit(None).cast("array<bigint>")
-        result = result.unionByName(others.select("doc", cut("text", none, none, none).alias("r")))
-    return result.select(F.col("doc").alias(key), "r.*")
+        result = result.unionByName(others.select(F.col("doc").alias("key"),
+                                                  cut("text", none, none, none).alias("r")))
+    return result.select(F.col("key").alias(key), "r.*")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
