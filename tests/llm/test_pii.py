@@ -63,6 +63,16 @@ def test_messages_are_exact_without_loops():
     assert np.allclose(field.marginals(graph), exact_marginals(field, graph), atol=5e-3)
 
 
+def test_all_repeats_of_a_number_get_its_label():
+    shapes = np.zeros((pii.SHAPE_BITS + 1, 5))
+    shapes[-1, 0] = 2
+    field = pii.RandomField(shapes, np.zeros((5, 5)), 5 * np.eye(5))
+    text = "call +1 (743) 555-3824" + " or then 743-555-3824" * 50
+    base, added = field.spans(text)
+    assert [kind for _, kind, _ in base] == [3]
+    assert [text[a:b] for a, kind, b in added if kind == 3] == ["743-555-3824"] * 50
+
+
 def test_repeats_of_a_known_number_are_found(spark):
     rng = random.Random(3)
     number = lambda: f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"

@@ -3,14 +3,16 @@
 Patterns find well-formed addresses and numbers. The same number often returns in another form,
 without its country code, say. So every token with a digit or an @ becomes a node with a label.
 Neighbouring tokens are joined, as a number may be written in groups, and so are tokens with
-equal digits or letters anywhere in the document. Messages along these links let a sure label
-spread to its repeats. The potentials are fitted on counts of what the patterns find in the
+equal digits or letters anywhere in the document, by a node that they share. Messages along these
+links let a sure label spread to all of its repeats. The potentials are fitted on counts of what the patterns find in the
 whole corpus.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +32,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARKED = re.compile(r"[0-9@][A-Za-z0-9._%+@-]*")
 
-#: Links between nodes: neighbours, and repeats anywhere in the document.
+#: Links between nodes: neighbours, and a token with the node that all its repeats share.
 CHAIN, SKIP = 1, 2
 
 #: Most characters between neighbours.
@@ -88,7 +90,8 @@ def pattern_spans(text: str) -> list[Span]:
 @dataclass
 class Graph:
     """Tokens of a document: places, shapes, labels that patterns give (0: none), and
-    links as rows of ``(type, node, node)``."""
+    links as rows of ``(type, node, node)``. Nodes that repeats share have only a label and come
+    after the tokens."""
 
     places: list[tuple[int, int]]
     shapes: list[int]
@@ -110,9 +113,9 @@ SHAPE_BITS = 11
 
 
 def token_graph(text: str, spans: list[Span]) -> Graph:
-    """Nodes and links of a text. A repeat is linked to the one before it, so that many repeats
-    give a chain and not every pair."""
-    graph, last, end, at = Graph([], [], [], []), {}, 0, 0
+    """Nodes and links of a text. Repeats are linked to a node that they share, so the links grow
+    with their number and each is as near to a sure label as any other."""
+    graph, repeats, end, at = Graph([], [], [], []), defaultdict(list), 0, 0
     for match in MARKED.finditer(text):
         start = match.start()
         while start > end and text[start - 1] in LOCAL:
@@ -132,29 +135,36 @@ def token_graph(text: str, spans: list[Span]) -> Graph:
         token = text[start:stop]
         key = token.lower() if "@" in token else digits(token)[-LEAST_DIGITS:]
         if len(key) >= 4:
-            if key in last:
-                graph.links.append((SKIP, last[key], node))
-            last[key] = node
+            repeats[key].append(node)
         graph.places.append((start, stop))
         graph.shapes.append(shape(text, start, stop))
         graph.labels.append(inside[0] + 1 if inside else 0)
+    for nodes in repeats.values():
+        if len(nodes) > 1:
+            known = Counter(graph.labels[n] for n in nodes if graph.labels[n])
+            graph.links += [(SKIP, n, len(graph.labels)) for n in nodes]
+            graph.labels.append(known.most_common(1)[0][0] if known else 0)
     return graph
 
 
 @dataclass(frozen=True)
 class RandomField:
     """Log potentials: of a label for each shape bit and a constant, and of two labels at the
-    ends of a chain or a skip link."""
+    ends of a chain or a skip link. ``shared`` has those of a label for nodes that repeats share:
+    without it, rare labels would count as much as common ones there."""
 
     shapes: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    shared: Sequence[float] = (0.0,) * len(LABELS)
 
     def marginals(self, graph: Graph) -> np.ndarray:
-        """Label probabilities of each node by loopy sum-product messages."""
+        """Label probabilities of each node by loopy sum-product messages. Nodes with a label from
+        a pattern send messages but take none, so many unsure repeats can't outvote it."""
         bits = np.array(graph.shapes)[:, None] >> np.arange(SHAPE_BITS) & 1
-        own = np.concatenate([bits, np.ones((len(bits), 1))], axis=1) @ self.shapes
         labels = np.array(graph.labels)
+        own = np.tile(np.array(self.shared, float), (len(labels), 1))
+        own[:len(bits)] = np.concatenate([bits, np.ones((len(bits), 1))], axis=1) @ self.shapes
         fixed = np.flatnonzero(labels)
         own[fixed, labels[fixed]] += CLAMP
         total = own
@@ -168,6 +178,7 @@ class RandomField:
                 sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + pairs,
                                            axis=1)
                 sent -= np.logaddexp.reduce(sent, axis=1, keepdims=True)
+                sent[labels[target] > 0] = 0
                 messages = 0.5 * messages + 0.5 * sent
                 total = own.copy()
                 np.add.at(total, target, messages)
@@ -179,7 +190,7 @@ class RandomField:
         text = text or ""
         base = pattern_spans(text)
         graph = token_graph(text, base)
-        if 0 not in graph.labels:
+        if 0 not in graph.labels[:len(graph.places)]:
             return base, []
         chances = self.marginals(graph)
         added: list[Span] = []
@@ -200,7 +211,7 @@ class RandomField:
 
 def observations(text: str | None) -> list[tuple[int, int, int]]:
     """What a text shows about the field: ``(0, shape, label)`` of its nodes and
-    ``(type, label, label)`` of its links.
+    ``(type, label, label)`` of its neighbours and of successive repeats.
 
     A token that repeats labelled data but fits no pattern has an unknown label, not none, so it
     and its links are left out.
@@ -209,9 +220,16 @@ def observations(text: str | None) -> list[tuple[int, int, int]]:
     labels = graph.labels
     unknown = {a if labels[b] else b for kind, a, b in graph.links
                if kind == SKIP and (labels[a] == 0) != (labels[b] == 0)}
-    nodes = [(0, graph.shapes[n], label) for n, label in enumerate(labels) if n not in unknown]
-    return nodes + [(kind, labels[a], labels[b]) for kind, a, b in graph.links
-                    if not unknown & {a, b}]
+    nodes = [(0, look, labels[n]) for n, look in enumerate(graph.shapes) if n not in unknown]
+    links, last = [], {}
+    for kind, a, b in graph.links:
+        if kind == CHAIN and not unknown & {a, b}:
+            links.append((CHAIN, labels[a], labels[b]))
+        elif kind == SKIP and a not in unknown:
+            if b in last:
+                links.append((SKIP, last[b], labels[a]))
+            last[b] = labels[a]
+    return nodes + links
 
 
 def fit_field(documents: DataFrame, text: str = "text", steps: int = 500) -> RandomField:
@@ -231,6 +249,7 @@ def fit_field(documents: DataFrame, text: str = "text", steps: int = 500) -> Ran
         if row.type:
             links[row.type][row.a, row.b] += row["count"] / 2
             links[row.type][row.b, row.a] += row["count"] / 2
+    repeated = links[SKIP].sum(axis=1)
     for kind, pairs in links.items():
         share = pairs / pairs.sum()
         links[kind] = np.log(share / np.outer(share.sum(axis=1), share.sum(axis=0)))
@@ -246,7 +265,7 @@ def fit_field(documents: DataFrame, text: str = "text", steps: int = 500) -> Ran
             chance = np.exp(z - np.logaddexp.reduce(z, axis=1, keepdims=True))
             slope = x.T @ ((chance - labels) * (n / n.sum())[:, None])
             weights -= slope + 1e-4 * weights
-    return RandomField(weights, links[CHAIN], links[SKIP])
+    return RandomField(weights, links[CHAIN], links[SKIP], np.log(repeated / repeated.sum()))
 
 
 def personal_spans(documents: DataFrame, field: RandomField, text: str = "text",
