@@ -13,7 +13,7 @@ from textpulse.llm.decontamination import with_benchmark_matches
 from textpulse.llm.mixing import mix_sources, source_rates
 from textpulse.llm.secrets import mask_secrets
 from textpulse.llm.simhash import near_duplicates
-from textpulse.llm.tables import corpus_table
+from textpulse.llm.tables import corpus_table, numbered_rows
 from textpulse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from textpulse.session import job_folder
 
@@ -28,11 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Of rows with the same id and text one stays. Rows without an id are dropped only as such
-    repeats.
+    Rows that share an id are documents of their own, told apart by a number. Rows without an id
+    are dropped only if they repeat another such row.
     """
-    extra = near_duplicates(docs).where("doc_id <> component").select("doc_id")
-    return (docs.join(extra, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    number = F.col("doc_id")
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    rows = docs
+    if not shared.isEmpty():
+        path = f"{job_folder(spark, 'near_duplicates')}/rows"
+        numbered_rows(docs, "doc_id", "text", "_number").write.parquet(path)
+        rows, number = spark.read.parquet(path), F.when(number.isNotNull(), F.col("_number"))
+    rows = rows.withColumn("_row", number)
+    extra = near_duplicates(rows, key="_row").where("_row <> component").select("_row")
+    return (rows.join(extra, "_row", "left_anti").withColumn("_text", F.xxhash64("text"))
             .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))
 
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.llm.tables import corpus_table
+from textpulse.llm.tables import corpus_table, numbered_rows
 from textpulse.session import job_folder
 
 LENGTH = 100
@@ -368,17 +368,6 @@ def repeated_in_edges(edges: DataFrame, most_sorted: int) -> DataFrame:
     return found if windows is None else found.unionByName(windows)
 
 
-def numbered_rows(rows: DataFrame) -> DataFrame:
-    """``(doc, text, key)`` rows with a ``doc`` of their own, in the order of key and text hash.
-    The numbers differ from run to run, so the result has to be stored before it is used twice."""
-    order = ["key", "_hash", "_second", "_copy"]
-    return (rows.select("text", "key", F.xxhash64("text").alias("_hash"),
-                        F.xxhash64(F.lit("second"), "text").alias("_second"),
-                        F.monotonically_increasing_id().alias("_copy"))
-            .repartitionByRange(*order).sortWithinPartitions(*order)
-            .select(F.monotonically_increasing_id().alias("doc"), "text", "key"))
-
-
 def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id",
                     most_sorted: int = SORTED_TOGETHER) -> DataFrame:
     """``(key, n_bytes, n_removed, n_spans, kept)`` per document: its size in UTF-8, the bytes
@@ -400,7 +389,7 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
     others = rows.where("doc IS NULL") if unplaced else None
     rows = rows.where("doc IS NOT NULL").select("doc", "text", F.col("doc").alias("key"))
     if shared:
-        numbered_rows(rows).write.parquet(f"{folder}/rows")
+        numbered_rows(rows, "key", "text", "doc").write.parquet(f"{folder}/rows")
         rows = spark.read.parquet(f"{folder}/rows")
 
     places = (judged(rows.mapInArrow(segment_rows, SEGMENT)).groupBy("doc").agg(
