@@ -28,6 +28,13 @@ def test_text_and_fields():
                                       "outlink: plain\r\n")
 
 
+def test_head_ends_without_its_end_tag():
+    head = '<title>A</title><meta name=d content="x > y"><style>p{}</style>'
+    for page in (f"<html><head>{head}<body>One<p>two", f"<head>{head}<p>One</p>two",
+                 f"{head}<p>One</p>two", f"<head>{head}</head><body><p>One</p>two"):
+        assert warc.plain_text(page) == "One\ntwo"
+
+
 def test_records_refer_to_their_response(spark):
     rows = [(1, "http://a.example/\r\nX: 1", PAGE, "x"), (2, None, None, "x"), (2, None, None, "x"),
             (None, "http://b.example/", "", "x"), (3, "http://c.example/", "<p>ü</p>" * 20000, "x")]

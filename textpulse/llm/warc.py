@@ -22,8 +22,10 @@ from textpulse.llm.tables import corpus_table
 #: Date of responses for which none is stored.
 NO_DATE = "1970-01-01T00:00:00Z"
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)",
-                    re.I | re.S)
+#: What a page doesn't show. The tags around the head may be left out, so its elements are listed.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)"
+                    r"|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)"
+                    r"|<(?:meta|link|base)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I | re.S)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|"
                    r"blockquote|pre|title|main|aside|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
