@@ -53,7 +53,7 @@ LICENSES = (
     ("cpl-1.0", "cpl 1 0", "common public license(?: version)?(?: 1 0)?"),
     ("ecl-2.0", "ecl 2 0", "educational community license"),
     ("elastic-2.0", "elastic 2 0", "elastic license(?: version)?(?: 2 0)?"),
-    ("epl-1.0", "epl 1 0", "eclipse public license (?:version |v )?1 0"),
+    ("epl-1.0", "epl 1 0", "eclipse public license (?:version |v ?)?1 0"),
     ("epl-2.0", "epl 2 0", "eclipse public license(?: version| v)?(?: 2 0)?"),
     ("eupl-1.2", "eupl 1 2", "european union public licen[cs]e"),
     ("gfdl", "gfdl", "gnu free documentation license"),
@@ -66,7 +66,7 @@ LICENSES = (
     ("mit", "mit", "mit licen[cs]e"),
     ("mit", "expat", "expat license"),
     ("mit-0", "mit 0", "mit no attribution"),
-    ("mpl-1.1", "mpl 1 1", "mozilla public license (?:version |v )?1 1"),
+    ("mpl-1.1", "mpl 1 1", "mozilla public license (?:version |v ?)?1 1"),
     ("mpl-2.0", "mpl 2 0", "mozilla public license(?: version| v)?(?: 2 0)?"),
     ("ms-pl", "ms pl", "microsoft public license"),
     ("ms-rl", "ms rl", "microsoft reciprocal license"),
@@ -150,9 +150,9 @@ def versioned_licenses() -> list[tuple[str, str, str]]:
             number = words + ("(?: 0)?" if version.endswith(".0") else "")
             found += [(f"{family}-{version}", f"{family} {number}",
                        f"{names[family]} (?:as published by the free software foundation )?"
-                       f"(?:either )?(?:version |v )?{number}"),
+                       f"(?:either )?(?:version |v ?)?{number}"),
                       (f"{family}-{version}", f"{family}v{words}",
-                       f"{family} (?:version |v )?{number}")]
+                       f"{family} (?:version |v ?)?{number}")]
     for kind, name in CREATIVE_COMMONS.items():
         short = "cc " + kind.replace("-", " ")
         for version in CREATIVE_COMMONS_VERSIONS:
