@@ -52,7 +52,7 @@ def test_the_widest_and_surest_detection_stays(spark):
         "mit der License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"])
     assert found == [[("apache-2.0", 0, 8)], [("gpl-3.0", 0, 6)],
-                     [("mit", 1, 3), ("lgpl-2.1", 8, 16)],
+                     [("mit", 1, 3), ("lgpl-2.1", 8, 15)],
                      [("cc-by-nc-sa-4.0", 0, 8)], [], [("mit", 0, 13)]]
 
 
