@@ -28,9 +28,9 @@ def utc(value: dt.datetime | None) -> dt.datetime | None:
 
 def test_feed_dates(spark):
     dates = ("Sun, 03 Mar 2024 18:18:49 +0000", "Sun, 03 Mar 2024 18:18:49 GMT",
-             "3 Mar 2024 20:18:49 +0200", "soon")
+             "3 Mar 2024 20:18:49 +0200", "Sun, 03 Mar 24 18:18:49 GMT", "soon")
     found = parsed(spark, *map(RSS.format, dates))
-    assert [utc(found[i]["items"][0].published) for i in range(4)] == [TIME, TIME, TIME, None]
+    assert [utc(found[i]["items"][0].published) for i in range(5)] == [TIME] * 4 + [None]
 
 
 def test_entry_links_and_prefixes(spark):
@@ -51,6 +51,20 @@ def test_only_white_space_and_comments_surround_the_root(spark):
     assert [found[i].kind for i in range(6)] == [None, "rss", "rss", None, "atom", "rss"]
 
 
+def test_what_stands_before_the_root(spark):
+    feed = RSS.format("x")
+    subset = '<!DOCTYPE rss [<!ELEMENT rss ANY> <!ENTITY a "b">]>'
+    found = parsed(spark, "<!-- a -->" * 200_000 + feed, subset + feed, "<!DOCTYPE rss>" + feed,
+                   "<?xml version='1.0'?>" "<!-- <feed> -->" + feed)
+    assert [found[i].kind for i in range(4)] == ["rss"] * 4
+
+
+def test_prefixes_in_cdata_stay(spark):
+    feed = ('<a:feed xmlns:a="http://www.w3.org/2005/Atom"><a:entry><a:title>t</a:title>'
+            "<a:summary><![CDATA[<a:b>x</a:b>]]></a:summary></a:entry></a:feed>")
+    assert parsed(spark, feed)[0]["items"][0].description == "<a:b>x</a:b>"
+
+
 def test_article_dates(spark):
     dates = {"2024-03-05T13:22:10+0000": 5, "2024-03-05T13:22:10Z": 5, "2024-03-05": 5,
              "2024-03-05T13:22:10+00:00": 5, "2024-03-05T23:30:00-01:00": 6,

@@ -29,16 +29,21 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# Name of the root element, after an optional XML declaration, comments and doctype.
-ROOT_ELEMENT = ("^(?s)\\s*+(?:(?:<\\?.*?\\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\\s*+)*"
-                "<([A-Za-z_][-A-Za-z0-9_.:]*)")
+# One piece of what may stand before the root element: an XML declaration or other processing
+# instruction, a comment, or a doctype with or without declarations of its own. Pieces are taken
+# off one by one, so their number doesn't matter.
+BEFORE_ROOT = ("(?s)\\G\\s*+(?:<\\?.*?\\?>|<!--.*?-->|"
+               "<!DOCTYPE[^>\\[]*+(?:\\[.*?\\]\\s*+)?>)")
+ROOT_ELEMENT = "^\\s*+<([A-Za-z_][-A-Za-z0-9_.:]*)"
 
 # What may follow the root element.
 AFTER_ROOT = "(?s)<!--.*?-->|<\\?.*?\\?>"
 
 # RSS dates look like "Sun, 03 Mar 2024 18:18:49 GMT", or end in an offset such as "+0000";
 # seconds may be missing. The day name is cut off first, because Spark parses no day-of-week names.
-RFC822_FORMATS = ("d MMM yyyy HH:mm[:ss] z", "d MMM yyyy HH:mm[:ss] Z")
+# Years may have two digits.
+RFC822_FORMATS = ("d MMM yyyy HH:mm[:ss] z", "d MMM yyyy HH:mm[:ss] Z",
+                  "d MMM yy HH:mm[:ss] z", "d MMM yy HH:mm[:ss] Z")
 
 ITEM_TYPE = ("array<struct<title: string, link: string, description: string, "
              "published: timestamp>>")
@@ -58,10 +63,11 @@ def _rfc822(col: Column) -> Column:
 
 
 def _without_prefix(xml: Column, root: Column) -> Column:
-    """The document with the root's namespace prefix taken off every tag that has it."""
-    prefix = F.substring_index(root, ":", 1)
-    return F.when(root.contains(":"), F.regexp_replace(
-        xml, F.concat(F.lit("(</?)"), prefix, F.lit(":")), F.lit("$1"))).otherwise(xml)
+    """The document with the root's namespace prefix taken off every tag that has it. CDATA
+    sections hold text, so they stay as they are."""
+    tag = F.concat(F.lit("(?s)(<!\\[CDATA\\[.*?\\]\\]>)|(</?)"), F.substring_index(root, ":", 1),
+                   F.lit(":"))
+    return F.when(root.contains(":"), F.regexp_replace(xml, tag, F.lit("$1$2"))).otherwise(xml)
 
 
 def _ends_at_root(xml: Column, root: Column) -> Column:
@@ -107,7 +113,8 @@ def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
     """
     keyed = feed_docs.select(
         "fetch_id", company_symbol(F.col("company")).alias("company"), "fetched_at",
-        F.regexp_extract(F.col("xml"), ROOT_ELEMENT, 1).alias("_name"), "xml")
+        F.regexp_extract(F.regexp_replace(F.col("xml"), BEFORE_ROOT, ""), ROOT_ELEMENT, 1)
+        .alias("_name"), "xml")
     keyed = keyed.select(
         "fetch_id", "company", "fetched_at",
         F.when(_ends_at_root(F.col("xml"), F.col("_name")),
