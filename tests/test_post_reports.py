@@ -104,15 +104,15 @@ def test_polarity_model_beats_baselines(spark, data_dir, tmp_path):
 
 def test_merges_are_idempotent_and_order_free(spark, data_dir):
     from textpulse.operators import news as news_ops
-    from textpulse.operators.posts import merge_snapshots
+    from textpulse.operators.posts import latest_of, latest_snapshots, snapshot_rows
     from textpulse.plans import inputs
 
     statuses = inputs.statuses(spark, data_dir)
     first, second = statuses.randomSplit([0.5, 0.5], seed=7)
-    forward = merge_snapshots(merge_snapshots(None, first), second)
-    backward = merge_snapshots(merge_snapshots(None, second), first)
-    replay = merge_snapshots(forward, statuses)
-    want = as_multiset(merge_snapshots(None, statuses).collect())
+    forward = latest_of(latest_snapshots(first).unionByName(snapshot_rows(second)))
+    backward = latest_of(latest_snapshots(second).unionByName(snapshot_rows(first)))
+    replay = latest_of(forward.unionByName(snapshot_rows(statuses)))
+    want = as_multiset(latest_snapshots(statuses).collect())
     for table in (forward, backward, replay):
         assert as_multiset(table.collect()) == want
 

@@ -226,7 +226,8 @@ def test_country_emotion(spark, data_dir, status_files, tmp_path):
 
 def test_raw_ingest_and_news_streams_equal_batch(spark, data_dir, tmp_path):
     from textpulse.plans import news as news_plans
-    from textpulse.sources.articles import articles_from_json, latest_articles
+    from textpulse.sources.articles import (ARTICLE_FIELDS, articles_from_json,
+                                            latest_articles)
     from textpulse.sources.raw_posts import posts_from_json
 
     raw_files = split_table(Path(data_dir), "raw_posts")
@@ -252,7 +253,7 @@ def test_raw_ingest_and_news_streams_equal_batch(spark, data_dir, tmp_path):
     folder = str(tmp_path / "articles")
     await_all(stream_news.start_article_upsert(
         stream_folder(spark, str(landing(reply_files)), "search_responses", 1), folder))
-    result = stream_news.read_article_table(spark, folder).collect()
+    result = stream_news.article_table(spark, folder).rows().select(*ARTICLE_FIELDS).collect()
     expected = latest_articles(articles_from_json(
         inputs.table(spark, data_dir, "search_responses"))).collect()
     assert as_multiset(result) == as_multiset(expected), diff(result, expected)

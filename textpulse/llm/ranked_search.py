@@ -240,7 +240,8 @@ def search_block(documents: DataFrame, block: list[tuple], text: str, key: str,
 def ranked_search(documents: DataFrame, searches: DataFrame, count: int = 10, text: str = "text",
                   key: str = "doc_id", search_text: str = "text",
                   search_key: str = "item_id") -> DataFrame:
-    """``(search_key, rank, key, score)``, under these names: the ``count`` best documents of each search text.
+    """The ``count`` best documents of each search text, as columns ``search_key``, ``rank``,
+    ``key`` and ``score``.
 
     Only documents that share a term with a search text are found, so a null or empty search text
     finds none. Equal scores go by key, null keys last; repeated documents are ranked one by one,

@@ -106,7 +106,41 @@ def latest_snapshots(statuses: DataFrame) -> DataFrame:
     return latest_of(snapshot_rows(statuses))
 
 
-def merge_snapshots(table: DataFrame | None, statuses: DataFrame) -> DataFrame:
-    """Upsert status rows into a snapshot table keyed by id."""
-    new = snapshot_rows(statuses)
-    return latest_of(new if table is None else table.unionByName(new))
+#: Where posts come from. The first source that has a post gives its values.
+SOURCES = ("stream", "archive", "export")
+
+COLLECTED_COLUMNS = ("ts", "text", "retweet_count", "follower_count", "lang", "hashtags",
+                     "retweet", "country", "state_code", "city")
+
+
+def collected_rows(posts: DataFrame, source: str) -> DataFrame:
+    """Posts of one source as rows for :func:`best_of_sources`. ``posts`` have ``received_at``
+    and ``country`` besides the post columns; ``withdrawn`` marks notices that name an id."""
+    rank = SOURCES.index(source)
+    notice = F.col("withdrawn") if "withdrawn" in posts.columns else F.lit(False)
+    return posts.select(
+        "id", F.struct(F.lit(-rank).alias("rank"), "received_at", "retweet_count").alias("order"),
+        F.struct(*COLLECTED_COLUMNS).alias("post"),
+        F.when(notice, F.lit(0)).otherwise(F.lit(1 << rank)).alias("sources"),
+        notice.alias("withdrawn"))
+
+
+def best_of_sources(rows: DataFrame) -> DataFrame:
+    """One row per id: the post of the first source that has it, received last and then with the
+    most retweets; all its sources as bits; and whether a notice withdraws it.
+
+    A withdrawn id keeps its mark but no post. The rule can be applied to parts first and then to
+    their union, in any order."""
+    post = F.when(F.col("sources") > 0, F.col("order"))
+    best = rows.groupBy("id").agg(
+        F.max(post).alias("order"), F.max_by("post", post).alias("post"),
+        F.bit_or("sources").alias("sources"), F.bool_or("withdrawn").alias("withdrawn"))
+    return best.withColumn("post", F.when(~F.col("withdrawn"), F.col("post")))
+
+
+def collected_posts(table: DataFrame) -> DataFrame:
+    """The posts of a table merged by :func:`best_of_sources`, with the names of their sources."""
+    names = [F.when(F.col("sources").bitwiseAND(F.lit(1 << rank)) > 0, F.lit(name))
+             for rank, name in enumerate(SOURCES)]
+    return (table.where(~F.col("withdrawn"))
+            .select("id", F.array_compact(F.array(*names)).alias("sources"), "post.*"))

@@ -13,7 +13,9 @@ from textpulse.operators import posts as post_ops
 from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources import keyed, raw_posts
-from textpulse.sources.statuses import POST_COLUMNS
+from textpulse.sources.raw_posts import posts_and_withdrawals
+from textpulse.sources.statuses import POST_COLUMNS, posts_from_status
+from textpulse.sources.stored import KeptTable
 
 RAW_POST_COLUMNS = POST_COLUMNS
 
@@ -80,3 +82,25 @@ def post_stream_keyed_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
     originals = post_ops.posts_originals(inputs.posts(spark, data_dir))
     pairs = keyed.posts_to_keyed_json(originals)
     return keyed.posts_from_keyed_json(pairs, value_col="json")
+
+
+def posts_all_sources(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The posts of the live stream, the raw archive and earlier exports, one row per post, merged
+    into the table kept in ``folder``, or into a new one.
+
+    A post found in several sources has the values of the first: stream, archive, export. Posts
+    that their authors withdrew are left out, whatever their source, and stay out of later merges.
+    """
+    folder = folder or job_folder(spark, "posts_all_sources")
+    stream = posts_from_status(inputs.statuses(spark, data_dir), keep=("received_at",))
+    archive = posts_and_withdrawals(inputs.table(spark, data_dir, "raw_posts"))
+    archive = archive.withColumns({"id": F.coalesce("withdrawn", "id"),
+                                   "withdrawn": F.col("withdrawn").isNotNull()})
+    export = keyed.posts_from_keyed_json(inputs.table(spark, data_dir, "keyed_posts")).withColumns(
+        {"ts": F.lit(None).cast("timestamp"), "received_at": F.lit(None).cast("timestamp")})
+    rows = [post_ops.collected_rows(posts, source) for posts, source in (
+        (stream.withColumn("country", F.col("country_code")), "stream"), (archive, "archive"),
+        (export.withColumn("country", F.col("country_code")), "export"))]
+    table = KeptTable(spark, f"{folder}/posts", ["id"])
+    table.merge(rows[0].unionByName(rows[1]).unionByName(rows[2]), post_ops.best_of_sources)
+    return post_ops.collected_posts(table.rows())

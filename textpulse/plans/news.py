@@ -17,7 +17,7 @@ from textpulse.plans.posts import company_post_sentiment
 from textpulse.session import job_folder
 from textpulse.sources import feeds
 from textpulse.sources.lexicon import lexicon_rejects
-from textpulse.sources.stored import merge_into
+from textpulse.sources.stored import KeptTable
 from textpulse.sources.tables import read_table
 
 NEWS_JSON_SCHEMA = ("id string, company string, title string, link string, "
@@ -120,12 +120,16 @@ def news_items_upsert(spark: SparkSession, data_dir: str,
 
     With ``folder`` the fetches are merged into the tables kept there, otherwise into new ones.
     Sightings are keyed by ``(fetch_id, pos)``, so merging the same fetches again, or in another
-    order, changes nothing; the item table ``<folder>/items`` is derived from all of them."""
+    order, changes nothing. Both tables are cut into buckets by company and link, and only the
+    items of buckets with new sightings are derived again."""
     folder = folder or job_folder(spark, "news_items_upsert")
-    new = news_ops.news_item_sightings(inputs.news(spark, data_dir))
-    sightings = merge_into(spark, f"{folder}/sightings",
-                           lambda stored: news_ops.merge_sightings(stored, new))
-    return merge_into(spark, f"{folder}/items", lambda _: news_ops.news_items(sightings))
+    sightings = KeptTable(spark, f"{folder}/sightings", ["company", "link"])
+    items = KeptTable(spark, f"{folder}/items", ["company", "link"])
+    changed = sightings.merge(news_ops.news_item_sightings(inputs.news(spark, data_dir)),
+                              lambda rows: news_ops.merge_sightings(None, rows))
+    if changed:
+        items.replace(news_ops.news_items(sightings.rows(changed)), changed)
+    return items.rows()
 
 
 def distinct_news_items(spark: SparkSession, data_dir: str) -> DataFrame:

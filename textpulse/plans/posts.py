@@ -16,7 +16,7 @@ from textpulse.operators.scoring import per_row, repeated, text_stats
 from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources import statuses as status_src
-from textpulse.sources.stored import merge_into
+from textpulse.sources.stored import KeptTable
 from textpulse.sources.tables import read_table
 
 
@@ -176,13 +176,13 @@ def posts_latest_snapshot(spark: SparkSession, data_dir: str,
     """Latest version of each status id, merged into a stored table keyed by id: the one kept in
     ``folder``, or a new one.
 
-    The merge (:func:`textpulse.operators.posts.merge_snapshots`) keeps, per id, the row with
-    the latest ``received_at`` and then the larger retweet count, a total order, so merging
-    the same rows again, or in another order, leaves the table unchanged."""
+    The merge keeps, per id, the row with the latest ``received_at`` and then the larger retweet
+    count, a total order, so merging the same rows again, or in another order, leaves the table
+    unchanged."""
     folder = folder or job_folder(spark, "posts_latest_snapshot")
-    new = inputs.statuses(spark, data_dir)
-    return merge_into(spark, f"{folder}/snapshots",
-                      lambda stored: post_ops.merge_snapshots(stored, new)).drop("is_retweet")
+    table = KeptTable(spark, f"{folder}/snapshots", ["id"])
+    table.merge(post_ops.snapshot_rows(inputs.statuses(spark, data_dir)), post_ops.latest_of)
+    return table.rows().drop("is_retweet")
 
 
 def user_emotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:

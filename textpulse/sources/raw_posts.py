@@ -136,16 +136,18 @@ WITHDRAWN_ID = "$.delete.status.id_str"
 
 
 def posts_and_withdrawals(raw: DataFrame) -> DataFrame:
-    """Posts and deletion notices in one pass: post columns plus ``withdrawn``, the id that a
-    notice withdraws (null for posts). Other lines are left out."""
+    """Posts and deletion notices in one pass: post columns, ``received_at``, ``country``, the name
+    of the place's country or '', and ``withdrawn``, the id that a notice withdraws (null for
+    posts). Other lines are left out."""
     v = F.col("_v")
-    withdrawn = F.when(json_type(v, WITHDRAWN_ID) == "STRING",
-                       F.try_variant_get(v, WITHDRAWN_ID, "string"))
+    text_at = lambda path: F.when(json_type(v, path) == "STRING",
+                                  F.try_variant_get(v, path, "string"))
     lines = with_json_value(raw, "json", "_v").select(
-        _reason(v).alias("_reason"), withdrawn.alias("withdrawn"),
+        "received_at", _reason(v).alias("_reason"), text_at(WITHDRAWN_ID).alias("withdrawn"),
+        F.coalesce(text_at("$.place.country"), F.lit("")).alias("country"),
         F.struct(*_post_columns(v)).alias("_post"))
     return (lines.where(F.col("_reason").isNull() | F.col("withdrawn").isNotNull())
-            .select("_post.*", "withdrawn"))
+            .select("_post.*", "received_at", "country", "withdrawn"))
 
 
 def raw_post_rejects(raw: DataFrame) -> DataFrame:

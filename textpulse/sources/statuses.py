@@ -31,8 +31,9 @@ def place_city_state() -> tuple[Column, Column]:
     return city_state(place["place_type"], place["name"], place["full_name"])
 
 
-def posts_from_status(statuses: DataFrame) -> DataFrame:
-    """One post per status whose place is not null (a place of only null fields is kept)."""
+def posts_from_status(statuses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One post per status whose place is not null (a place of only null fields is kept).
+    ``keep`` names status columns carried along unchanged."""
     city, state = place_city_state()
     return statuses.where(F.col("place").isNotNull()).select(
         F.col("id").cast("string").alias("id"),
@@ -45,7 +46,7 @@ def posts_from_status(statuses: DataFrame) -> DataFrame:
         F.col("is_retweet").alias("retweet"),
         F.coalesce(F.col("place.country"), F.lit("")).alias("country_code"),
         state.alias("state_code"),
-        city.alias("city"))
+        city.alias("city"), *keep)
 
 
 def posts_hashtags(statuses: DataFrame) -> DataFrame:

@@ -11,14 +11,13 @@ from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources.articles import ARTICLE_FIELDS, articles_from_json, latest_articles
 from textpulse.sources.feeds import news_from_feeds
-from textpulse.sources.stored import merge_into
-from textpulse.sources.tables import stream_table
+from textpulse.sources.stored import KeptTable
+from textpulse.sources.tables import spread, stream_table
 from textpulse.streaming.runner import await_all, batch_writer, read_batches, start
 
 COMPANY_PARTIAL_SCHEMA = "company string, items bigint, scored_items bigint, sentiment bigint"
-ARTICLE_DELTA_SCHEMA = ("article_id string, pub_date date, headline string, abstract string, "
-                        "lead_paragraph string, news_desk string, byline string, "
-                        "requested_at timestamp, request_id bigint, pos int")
+ARTICLE_SCHEMA = ("article_id string, pub_date date, headline string, abstract string, "
+                  "lead_paragraph string, news_desk string, byline string")
 
 
 def company_partials(batch: DataFrame, matched_words: DataFrame) -> DataFrame:
@@ -49,21 +48,19 @@ def stream_company_news_totals(spark: SparkSession, data_dir: str,
     return read_company_totals(spark, folder)
 
 
-def article_deltas(batch: DataFrame) -> DataFrame:
-    """The winning copy of each article within one micro-batch, with its ordering columns."""
-    return latest_articles(articles_from_json(batch), keep_order=True)
+def article_table(spark: SparkSession, folder: str) -> KeptTable:
+    """The article table kept in a job folder, keyed by article id."""
+    return KeptTable(spark, f"{folder}/articles", ["article_id"])
 
 
 def start_article_upsert(responses: DataFrame, folder: str, **trigger) -> StreamingQuery:
-    """Store each micro-batch's winning article copies; the article table is the winner per
-    id across all stored batches, so replays and restarts leave it unchanged."""
-    write = batch_writer(f"{folder}/deltas", article_deltas)
-    return start(responses.writeStream.foreachBatch(write), f"{folder}/checkpoint", **trigger)
+    """Merge each micro-batch's articles into the table. The latest copy of an article wins by a
+    rule that doesn't depend on batches, so a replayed batch changes nothing."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        article_table(batch.sparkSession, folder).merge(
+            articles_from_json(spread(batch)), lambda rows: latest_articles(rows, keep_order=True))
 
-
-def read_article_table(spark: SparkSession, folder: str) -> DataFrame:
-    deltas = read_batches(spark, f"{folder}/deltas", ARTICLE_DELTA_SCHEMA)
-    return latest_articles(deltas)
+    return start(responses.writeStream.foreachBatch(merge), f"{folder}/checkpoint", **trigger)
 
 
 def stream_article_upsert(spark: SparkSession, data_dir: str,
@@ -72,5 +69,7 @@ def stream_article_upsert(spark: SparkSession, data_dir: str,
     table is stored as ``<folder>/articles``."""
     folder = folder or job_folder(spark, "stream_article_upsert")
     await_all(start_article_upsert(stream_table(spark, data_dir, "search_responses"), folder))
-    return merge_into(spark, f"{folder}/articles",
-                      lambda _: read_article_table(spark, folder).select(*ARTICLE_FIELDS))
+    stored = article_table(spark, folder).rows()
+    if stored is None:  # nothing has arrived yet
+        stored = spark.createDataFrame([], ARTICLE_SCHEMA)
+    return stored.select(*ARTICLE_FIELDS)

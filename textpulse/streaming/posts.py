@@ -13,20 +13,20 @@ and restart from the same folder therefore neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.functions.text import tokens
 from textpulse.operators.posts import (post_sentiment_matched, posts_by_language,
                                        stream_ready)
-from textpulse.operators.scoring import text_stats
+from textpulse.operators.scoring import repeated, text_stats
 from textpulse.plans import inputs
 from textpulse.session import job_folder
 from textpulse.sources import keyed
 from textpulse.sources.raw_posts import posts_and_withdrawals, split_raw_posts
 from textpulse.sources.statuses import POST_COLUMNS, POST_SCHEMA, posts_from_status, tag_set
-from textpulse.sources.stored import merge_into
+from textpulse.sources.stored import KeptTable
 from textpulse.sources.tables import spread, stream_table
 from textpulse.streaming.runner import await_all, batch_writer, read_batches, start
 
@@ -309,17 +309,42 @@ def stream_raw_posts_ingest(spark: SparkSession, data_dir: str,
     return read_batches(spark, f"{folder}/posts", POST_SCHEMA)
 
 
-def start_post_withdrawals(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
-    """Store each micro-batch's posts and deletion notices under ``<folder>/lines``."""
-    write = batch_writer(f"{folder}/lines", posts_and_withdrawals)
-    return start(raw.writeStream.foreachBatch(write), f"{folder}/checkpoint", **trigger)
+def without_withdrawn(lines: DataFrame) -> DataFrame:
+    """Posts whose id no notice names, whichever of the two arrived first, and the notices.
+
+    Equal posts of a micro-batch are one row with their number, ``copies``; a batch that is
+    replayed gives the same number again, so the larger one holds."""
+    columns = [c for c in lines.columns if c != "copies"]
+    different = lines.groupBy(*columns).agg(F.max("copies").alias("copies"))
+    gone = F.max("withdrawn").over(Window.partitionBy("id"))
+    return (different.withColumn("_gone", gone).where(F.col("withdrawn") | ~F.col("_gone"))
+            .drop("_gone"))
+
+
+def withdrawal_lines(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Posts and notices of one micro-batch under the id that they are about. Notices are alike
+    whatever the batch, so an id keeps one."""
+    lines = posts_and_withdrawals(batch)
+    notice = F.col("withdrawn").isNotNull()
+    own = [F.when(~notice, F.col(c)).alias(c) for c in POST_COLUMNS if c != "id"]
+    rows = lines.select(F.coalesce("withdrawn", "id").alias("id"), *own,
+                        notice.alias("withdrawn"),
+                        F.when(~notice, F.lit(batch_id)).cast("bigint").alias("batch_id"))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.withColumn("copies", F.when(~F.col("withdrawn"), F.col("copies")))
 
 
-def posts_not_withdrawn(lines: DataFrame) -> DataFrame:
-    """The posts whose id no notice names, whichever of the two arrived first."""
-    notices = lines.where(F.col("withdrawn").isNotNull()).select(F.col("withdrawn").alias("id"))
-    posts = lines.where(F.col("withdrawn").isNull()).select(*POST_COLUMNS)
-    return posts.join(notices.distinct(), "id", "left_anti")
+def post_table(spark: SparkSession, folder: str) -> KeptTable:
+    return KeptTable(spark, f"{folder}/posts", ["id"])
+
+
+def start_post_withdrawals(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
+    """Merge each micro-batch's posts and deletion notices into the table kept in ``folder``."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        post_table(batch.sparkSession, folder).merge(
+            withdrawal_lines(spread(batch), batch_id), without_withdrawn)
+
+    return start(raw.writeStream.foreachBatch(merge), f"{folder}/checkpoint", **trigger)
 
 
 def stream_post_withdrawals(spark: SparkSession, data_dir: str,
@@ -327,10 +352,12 @@ def stream_post_withdrawals(spark: SparkSession, data_dir: str,
     """Posts from arriving raw streaming-API lines, without those that a deletion notice
     withdraws.
 
-    The table is stored as ``<folder>/posts`` and written anew once per run, not per micro-batch:
-    notices can name posts of any age. Withdrawn posts remain in ``<folder>/lines`` and in earlier
-    versions of the table until these are deleted."""
+    The table is kept as ``<folder>/posts``. A notice takes posts out of it in the micro-batch in
+    which it arrives and keeps them out later; earlier versions of the files hold them until these
+    are deleted."""
     folder = folder or job_folder(spark, "stream_post_withdrawals")
     await_all(start_post_withdrawals(stream_table(spark, data_dir, "raw_posts"), folder))
-    lines = read_batches(spark, f"{folder}/lines", POST_SCHEMA + ", withdrawn string")
-    return merge_into(spark, f"{folder}/posts", lambda _: posts_not_withdrawn(lines))
+    stored = post_table(spark, folder).rows()
+    if stored is None:  # nothing has arrived yet
+        return spark.createDataFrame([], POST_SCHEMA)
+    return repeated(stored.where(~F.col("withdrawn")), "copies").select(*POST_COLUMNS)
