@@ -60,3 +60,12 @@ def test_a_bucket_can_become_empty(spark, tmp_path):
     assert gone == []
     table.replace(spark.range(0), range(16))
     assert table.rows().collect() == []
+
+
+def test_a_replayed_batch_is_not_added_again(spark, tmp_path):
+    added = lambda rows: rows.groupBy("id").agg(F.sum("value").alias("value"))
+    table = KeptTable(spark, str(tmp_path), ["id"])
+    rows = spark.createDataFrame([(1, 2), (1, 3), (2, 5)], "id bigint, value bigint")
+    for batch in (0, 0, 1, 1, 0):
+        table.merge(rows, added, batch)
+    assert stored(table) == {1: 10, 2: 10}

@@ -196,10 +196,7 @@ def test_hashtag_windows(spark, data_dir, status_files, tmp_path, lateness):
     folder = str(tmp_path / "job")
     await_all(stream_posts.start_hashtag_windows(
         stream_folder(spark, str(source), "statuses", 2), folder, lateness=lateness))
-    stored = spark.read.parquet(f"{folder}/updates")
-    result = stream_posts.latest_per_key(stored, ["window_start", "hashtag"],
-                                          ["window_end", "posts"]).select(
-        "window_start", "window_end", "hashtag", "posts").collect()
+    result = stream_posts.read_hashtag_windows(spark, folder).collect()
     assert as_multiset(result) == as_multiset(expected), diff(result, expected)
 
 
@@ -218,9 +215,7 @@ def test_country_emotion(spark, data_dir, status_files, tmp_path):
     await_all(stream_posts.start_country_emotion(
         stream_folder(spark, str(source), "statuses", 1), inputs.unique_words(spark, data_dir),
         folder))
-    stored = spark.read.parquet(f"{folder}/updates")
-    result = stream_posts.latest_per_key(stored, ["country_code"],
-                                          ["sentiment", "passion", "count"]).collect()
+    result = stream_posts.read_country_emotion(spark, folder).collect()
     assert as_multiset(result) == as_multiset(expected), diff(result, expected)
 
 

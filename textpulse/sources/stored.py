@@ -17,7 +17,7 @@ from textpulse.session import checkpoint_root
 BUCKETS_SETTING = "spark.textpulse.tableBuckets"
 BUCKETS = 16
 
-VERSIONS = "version int, buckets int, bucket int, name string, columns string"
+VERSIONS = "version int, buckets int, bucket int, name string, columns string, batch bigint"
 
 
 class KeptTable:
@@ -33,8 +33,8 @@ class KeptTable:
         self.spark, self.folder, self.keys = spark, folder, list(keys)
 
     def _current(self) -> dict[int, tuple]:
-        """``(version, buckets, name, columns)`` of every bucket; empty before the first merge.
-        A bucket without rows has no name."""
+        """``(version, buckets, name, columns, batch)`` of every bucket; empty before the first
+        merge. A bucket without rows has no name."""
         versions = self.spark.read.schema(VERSIONS)
         try:
             listed = versions.parquet(f"{self.folder}/versions")
@@ -42,7 +42,7 @@ class KeptTable:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return {}
             raise
-        last = F.max(F.struct("version", "buckets", "name", "columns")).alias("last")
+        last = F.max(F.struct("version", "buckets", "name", "columns", "batch")).alias("last")
         return {row.bucket: tuple(row.last) for row in listed.groupBy("bucket").agg(last).collect()}
 
     @staticmethod
@@ -73,7 +73,8 @@ class KeptTable:
             return self._last(current)[1]
         return int(self.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
 
-    def _write(self, rows: DataFrame, buckets: list[int], current: dict[int, tuple]) -> None:
+    def _write(self, rows: DataFrame, buckets: list[int], current: dict[int, tuple],
+               batch: int | None = None) -> None:
         name = uuid.uuid4().hex
         path = f"{self.folder}/rows/{name}"
         # Rebalancing gives each bucket few files and still splits a bucket that is large.
@@ -83,25 +84,31 @@ class KeptTable:
                   .select("bucket").distinct().collect()}
         version = self._last(current)[0] + 1 if current else 1
         listed = [(version, self._count(current), b, name if b in filled else None,
-                   rows.schema.json()) for b in buckets]
+                   rows.schema.json(), batch) for b in buckets]
         (self.spark.createDataFrame(listed, VERSIONS).coalesce(1)
          .write.mode("append").parquet(f"{self.folder}/versions"))
 
-    def merge(self, new: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
+    def merge(self, new: DataFrame, combine: Callable[[DataFrame], DataFrame],
+              batch: int | None = None) -> list[int]:
         """Merge new rows into the table and return the buckets that they fall into.
 
         ``combine`` turns any rows of some keys into the rows to keep. It has to give the same
         when it is applied to parts first and then to their union, whatever the order. New rows
         are combined before they meet stored ones, so repeats never travel far.
+
+        With ``batch``, the growing number of a stream's micro-batch, a batch that is already in
+        the table is left out. So sums stay right when a stream replays its last batch.
         """
         current = self._current()
+        if batch is not None and any(b[4] is not None and b[4] >= batch for b in current.values()):
+            return []
         if not current:
             every = list(range(self._count(current)))
-            self._write(combine(new), every, current)
+            self._write(combine(new), every, current, batch)
             return every
         checkpoint_root(self.spark)
         arrived = combine(new).checkpoint()
         touched = [row.bucket for row in arrived.select(self._bucket(current)).distinct().collect()]
         if touched:
-            self._write(combine(self.rows(touched).unionByName(arrived)), touched, current)
+            self._write(combine(self.rows(touched).unionByName(arrived)), touched, current, batch)
         return touched

@@ -13,9 +13,9 @@ from textpulse.sources.articles import ARTICLE_FIELDS, articles_from_json, lates
 from textpulse.sources.feeds import news_from_feeds
 from textpulse.sources.stored import KeptTable
 from textpulse.sources.tables import spread, stream_table
-from textpulse.streaming.runner import await_all, batch_writer, read_batches, start
+from textpulse.streaming.runner import await_all, start
 
-COMPANY_PARTIAL_SCHEMA = "company string, items bigint, scored_items bigint, sentiment bigint"
+COMPANY_SCHEMA = "company string, items bigint, scored_items bigint, sentiment bigint"
 ARTICLE_SCHEMA = ("article_id string, pub_date date, headline string, abstract string, "
                   "lead_paragraph string, news_desk string, byline string")
 
@@ -27,16 +27,29 @@ def company_partials(batch: DataFrame, matched_words: DataFrame) -> DataFrame:
     return news_ops.company_totals(scores, "company")
 
 
+def company_table(spark: SparkSession, folder: str) -> KeptTable:
+    """The company totals kept in a job folder."""
+    return KeptTable(spark, f"{folder}/companies", ["company"])
+
+
+def added_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("company").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("items", "scored_items", "sentiment")])
+
+
 def start_company_news_totals(feed_docs: DataFrame, matched_words: DataFrame, folder: str,
                               **trigger) -> StreamingQuery:
-    write = batch_writer(f"{folder}/partials", lambda b: company_partials(b, matched_words))
-    return start(feed_docs.writeStream.foreachBatch(write), f"{folder}/checkpoint", **trigger)
+    """Add each micro-batch's totals to those of its companies."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        company_table(batch.sparkSession, folder).merge(
+            company_partials(spread(batch), matched_words), added_totals, batch_id)
+
+    return start(feed_docs.writeStream.foreachBatch(merge), f"{folder}/checkpoint", **trigger)
 
 
 def read_company_totals(spark: SparkSession, folder: str) -> DataFrame:
-    partials = read_batches(spark, f"{folder}/partials", COMPANY_PARTIAL_SCHEMA)
-    return partials.groupBy("company").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("items", "scored_items", "sentiment")])
+    stored = company_table(spark, folder).rows()
+    return spark.createDataFrame([], COMPANY_SCHEMA) if stored is None else stored
 
 
 def stream_company_news_totals(spark: SparkSession, data_dir: str,

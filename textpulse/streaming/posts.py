@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textpulse.functions.text import tokens
+from textpulse.functions.text import tokens, utc_hour_start
 from textpulse.operators.posts import (post_sentiment_matched, posts_by_language,
                                        stream_ready)
 from textpulse.operators.scoring import repeated, text_stats
@@ -28,7 +28,8 @@ from textpulse.sources.raw_posts import posts_and_withdrawals, split_raw_posts
 from textpulse.sources.statuses import POST_COLUMNS, POST_SCHEMA, posts_from_status, tag_set
 from textpulse.sources.stored import KeptTable
 from textpulse.sources.tables import spread, stream_table
-from textpulse.streaming.runner import await_all, batch_writer, read_batches, start
+from textpulse.streaming.runner import (await_all, batch_writer, read_batches, running_state,
+                                         start)
 
 SCORED_POST_SCHEMA = POST_SCHEMA + ", sentiment bigint"
 INTERVAL_MICROS = 10_000_000
@@ -89,23 +90,19 @@ def start_running_total(statuses: DataFrame, matched_words: DataFrame, folder: s
     """Cumulative matched sentiment of the non-English stream posts, kept as streaming state.
 
     Every token occurrence is joined to the static, broadcast word table and summed into a
-    single running aggregate; each micro-batch stores the new total in ``<folder>/total``."""
+    single running aggregate. The total is read from the state, so nothing else is stored."""
     posts = posts_by_language(stream_posts(statuses))
     occ = posts.select(F.explode(tokens("text")).alias("_tok"))
     matched = occ.join(matched_words, occ["_tok"] == matched_words["_word"], "inner")
-    total = matched.agg(F.sum("_score").cast("bigint").alias("total_sentiment"))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/total")
-
-    writer = total.writeStream.outputMode("complete").foreachBatch(store)
+    total = matched.agg(F.sum("_score").alias("total_sentiment"))
+    writer = total.writeStream.outputMode("update").format("noop")
     return start(writer, f"{folder}/checkpoint_total", **trigger)
 
 
 def read_total(spark: SparkSession, folder: str) -> DataFrame:
-    stored = read_batches(spark, f"{folder}/total", "total_sentiment bigint")
-    return stored.agg(F.coalesce(F.sum("total_sentiment"), F.lit(0)).cast("bigint")
-                      .alias("total_sentiment"))
+    total = running_state(spark, f"{folder}/checkpoint_total", "", "total_sentiment: bigint")
+    return total.agg(F.coalesce(F.sum("total_sentiment"), F.lit(0)).cast("bigint")
+                     .alias("total_sentiment"))
 
 
 def post_stream_sentiment(spark: SparkSession, data_dir: str,
@@ -130,7 +127,7 @@ def post_stream_running_total(spark: SparkSession, data_dir: str,
 
 # --- 10-second intervals ------------------------------------------------------------------
 
-INTERVAL_PARTIAL_SCHEMA = "window_start timestamp, scored_posts bigint, sentiment bigint"
+INTERVAL_SCHEMA = "window_start timestamp, scored_posts bigint, sentiment bigint"
 
 
 def interval_partials(batch: DataFrame, matched_words: DataFrame) -> DataFrame:
@@ -146,19 +143,36 @@ def interval_partials(batch: DataFrame, matched_words: DataFrame) -> DataFrame:
         F.sum("sentiment").cast("bigint").alias("sentiment"))
 
 
+def interval_table(spark: SparkSession, folder: str) -> KeptTable:
+    """The interval totals kept in a job folder. Intervals of one hour lie together, so a
+    micro-batch rewrites the hours that it has posts of and leaves closed ones alone."""
+    return KeptTable(spark, f"{folder}/intervals", ["hour_start"])
+
+
+def added_intervals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("hour_start", "window_start").agg(
+        F.sum("scored_posts").cast("bigint").alias("scored_posts"),
+        F.sum("sentiment").cast("bigint").alias("sentiment"))
+
+
 def start_interval_sentiment(statuses: DataFrame, matched_words: DataFrame, folder: str,
                              **trigger) -> StreamingQuery:
-    write = batch_writer(f"{folder}/partials", lambda b: interval_partials(b, matched_words))
-    return start(statuses.writeStream.foreachBatch(write), f"{folder}/checkpoint", **trigger)
+    """Add each micro-batch's totals to those of its intervals, however late its posts are."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        totals = interval_partials(spread(batch), matched_words).where("scored_posts > 0")
+        interval_table(batch.sparkSession, folder).merge(
+            totals.withColumn("hour_start", utc_hour_start(F.col("window_start"))),
+            added_intervals, batch_id)
+
+    return start(statuses.writeStream.foreachBatch(merge), f"{folder}/checkpoint", **trigger)
 
 
 def read_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Interval totals over all stored partials, late rows included."""
-    partials = read_batches(spark, f"{folder}/partials", INTERVAL_PARTIAL_SCHEMA)
-    totals = partials.groupBy("window_start").agg(
-        F.sum("scored_posts").cast("bigint").alias("scored_posts"),
-        F.sum("sentiment").cast("bigint").alias("sentiment"))
-    return totals.where(F.col("scored_posts") > 0).select(
+    """Interval totals over all micro-batches, late rows included."""
+    totals = interval_table(spark, folder).rows()
+    if totals is None:
+        totals = spark.createDataFrame([], INTERVAL_SCHEMA)
+    return totals.select(
         "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + INTERVAL_MICROS).alias("window_end"),
         "scored_posts", "sentiment")
@@ -204,22 +218,7 @@ def stream_post_dedup(spark: SparkSession, data_dir: str,
     return read_batches(spark, f"{folder}/first_arrivals", DEDUP_SCHEMA)
 
 
-# --- running keyed aggregates (update mode, merged on read) -------------------------------
-
-def latest_per_key(stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Each key's value from the latest micro-batch that updated it."""
-    payload = F.struct(*values)
-    latest = stored.groupBy(*keys).agg(F.max_by(payload, F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
-
-
-def store_updates(folder: str):
-    """A ``foreachBatch`` function storing the keys an update-mode batch changed, per batch
-    id, under ``<folder>/updates``; :func:`latest_per_key` reads the current values back."""
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
-    return store
-
+# --- running keyed aggregates (read from the streams' state) --------------------------------
 
 HASHTAG_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, posts bigint"
 
@@ -228,20 +227,35 @@ def start_hashtag_windows(statuses: DataFrame, folder: str, lateness: str | None
                           **trigger) -> StreamingQuery:
     """Hashtag uses in one-hour windows sliding every 15 minutes, as running state.
 
-    Update mode emits only the windows a micro-batch changed; they are stored per batch and
-    the latest value per (window, hashtag) is read back. By default every late row is
-    counted, so window state is kept for good. With ``lateness`` (for example "7 hours",
-    sized from the late-arrival report) a watermark on ``ts`` lets Spark drop the state of
-    windows that can no longer change, and rows later than that bound are ignored."""
-    if lateness:
-        statuses = statuses.withWatermark("ts", lateness)
-    tags = statuses.select("ts", F.explode(tag_set()).alias("hashtag"))
-    counts = (tags.groupBy(F.window("ts", "1 hour", "15 minutes").alias("w"), "hashtag")
-              .agg(F.count(F.lit(1)).alias("posts"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "hashtag", "posts"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(store_updates(folder))
-    return start(writer, f"{folder}/checkpoint", **trigger)
+    By default every late row is counted, so the state keeps all windows. With ``lateness`` (for
+    example "7 hours", sized from the late-arrival report) a window is closed once posts are that
+    much later: it is written to ``<folder>/closed`` and leaves the state, and rows that come
+    later still are ignored."""
+    def counted(posts: DataFrame) -> DataFrame:
+        tags = posts.select("ts", F.explode(tag_set()).alias("hashtag"))
+        return (tags.groupBy(F.window("ts", "1 hour", "15 minutes").alias("w"), "hashtag")
+                .agg(F.count(F.lit(1)).alias("posts")))
+
+    if not lateness:
+        writer = counted(statuses).writeStream.outputMode("update").format("noop")
+        return start(writer, f"{folder}/checkpoint", **trigger)
+    closed = batch_writer(f"{folder}/closed", lambda windows: windows.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag",
+        "posts"))
+    counts = counted(statuses.withWatermark("ts", lateness))
+    return start(counts.writeStream.outputMode("append").foreachBatch(closed),
+                 f"{folder}/checkpoint", **trigger)
+
+
+def read_hashtag_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the windows that are still open and of those already closed."""
+    open_windows = running_state(spark, f"{folder}/checkpoint",
+                                 "w: struct<start: timestamp, end: timestamp>, hashtag: string",
+                                 "posts: bigint")
+    closed = read_batches(spark, f"{folder}/closed", HASHTAG_WINDOW_SCHEMA)
+    return open_windows.select(F.col("w.start").alias("window_start"),
+                               F.col("w.end").alias("window_end"), "hashtag",
+                               "posts").unionByName(closed)
 
 
 def stream_hashtag_window_counts(spark: SparkSession, data_dir: str,
@@ -249,12 +263,7 @@ def stream_hashtag_window_counts(spark: SparkSession, data_dir: str,
     """Hashtag uses per one-hour window sliding every 15 minutes, from the status stream."""
     folder = folder or job_folder(spark, "stream_hashtag_window_counts")
     await_all(start_hashtag_windows(stream_table(spark, data_dir, "statuses"), folder))
-    stored = read_batches(spark, f"{folder}/updates", HASHTAG_WINDOW_SCHEMA, numbered=True)
-    return latest_per_key(stored, ["window_start", "hashtag"], ["window_end", "posts"]).select(
-        "window_start", "window_end", "hashtag", "posts")
-
-
-COUNTRY_EMOTION_SCHEMA = "country_code string, sentiment bigint, passion bigint, count bigint"
+    return read_hashtag_windows(spark, folder)
 
 
 def start_country_emotion(statuses: DataFrame, unique_words: DataFrame, folder: str,
@@ -267,21 +276,26 @@ def start_country_emotion(statuses: DataFrame, unique_words: DataFrame, folder:
     joined = occ.join(unique_words, occ["_tok"] == unique_words["_word"], "left")
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     totals = joined.groupBy("country_code").agg(
-        F.coalesce(F.sum("_score"), F.lit(0)).cast("bigint").alias("sentiment"),
-        F.coalesce(F.sum("_abs_score"), F.lit(0)).cast("bigint").alias("passion"),
+        F.sum("_score").alias("sentiment"), F.sum("_abs_score").alias("passion"),
         F.count_if(first).alias("count"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(store_updates(folder))
+    writer = totals.writeStream.outputMode("update").format("noop")
     return start(writer, f"{folder}/checkpoint", **trigger)
 
 
+def read_country_emotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Current emotion triple of each country; countries without a word-list word have zeros."""
+    totals = running_state(spark, f"{folder}/checkpoint", "country_code: string",
+                           "sentiment: bigint, passion: bigint, count: bigint")
+    return totals.fillna(0, ["sentiment", "passion"])
+
+
 def stream_country_emotion(spark: SparkSession, data_dir: str,
                            folder: str | None = None) -> DataFrame:
     """Running emotion totals per country over the stream's post rows."""
     folder = folder or job_folder(spark, "stream_country_emotion")
     await_all(start_country_emotion(stream_table(spark, data_dir, "statuses"),
                                     inputs.unique_words(spark, data_dir), folder))
-    stored = read_batches(spark, f"{folder}/updates", COUNTRY_EMOTION_SCHEMA, numbered=True)
-    return latest_per_key(stored, ["country_code"], ["sentiment", "passion", "count"])
+    return read_country_emotion(spark, folder)
 
 
 # --- raw streaming-API lines --------------------------------------------------------------
@@ -310,28 +324,22 @@ def stream_raw_posts_ingest(spark: SparkSession, data_dir: str,
 
 
 def without_withdrawn(lines: DataFrame) -> DataFrame:
-    """Posts whose id no notice names, whichever of the two arrived first, and the notices.
-
-    Equal posts of a micro-batch are one row with their number, ``copies``; a batch that is
-    replayed gives the same number again, so the larger one holds."""
+    """Posts whose id no notice names, whichever of the two arrived first, and one notice per id.
+    Equal posts are one row with their number, ``copies``."""
     columns = [c for c in lines.columns if c != "copies"]
-    different = lines.groupBy(*columns).agg(F.max("copies").alias("copies"))
+    different = lines.groupBy(*columns).agg(F.sum("copies").alias("copies"))
     gone = F.max("withdrawn").over(Window.partitionBy("id"))
     return (different.withColumn("_gone", gone).where(F.col("withdrawn") | ~F.col("_gone"))
             .drop("_gone"))
 
 
-def withdrawal_lines(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Posts and notices of one micro-batch under the id that they are about. Notices are alike
-    whatever the batch, so an id keeps one."""
-    lines = posts_and_withdrawals(batch)
+def withdrawal_lines(batch: DataFrame) -> DataFrame:
+    """Posts and notices of one micro-batch under the id that they are about."""
     notice = F.col("withdrawn").isNotNull()
     own = [F.when(~notice, F.col(c)).alias(c) for c in POST_COLUMNS if c != "id"]
-    rows = lines.select(F.coalesce("withdrawn", "id").alias("id"), *own,
-                        notice.alias("withdrawn"),
-                        F.when(~notice, F.lit(batch_id)).cast("bigint").alias("batch_id"))
-    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.withColumn("copies", F.when(~F.col("withdrawn"), F.col("copies")))
+    return posts_and_withdrawals(batch).select(
+        F.coalesce("withdrawn", "id").alias("id"), *own, notice.alias("withdrawn"),
+        F.lit(1).cast("bigint").alias("copies"))
 
 
 def post_table(spark: SparkSession, folder: str) -> KeptTable:
@@ -342,7 +350,7 @@ def start_post_withdrawals(raw: DataFrame, folder: str, **trigger) -> StreamingQ
     """Merge each micro-batch's posts and deletion notices into the table kept in ``folder``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         post_table(batch.sparkSession, folder).merge(
-            withdrawal_lines(spread(batch), batch_id), without_withdrawn)
+            withdrawal_lines(spread(batch)), without_withdrawn, batch_id)
 
     return start(raw.writeStream.foreachBatch(merge), f"{folder}/checkpoint", **trigger)
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from textpulse.sources.tables import spread
@@ -63,3 +64,23 @@ def read_batches(spark: SparkSession, table: str, schema: str,
         if error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
+
+
+def running_state(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:
+    """The running aggregates of a stream as of its last finished micro-batch, read from the state
+    in its checkpoint; empty before the first.
+
+    ``keys`` and ``values`` are the names and types of the grouping columns and of the aggregates,
+    in the order in which the stream computes them."""
+    state = spark.read.format("statestore")
+    try:
+        rows = state.load(checkpoint)
+    except Exception as error:
+        condition = getattr(error, "getCondition", lambda: None)() or ""
+        if not condition.startswith("STDS_"):
+            raise
+        return spark.createDataFrame([], ", ".join(filter(None, (keys, values))))
+    parts = [("key", keys)] if keys else []
+    return rows.select(*(F.col(part).cast(f"struct<{columns}>").alias(part)
+                         for part, columns in (*parts, ("value", values)))).select(
+        *(f"{part}.*" for part, _ in parts), "value.*")
