@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import tokens
+from textpulse.operators.article_index import ArticleIndex, article_tokens
 from textpulse.operators.news import company_totals
 from textpulse.operators.scoring import MAX_BROADCAST_WORDS, text_stats
 from textpulse.plans import inputs
@@ -29,42 +30,82 @@ def articles_with_words(articles: DataFrame, searches: DataFrame, key: str,
     """``(key, article_id)`` for each article whose headline, abstract and lead paragraph together
     contain every token of a search's ``text``. A search without tokens finds nothing.
 
-    Matching is an equi-join on tokens, never a product of searches and articles: each
-    article's distinct tokens are joined to the searches' tokens, and a pair matches when all
-    of the search's distinct tokens were hit.
+    Articles and searches meet on the search's rarest token only, so a common word beside it
+    pairs nothing; the other tokens are looked up in the article's own. ``articles`` are read
+    twice, so they should be stored.
     """
-    fields = F.concat_ws(" ", "headline", "abstract", "lead_paragraph")
-    index = articles.select("article_id", F.explode(F.array_distinct(tokens(fields))).alias("tok"))
-    wanted = (searches.select(key, F.array_distinct(tokens(text)).alias("_words"))
-              .select(key, F.size("_words").alias("_n"), F.explode("_words").alias("tok")))
-    if wanted.count() <= MAX_BROADCAST_WORDS:
-        wanted = F.broadcast(wanted)
-    return (index.join(wanted, "tok").groupBy(key, "article_id", "_n")
-            .agg(F.count(F.lit(1)).alias("_hit")).where(F.col("_hit") == F.col("_n"))
-            .select(key, "article_id"))
-
-
-def search_articles(articles: DataFrame, queries: DataFrame, begin: dt.date,
-                    end: dt.date) -> DataFrame:
-    """Articles (one per id) dated within [begin, end] whose headline, abstract and lead
-    paragraph together contain every token of a query ``q``."""
-    dated = articles.where(F.col("pub_date").between(F.lit(begin), F.lit(end)))
-    hits = articles_with_words(dated, queries.select("q").distinct(), "q", "q")
-    found = hits.join(dated, "article_id")
-    return found.select("q", "article_id", "pub_date", "headline", "abstract", "lead_paragraph",
-                        "news_desk", "byline")
+    held = articles.select("article_id", F.array_distinct(article_tokens()).alias("_held"))
+    wanted = (searches.select(key, F.array_distinct(tokens(text)).alias("_words")).distinct()
+              .where(F.size("_words") > 0))
+    each = wanted.select(key, "_words", F.explode("_words").alias("tok"))
+    counts = (held.select(F.explode("_held").alias("tok"))
+              .join(small_side(each.select("tok").distinct()), "tok", "left_semi")
+              .groupBy("tok").agg(F.count(F.lit(1)).alias("_articles")))
+    rarest = (each.join(counts, "tok", "left").groupBy(key, "_words").agg(
+        F.min_by("tok", F.struct(F.coalesce("_articles", F.lit(0)), "tok")).alias("tok")))
+    return (held.select("article_id", "_held", F.explode("_held").alias("tok"))
+            .join(small_side(rarest), "tok")
+            .where(F.size(F.array_except("_words", "_held")) == 0).select(key, "article_id"))
+
+
+def small_side(rows: DataFrame) -> DataFrame:
+    """The rows as a join side that is broadcast if their number allows it."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_WORDS else rows
+
+
+def search_articles(articles: DataFrame, queries: DataFrame) -> DataFrame:
+    """Articles (one per id) whose headline, abstract and lead paragraph together contain every
+    token of a query ``q``."""
+    hits = articles_with_words(articles, queries.select("q").distinct(), "q", "q")
+    return hits.join(articles, "article_id").select(
+        "q", "article_id", "pub_date", "headline", "abstract", "lead_paragraph", "news_desk",
+        "byline")
+
+
+def search_texts(spark: SparkSession, texts: list[str]) -> DataFrame:
+    return spark.createDataFrame([(text,) for text in texts], "q string")
 
 
 def article_search(spark: SparkSession, data_dir: str, begin: dt.date = DEFAULT_BEGIN,
-                   end: dt.date = DEFAULT_END) -> DataFrame:
-    """Every stored request keyword searched over the distinct articles in the date range.
+                   end: dt.date = DEFAULT_END, searches: list[str] | None = None) -> DataFrame:
+    """The given search texts, by default every stored request keyword, searched over the distinct
+    articles in the date range.
 
-    Replies without a readable ``docs`` array are set aside in ``<folder>/rejects``."""
-    responses = inputs.table(spark, data_dir, "search_responses")
+    Replies are parsed once, into a new job folder; those without a readable ``docs`` array are
+    set aside in ``<folder>/rejects``."""
     folder = job_folder(spark, "article_search")
-    article_src.response_rejects(responses).write.parquet(f"{folder}/rejects")
-    unique = article_src.latest_articles(article_src.articles_from_json(responses))
-    return search_articles(unique, responses, begin, end)
+    responses = inputs.table(spark, data_dir, "search_responses")
+    article_src.reply_rows(responses).write.parquet(f"{folder}/replies")
+    replies = spark.read.parquet(f"{folder}/replies")
+    article_src.rejects_of(replies).write.parquet(f"{folder}/rejects")
+    wanted = replies if searches is None else search_texts(spark, searches)
+    unique = article_src.latest_articles(article_src.articles_of(replies))
+    dated = unique.where(F.col("pub_date").between(F.lit(begin), F.lit(end)))
+    dated.write.parquet(f"{folder}/articles")
+    return search_articles(spark.read.parquet(f"{folder}/articles"), wanted)
+
+
+def article_ranked_search(spark: SparkSession, data_dir: str, searches: list[str] | None = None,
+                          folder: str | None = None, top: int = 20) -> DataFrame:
+    """The most relevant articles for each of the given search texts, by default for every stored
+    request keyword.
+
+    The stored replies are added to the index kept in ``folder``, or to a new one, and the index
+    answers the searches; :func:`search_article_index` asks it again without adding anything."""
+    folder = folder or job_folder(spark, "article_ranked_search")
+    responses = inputs.table(spark, data_dir, "search_responses")
+    ArticleIndex(spark, folder).add(article_src.articles_from_json(responses))
+    wanted = responses.select("q") if searches is None else search_texts(spark, searches)
+    return search_article_index(spark, folder, wanted, top)
+
+
+def search_article_index(spark: SparkSession, folder: str, searches: DataFrame,
+                         top: int = 20) -> DataFrame:
+    """The most relevant articles of the index kept in ``folder`` for each text in column ``q``."""
+    index = ArticleIndex(spark, folder)
+    fields = index.articles.rows().select("article_id", "headline", "pub_date")
+    return index.search(searches, top).join(fields, "article_id").select(
+        "q", "article_id", "rank", "relevance", "headline", "pub_date")
 
 
 def article_sentiment_by_desk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import utc_date, utc_timestamp, with_json_value
+from textpulse.functions.text import utc_date, utc_timestamp, with_json_value, with_value_once
 
 ARTICLE_FIELDS = ("article_id", "pub_date", "headline", "abstract", "lead_paragraph",
                   "news_desk", "byline")
@@ -22,19 +22,20 @@ def _docs(v: Column) -> Column:
     return F.try_variant_get(chosen, "$", "array<variant>")
 
 
-def articles_from_json(responses: DataFrame) -> DataFrame:
-    """``(request_id, requested_at, pos, article_id, pub_date, headline, abstract,
-    lead_paragraph, news_desk, byline)``; an article in several replies gives several rows."""
-    parsed = with_json_value(responses, "json", "_v")
-    exploded = parsed.select("request_id", "requested_at",
-                             F.posexplode(_docs(F.col("_v"))).alias("pos", "_d"))
+def reply_rows(responses: DataFrame) -> DataFrame:
+    """The articles of every reply, each with its reply's ``q``, and one row without an article for
+    a reply that has none. ``readable`` is false for replies without a ``docs`` array."""
+    parsed = with_value_once(with_json_value(responses, "json", "_v"), _docs(F.col("_v")), "_docs")
+    exploded = parsed.select("request_id", "requested_at", "q",
+                             F.col("_docs").isNotNull().alias("readable"),
+                             F.posexplode_outer("_docs").alias("pos", "_d"))
     d = F.col("_d")
 
     def get(path: str) -> Column:
         return F.try_variant_get(d, path, "string")
 
     return exploded.select(
-        "request_id", "requested_at", "pos",
+        "request_id", "requested_at", "q", "readable", "pos",
         get("$._id").alias("article_id"),
         utc_date(utc_timestamp(get("$.pub_date"))).alias("pub_date"),
         get("$.headline.main").alias("headline"),
@@ -44,10 +45,25 @@ def articles_from_json(responses: DataFrame) -> DataFrame:
         get("$.byline.original").alias("byline"))
 
 
+def articles_from_json(responses: DataFrame) -> DataFrame:
+    """``(request_id, requested_at, pos, article_id, pub_date, headline, abstract,
+    lead_paragraph, news_desk, byline)``; an article in several replies gives several rows."""
+    return articles_of(reply_rows(responses))
+
+
+def articles_of(replies: DataFrame) -> DataFrame:
+    """The article rows among the rows of :func:`reply_rows`."""
+    return replies.where(F.col("pos").isNotNull()).drop("q", "readable")
+
+
 def response_rejects(responses: DataFrame) -> DataFrame:
     """Replies set aside because they hold no readable ``docs`` array."""
-    parsed = with_json_value(responses, "json", "_v")
-    return parsed.where(_docs(F.col("_v")).isNull()).select("request_id", "requested_at", "q")
+    return rejects_of(reply_rows(responses))
+
+
+def rejects_of(replies: DataFrame) -> DataFrame:
+    """The replies without a ``docs`` array among the rows of :func:`reply_rows`."""
+    return replies.where(~F.col("readable")).select("request_id", "requested_at", "q")
 
 
 def latest_articles(articles: DataFrame, keep_order: bool = False) -> DataFrame:

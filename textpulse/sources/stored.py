@@ -61,6 +61,14 @@ class KeptTable:
             return self.spark.createDataFrame([], columns)
         return self.spark.read.schema(columns).parquet(*paths)
 
+    def rows_with(self, keys: DataFrame) -> DataFrame | None:
+        """The rows of all buckets that may hold one of the given keys."""
+        current = self._current()
+        if not current:
+            return None
+        return self.rows([row.bucket for row in
+                          keys.select(self._bucket(current)).distinct().collect()])
+
     def replace(self, rows: DataFrame, buckets: Iterable[int]) -> None:
         """Store ``rows`` as all rows of the given buckets."""
         self._write(rows, list(buckets), self._current())
