@@ -2,8 +2,8 @@
 
 The index has three kept tables: the articles, their lengths in tokens, and the postings, one row
 per token and article, cut into buckets by token. A search reads the lengths and the buckets of its
-own tokens. When a later copy of an article replaces an earlier one, tokens that it no longer has get
-a posting with no occurrences, so nothing has to be looked up and deleted.
+own tokens. When a later copy of an article replaces an earlier one, tokens that it no longer has
+get a posting with no occurrences, so nothing has to be looked up and deleted.
 """
 
 from __future__ import annotations

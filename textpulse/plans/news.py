@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import utc_date
+from textpulse.functions.text import tokens, utc_date
 from textpulse.operators import news as news_ops
 from textpulse.operators.scoring import text_stats
 from textpulse.plans import inputs
@@ -169,6 +169,32 @@ def company_news_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFram
                            (F.col("sentiment") - F.col("previous_sentiment")).alias("change"))
 
 
+def company_news_keywords(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The words that set each company's news apart from the news of all other companies.
+
+    Distinct items holding a word are counted per company; words more common in the company's
+    items than in the others' are ranked by the log-likelihood ratio of the two shares. Only
+    counts are joined and ranked, at most one row per company and word."""
+    words = F.array_distinct(tokens(F.concat_ws(" ", "title", "description")))
+    items = distinct_news_items(spark, data_dir).select("company", words.alias("words"))
+    path = f"{job_folder(spark, 'company_news_keywords')}/items"
+    items.write.parquet(path)
+    items = spark.read.parquet(path)
+    sizes = items.groupBy("company").agg(F.count(F.lit(1)).alias("n"))
+    every = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    held = (items.select("company", F.explode("words").alias("word"))
+            .groupBy("company", "word").agg(F.count(F.lit(1)).alias("items")))
+    both = held.withColumn("j", F.sum("items").over(Window.partitionBy("word")) - F.col("items"))
+    k, j, n, m = F.col("items"), F.col("j"), F.col("n"), F.lit(every) - F.col("n")
+    share = (k + j) / F.lit(every)
+    score = 2 * (k * F.log(k / (n * share))
+                 + F.when(j > 0, j * F.log(j / (m * share))).otherwise(0.0))
+    best = Window.partitionBy("company").orderBy(F.desc("score"), "word")
+    return (both.join(sizes, "company").where(k * m > j * n).withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("company", "word", "rank", "items", j.alias("other_items"), "score"))
+
+
 def news_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every news row as JSON lines and read the files back with a declared schema.
 

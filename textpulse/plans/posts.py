@@ -134,6 +134,29 @@ def sentiment_by_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
                         "sentiment", "passion")
 
 
+CUBE_DIMENSIONS = {"lang": "by_lang", "country_code": "by_country", "hour_start": "by_hour"}
+
+
+def emotion_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, sentiment and passion for every combination of account language, country and UTC
+    hour, with all subtotals, as one stored table.
+
+    The flags ``by_lang``, ``by_country`` and ``by_hour`` tell what a row is split by; the other
+    dimensions are null and stand for all values. Tokens are summed once, per full combination;
+    the subtotals add those sums up."""
+    rows = inputs.posts(spark, data_dir).withColumn("hour_start", utc_hour_start(F.col("ts")))
+    stats = text_stats(rows, "text", inputs.unique_words(spark, data_dir),
+                       by=tuple(CUBE_DIMENSIONS), per_text=False)
+    totals = stats.cube(*CUBE_DIMENSIONS).agg(
+        *[(F.grouping(column) == 0).alias(flag) for column, flag in CUBE_DIMENSIONS.items()],
+        F.sum("copies").alias("posts"), F.sum("sentiment").alias("sentiment"),
+        F.sum("passion").alias("passion"))
+    path = f"{job_folder(spark, 'emotion_cube')}/totals"
+    (totals.select(*CUBE_DIMENSIONS.values(), *CUBE_DIMENSIONS, "posts", "sentiment", "passion")
+     .write.parquet(path))
+    return spark.read.parquet(path)
+
+
 def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emotion totals per hashtag: rows are first summed per distinct tag set, then each
     set's sums are credited to each of its tags."""

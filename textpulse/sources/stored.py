@@ -29,8 +29,9 @@ class KeptTable:
     versions stay. One run at a time may change a table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Iterable[str]):
-        self.spark, self.folder, self.keys = spark, folder, list(keys)
+    def __init__(self, spark: SparkSession, folder: str, keys: Iterable[str],
+                 buckets: int | None = None):
+        self.spark, self.folder, self.keys, self.buckets = spark, folder, list(keys), buckets
 
     def _current(self) -> dict[int, tuple]:
         """``(version, buckets, name, columns, batch)`` of every bucket; empty before the first
@@ -73,13 +74,18 @@ class KeptTable:
         """Store ``rows`` as all rows of the given buckets."""
         self._write(rows, list(buckets), self._current())
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole table."""
+        current = self._current()
+        self._write(rows, list(range(self._count(current))), current)
+
     def _bucket(self, current: dict[int, tuple]):
         return F.pmod(F.hash(*self.keys), F.lit(self._count(current))).alias("bucket")
 
     def _count(self, current: dict[int, tuple]) -> int:
         if current:
             return self._last(current)[1]
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+        return self.buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
 
     def _write(self, rows: DataFrame, buckets: list[int], current: dict[int, tuple],
                batch: int | None = None) -> None:

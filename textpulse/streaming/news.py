@@ -13,7 +13,7 @@ from textpulse.sources.articles import ARTICLE_FIELDS, articles_from_json, lates
 from textpulse.sources.feeds import news_from_feeds
 from textpulse.sources.stored import KeptTable
 from textpulse.sources.tables import spread, stream_table
-from textpulse.streaming.runner import await_all, start
+from textpulse.streaming.runner import await_all, start, trigger
 
 COMPANY_SCHEMA = "company string, items bigint, scored_items bigint, sentiment bigint"
 ARTICLE_SCHEMA = ("article_id string, pub_date date, headline string, abstract string, "
@@ -53,11 +53,12 @@ def read_company_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_company_news_totals(spark: SparkSession, data_dir: str,
-                               folder: str | None = None) -> DataFrame:
+                               folder: str | None = None, every: str | None = None) -> DataFrame:
     """Per-company matched news totals maintained as feed fetches arrive."""
     folder = folder or job_folder(spark, "stream_company_news_totals")
     await_all(start_company_news_totals(stream_table(spark, data_dir, "feed_docs"),
-                                        inputs.matched_words(spark, data_dir), folder))
+                                        inputs.matched_words(spark, data_dir), folder,
+                                        **trigger(every)))
     return read_company_totals(spark, folder)
 
 
@@ -77,11 +78,12 @@ def start_article_upsert(responses: DataFrame, folder: str, **trigger) -> Stream
 
 
 def stream_article_upsert(spark: SparkSession, data_dir: str,
-                          folder: str | None = None) -> DataFrame:
+                          folder: str | None = None, every: str | None = None) -> DataFrame:
     """Article table kept current from arriving search replies, one row per article id. The
     table is stored as ``<folder>/articles``."""
     folder = folder or job_folder(spark, "stream_article_upsert")
-    await_all(start_article_upsert(stream_table(spark, data_dir, "search_responses"), folder))
+    await_all(start_article_upsert(stream_table(spark, data_dir, "search_responses"), folder,
+                                   **trigger(every)))
     stored = article_table(spark, folder).rows()
     if stored is None:  # nothing has arrived yet
         stored = spark.createDataFrame([], ARTICLE_SCHEMA)

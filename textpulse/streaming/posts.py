@@ -29,7 +29,7 @@ from textpulse.sources.statuses import POST_COLUMNS, POST_SCHEMA, posts_from_sta
 from textpulse.sources.stored import KeptTable
 from textpulse.sources.tables import spread, stream_table
 from textpulse.streaming.runner import (await_all, batch_writer, read_batches, running_state,
-                                         start)
+                                         start, trigger)
 
 SCORED_POST_SCHEMA = POST_SCHEMA + ", sentiment bigint"
 INTERVAL_MICROS = 10_000_000
@@ -49,10 +49,11 @@ def start_post_ingest(statuses: DataFrame, folder: str, **trigger) -> StreamingQ
 
 
 def post_stream_ingest(spark: SparkSession, data_dir: str,
-                       folder: str | None = None) -> DataFrame:
+                       folder: str | None = None, every: str | None = None) -> DataFrame:
     """Original posts with a place, text and language, appended from the status stream."""
     folder = folder or job_folder(spark, "post_stream_ingest")
-    await_all(start_post_ingest(stream_table(spark, data_dir, "statuses"), folder))
+    await_all(start_post_ingest(stream_table(spark, data_dir, "statuses"), folder,
+                                **trigger(every)))
     return spark.read.schema(POST_SCHEMA).parquet(f"{folder}/posts")
 
 
@@ -106,22 +107,22 @@ def read_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_stream_sentiment(spark: SparkSession, data_dir: str,
-                          folder: str | None = None) -> DataFrame:
+                          folder: str | None = None, every: str | None = None) -> DataFrame:
     """Scored posts of every micro-batch, with the running total kept from the same stream."""
     folder = folder or job_folder(spark, "post_stream_sentiment")
     words = inputs.matched_words(spark, data_dir)
     statuses = stream_table(spark, data_dir, "statuses")
-    await_all(start_post_sentiment(statuses, words, folder),
-              start_running_total(statuses, words, folder))
+    await_all(start_post_sentiment(statuses, words, folder, **trigger(every)),
+              start_running_total(statuses, words, folder, **trigger(every)))
     return read_batches(spark, f"{folder}/scored_posts", SCORED_POST_SCHEMA)
 
 
 def post_stream_running_total(spark: SparkSession, data_dir: str,
-                              folder: str | None = None) -> DataFrame:
+                              folder: str | None = None, every: str | None = None) -> DataFrame:
     """Cumulative matched sentiment of the filtered post stream, kept as streaming state."""
     folder = folder or job_folder(spark, "post_stream_running_total")
     await_all(start_running_total(stream_table(spark, data_dir, "statuses"),
-                                  inputs.matched_words(spark, data_dir), folder))
+                                  inputs.matched_words(spark, data_dir), folder, **trigger(every)))
     return read_total(spark, folder)
 
 
@@ -179,11 +180,13 @@ def read_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_stream_interval_sentiment(spark: SparkSession, data_dir: str,
-                                   folder: str | None = None) -> DataFrame:
+                                   folder: str | None = None,
+                                   every: str | None = None) -> DataFrame:
     """Matched sentiment of the filtered post stream per 10-second interval of post time."""
     folder = folder or job_folder(spark, "post_stream_interval_sentiment")
     await_all(start_interval_sentiment(stream_table(spark, data_dir, "statuses"),
-                                       inputs.matched_words(spark, data_dir), folder))
+                                       inputs.matched_words(spark, data_dir), folder,
+                                       **trigger(every)))
     return read_intervals(spark, folder)
 
 
@@ -211,10 +214,10 @@ def start_post_dedup(statuses: DataFrame, folder: str, **trigger) -> StreamingQu
 
 
 def stream_post_dedup(spark: SparkSession, data_dir: str,
-                      folder: str | None = None) -> DataFrame:
+                      folder: str | None = None, every: str | None = None) -> DataFrame:
     """First arrival of each status id from the status stream."""
     folder = folder or job_folder(spark, "stream_post_dedup")
-    await_all(start_post_dedup(stream_table(spark, data_dir, "statuses"), folder))
+    await_all(start_post_dedup(stream_table(spark, data_dir, "statuses"), folder, **trigger(every)))
     return read_batches(spark, f"{folder}/first_arrivals", DEDUP_SCHEMA)
 
 
@@ -259,10 +262,11 @@ def read_hashtag_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hashtag_window_counts(spark: SparkSession, data_dir: str,
-                                 folder: str | None = None) -> DataFrame:
+                                 folder: str | None = None, every: str | None = None) -> DataFrame:
     """Hashtag uses per one-hour window sliding every 15 minutes, from the status stream."""
     folder = folder or job_folder(spark, "stream_hashtag_window_counts")
-    await_all(start_hashtag_windows(stream_table(spark, data_dir, "statuses"), folder))
+    await_all(start_hashtag_windows(stream_table(spark, data_dir, "statuses"), folder,
+                                    **trigger(every)))
     return read_hashtag_windows(spark, folder)
 
 
@@ -290,11 +294,11 @@ def read_country_emotion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_country_emotion(spark: SparkSession, data_dir: str,
-                           folder: str | None = None) -> DataFrame:
+                           folder: str | None = None, every: str | None = None) -> DataFrame:
     """Running emotion totals per country over the stream's post rows."""
     folder = folder or job_folder(spark, "stream_country_emotion")
     await_all(start_country_emotion(stream_table(spark, data_dir, "statuses"),
-                                    inputs.unique_words(spark, data_dir), folder))
+                                    inputs.unique_words(spark, data_dir), folder, **trigger(every)))
     return read_country_emotion(spark, folder)
 
 
@@ -316,10 +320,11 @@ def start_raw_ingest(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
 
 
 def stream_raw_posts_ingest(spark: SparkSession, data_dir: str,
-                            folder: str | None = None) -> DataFrame:
+                            folder: str | None = None, every: str | None = None) -> DataFrame:
     """Posts from arriving raw streaming-API lines; rejected lines go to a quarantine."""
     folder = folder or job_folder(spark, "stream_raw_posts_ingest")
-    await_all(start_raw_ingest(stream_table(spark, data_dir, "raw_posts"), folder))
+    await_all(start_raw_ingest(stream_table(spark, data_dir, "raw_posts"), folder,
+                               **trigger(every)))
     return read_batches(spark, f"{folder}/posts", POST_SCHEMA)
 
 
@@ -356,7 +361,7 @@ def start_post_withdrawals(raw: DataFrame, folder: str, **trigger) -> StreamingQ
 
 
 def stream_post_withdrawals(spark: SparkSession, data_dir: str,
-                            folder: str | None = None) -> DataFrame:
+                            folder: str | None = None, every: str | None = None) -> DataFrame:
     """Posts from arriving raw streaming-API lines, without those that a deletion notice
     withdraws.
 
@@ -364,7 +369,8 @@ def stream_post_withdrawals(spark: SparkSession, data_dir: str,
     which it arrives and keeps them out later; earlier versions of the files hold them until these
     are deleted."""
     folder = folder or job_folder(spark, "stream_post_withdrawals")
-    await_all(start_post_withdrawals(stream_table(spark, data_dir, "raw_posts"), folder))
+    await_all(start_post_withdrawals(stream_table(spark, data_dir, "raw_posts"), folder,
+                                     **trigger(every)))
     stored = post_table(spark, folder).rows()
     if stored is None:  # nothing has arrived yet
         return spark.createDataFrame([], POST_SCHEMA)

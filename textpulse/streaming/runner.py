@@ -30,13 +30,22 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     return writer.start(path) if path else writer.start()
 
 
+def trigger(every: str | None) -> dict:
+    """Arguments of :func:`start`: a micro-batch at every such interval until the query is stopped,
+    or, without one, all that is there and then an end."""
+    return {"available_now": every is None, "processing_time": every}
+
+
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for queries started with ``available_now`` and surface any failure."""
-    for query in queries:
-        query.awaitTermination()
-        error = query.exception()
-        if error is not None:
-            raise error
+    """Wait until all queries have ended; the first failure ends the wait and is raised."""
+    while True:
+        running = [query for query in queries if query.isActive]
+        for query in queries:
+            if not query.isActive and query.exception() is not None:
+                raise query.exception()
+        if not running:
+            return
+        running[0].awaitTermination(5)
 
 
 def batch_writer(table: str, build: Callable[[DataFrame], DataFrame]
