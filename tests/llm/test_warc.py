@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
+from html.parser import HTMLParser
 
 from textpulse.llm import warc
+from textpulse.llm.tables import corpus_table
 
 PAGE = ('<!DOCTYPE html><html lang="en"><head><title>A &amp; B</title><style>p{}</style></head>'
         "<body><!-- note --><script>var t='</p>';</script><p>One  <b>two</b>&nbsp;3 &lt; 4"
@@ -39,8 +42,8 @@ def test_records_refer_to_their_response(spark):
     rows = [(1, "http://a.example/\r\nX: 1", PAGE, "x"), (2, None, None, "x"), (2, None, None, "x"),
             (None, "http://b.example/", "", "x"), (3, "http://c.example/", "<p>ü</p>" * 20000, "x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, block string")
-    found = warc.derived_records(warc.with_record_ids(pages, "url", "html"), "page_id",
-                                 "response_id", "url", "html").collect()
+    known = warc.with_record_ids(pages, "page_id", "url", "html")
+    found = warc.derived_records(known, "page_id", "response_id", "url", "html").collect()
     assert len(found) == 2 * len(rows)
     for row in found:
         headers, block = read_record(bytes(row.record))
@@ -52,5 +55,62 @@ def test_records_refer_to_their_response(spark):
         assert headers["WARC-Source-Payload-Digest"] == warc.digest(page.encode())
     assert len({r.refers_to for r in found}) == 4
     assert len({r.record_id for r in found}) == 8
-    assert warc.derived_records(warc.with_record_ids(pages.limit(0), "url", "html"), "page_id",
-                                "response_id", "url", "html").collect() == []
+    assert warc.derived_records(known.limit(0), "page_id", "response_id", "url",
+                                "html").collect() == []
+
+
+def test_captures_of_one_page_keep_their_own_dates_and_headers(spark):
+    """The address in the headers is made up for the test."""
+    rows = [(1, "2024-03-05T10:00:00Z", {"WARC-IP-Address": "192.0.2.1", "ETag": None}),
+            (2, None, None)]
+    pages = spark.createDataFrame([(i, "http://a.example/", "<p>x", d, h) for i, d, h in rows],
+                                  "id int, url string, html string, at string, "
+                                  "head map<string, string>")
+    found = warc.derived_records(warc.with_record_ids(pages, "id", "url", "html"), "id",
+                                 "response_id", "url", "html", date="at", headers="head").collect()
+    assert len({r.refers_to for r in found}) == 2
+    for row in found:
+        headers, _ = read_record(bytes(row.record))
+        assert headers.get("WARC-Refers-To-Date") == rows[row.id - 1][1]
+        assert headers.get("WARC-Source-IP-Address") == ("192.0.2.1" if row.id == 1 else None)
+        assert "WARC-Source-ETag" not in headers
+
+
+class Words(HTMLParser):
+    """Words outside of elements that a page doesn't show."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.hidden, self.words = 0, []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in HIDDEN_TAGS
+
+    def handle_endtag(self, tag):
+        self.hidden -= tag in HIDDEN_TAGS
+
+    def handle_data(self, data):
+        if not self.hidden:
+            self.words += data.split()
+
+
+HIDDEN_TAGS = {"script", "style", "noscript", "template", "title"}
+
+
+def test_stored_pages_keep_the_words_of_a_plain_parser(spark, small_dir):
+    pages = [r.html for r in corpus_table(spark, small_dir, "pages").collect() if r.html]
+    assert pages
+    for page in pages:
+        joined = "".join(Words(page).words)
+        assert "".join(warc.plain_text(page).split()) == joined
+
+
+def test_time_grows_with_the_page_only():
+    for part in ("<meta ", "<a ", "<title>", "<title", '<a href="', '<meta "', "<html ", "</"):
+        page = part * (4_000_000 // len(part))
+        start = time.perf_counter()
+        warc.plain_text(page)
+        warc.page_fields(page)
+        assert time.perf_counter() - start < 20
