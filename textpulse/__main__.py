@@ -18,14 +18,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textpulse.plans import (alerts, articles, ingest, lexicon, model, news, posts, reactions,
-                             totals)
+from textpulse.plans import (alerts, articles, influence, ingest, lexicon, model, news, posts,
+                             reactions, totals)
 from textpulse.session import build_session
 from textpulse.streaming import companies as stream_companies
 from textpulse.streaming import news as stream_news
 from textpulse.streaming import posts as stream_posts
 
-JOB_MODULES = (posts, news, alerts, reactions, ingest, articles, lexicon, totals, model,
+JOB_MODULES = (posts, news, alerts, reactions, ingest, articles, lexicon, totals, model, influence,
                stream_posts, stream_news, stream_companies)
 
 

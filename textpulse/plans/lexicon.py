@@ -19,11 +19,13 @@ MATCHABLE_WORD = "^[a-z0-9_]+\\z"
 SCORE_MIN, SCORE_MAX = -5, 5
 
 
-def lexicon_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Valid word-list entries, duplicates kept. Malformed lines are stored with their
+def lexicon_load(spark: SparkSession, data_dir: str, folder: str | None = None,
+                 file: str | None = None) -> DataFrame:
+    """Valid entries of the stored word list, or of a text file, duplicates kept. Malformed lines are stored with their
     line number, text and reason in ``<folder>/quarantine``, and their number is reported in
     ``<folder>/metrics``."""
-    lines = read_table(spark, data_dir, "lexicon_lines")
+    lines = (lex_src.lexicon_file_lines(spark, file) if file
+             else read_table(spark, data_dir, "lexicon_lines"))
     folder = folder or job_folder(spark, "lexicon_load")
     lex_src.lexicon_rejects(lines).write.parquet(f"{folder}/quarantine")
     spark.read.parquet(f"{folder}/quarantine").agg(

@@ -6,13 +6,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A score is an optional sign followed by ASCII digits only (no spaces, no decimals).
 SCORE_PATTERN = "^[+-]?[0-9]+\\z"
 
 
+def lexicon_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, line)`` of a word-list text file, numbered from 1.
+
+    Large files are read by several tasks. Each split's lines are counted, and the counts of the
+    splits before it are added to the line's place in its own."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"))
+    splits = lines.groupBy("split").agg(F.min("place").alias("first"),
+                                        F.count(F.lit(1)).alias("lines"))
+    before = F.sum("lines").over(Window.orderBy("split")) - F.col("lines")
+    number = F.col("place") - F.col("first") + F.col("before") + 1
+    return (lines.join(F.broadcast(splits.withColumn("before", before)), "split")
+            .select(number.cast("int").alias("line_no"), "line"))
+
+
 def _fields(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), "\t", -1)
     word = F.get(parts, 0)
