@@ -16,10 +16,12 @@ aggregate row per record (or per group) crosses the network.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.text import text_key, tokens
+from textpulse.functions.text import text_key, tokens, with_value_once
 
 # Largest word table that is broadcast. Above it the join falls back to a shuffle join.
 MAX_BROADCAST_WORDS = 2_000_000
@@ -174,19 +176,46 @@ def repeated(rows: DataFrame, count: str) -> DataFrame:
         f"sequence(1L, least({count} - _done, {COPIES_PER_BLOCK}L))"))).drop("_done", "_copy")
 
 
+#: Longest word list that is written into a query itself.
+MAX_INLINE_WORDS = 20_000
+
+
+def with_row_scores(records: DataFrame, text_col: str, scores: dict[str, int]) -> DataFrame:
+    """``records`` plus ``sentiment``, ``passion`` and ``matches`` of each row's text.
+
+    The few tokens that are in the list are picked by a hash set and then replaced by their scores.
+    So a row is scored where it stands, without a join or a shuffle."""
+    # Other words can't equal a token.
+    scores = {word: score for word, score in scores.items() if re.fullmatch("[a-z0-9_]+", word)}
+    by_score: dict[int, list[str]] = {}
+    for word, score in sorted(scores.items()):
+        by_score.setdefault(score, []).append(f"'{word}'")
+    known = ", ".join(f"'{word}'" for word in sorted(scores)) or "null"
+    cases = " ".join(f"WHEN token IN ({', '.join(words)}) THEN {score}L"
+                     for score, words in by_score.items()) or "WHEN false THEN 0L"
+    found = F.expr(f"transform(filter(_tokens, token -> token IN ({known})), "
+                   f"token -> CASE {cases} END)")
+    scored = with_value_once(records.withColumn("_tokens", tokens(text_col)), found, "_found")
+    total = lambda value: F.coalesce(F.aggregate(
+        "_found", F.lit(0).cast("bigint"), lambda so_far, score: so_far + value(score)), F.lit(0))
+    matches = F.coalesce(F.size("_found"), F.lit(0)).cast("bigint")
+    return scored.select(*records.columns, total(lambda score: score).alias("sentiment"),
+                         total(F.abs).alias("passion"), matches.alias("matches"))
+
+
 def attach_row_scores(records: DataFrame, text_col: str, words: DataFrame) -> DataFrame:
-    """All-mode scoring of every record on its own: adds ``sentiment``, ``passion``,
-    ``matches`` and ``tokens``.
+    """All-mode scoring of every record on its own: adds ``sentiment``, ``passion`` and
+    ``matches``.
 
-    Scores are computed once per distinct text and joined back on the 128-bit text key, so
-    repeated rows get equal scores and never pool.
+    A word list of usual size goes into the query. With a longer one, scores are computed once per
+    distinct text and joined back on the 128-bit text key, so repeated rows get equal scores and
+    never pool.
     """
-    stats = per_row(text_stats(records, text_col, words)).drop("copies")
+    listed = words.select("_word", "_score").limit(MAX_INLINE_WORDS + 1).collect()
+    if len(listed) <= MAX_INLINE_WORDS:
+        return with_row_scores(records, text_col, {r._word: r._score for r in listed})
+    stats = per_row(text_stats(records, text_col, words)).drop("copies", "tokens")
     k1, k2 = text_key(F.col(text_col))
     keyed = records.withColumn("_k1", k1).withColumn("_k2", k2)
-    joined = keyed.join(stats, ["_k1", "_k2"], "left")
-    return (joined.drop("_k1", "_k2")
-            .withColumn("sentiment", F.coalesce("sentiment", F.lit(0)).cast("bigint"))
-            .withColumn("passion", F.coalesce("passion", F.lit(0)).cast("bigint"))
-            .withColumn("matches", F.coalesce("matches", F.lit(0)).cast("bigint"))
-            .withColumn("tokens", F.coalesce("tokens", F.lit(0)).cast("bigint")))
+    joined = keyed.join(stats.where("matches > 0"), ["_k1", "_k2"], "left")
+    return joined.drop("_k1", "_k2").fillna(0, ["sentiment", "passion", "matches"])

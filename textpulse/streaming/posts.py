@@ -29,7 +29,7 @@ from textpulse.sources.statuses import POST_COLUMNS, POST_SCHEMA, posts_from_sta
 from textpulse.sources.stored import KeptTable
 from textpulse.sources.tables import spread, stream_table
 from textpulse.streaming.runner import (await_all, batch_writer, read_batches, running_state,
-                                         start, trigger)
+                                         start, stored_batch, trigger)
 
 SCORED_POST_SCHEMA = POST_SCHEMA + ", sentiment bigint"
 INTERVAL_MICROS = 10_000_000
@@ -72,15 +72,12 @@ def start_post_sentiment(statuses: DataFrame, matched_words: DataFrame, folder:
                          **trigger) -> StreamingQuery:
     """Write each micro-batch's scored posts to ``<folder>/scored_posts/batch_id=<n>``.
 
-    The round-tripped posts are read twice (token matches and the join back), so they are
-    kept for the duration of the batch and released after its output is written."""
+    The round-tripped posts are read twice (token matches and the join back), so they are stored
+    in between, under ``<folder>/posts``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        posts = roundtrip_batch(spread(batch)).persist()
-        try:
-            (post_sentiment_matched(posts, matched_words).write.mode("overwrite")
-             .parquet(f"{folder}/scored_posts/batch_id={batch_id}"))
-        finally:
-            posts.unpersist()
+        posts = stored_batch(roundtrip_batch(spread(batch)), f"{folder}/posts", batch_id)
+        (post_sentiment_matched(posts, matched_words).write.mode("overwrite")
+         .parquet(f"{folder}/scored_posts/batch_id={batch_id}"))
 
     return start(statuses.writeStream.foreachBatch(write), f"{folder}/checkpoint_scores",
                  **trigger)
@@ -307,14 +304,13 @@ def stream_country_emotion(spark: SparkSession, data_dir: str,
 def start_raw_ingest(raw: DataFrame, folder: str, **trigger) -> StreamingQuery:
     """Split each micro-batch of raw lines into posts and quarantined lines with a reason."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = split_raw_posts(spread(batch)).persist()
-        try:
-            (split.where(F.col("reason").isNull()).select(*POST_COLUMNS)
-             .write.mode("overwrite").parquet(f"{folder}/posts/batch_id={batch_id}"))
-            (split.where(F.col("reason").isNotNull()).select("received_at", "json", "reason")
-             .write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}"))
-        finally:
-            split.unpersist()
+        split = split_raw_posts(spread(batch)).withColumn(
+            "json", F.when(F.col("reason").isNotNull(), F.col("json")))
+        split = stored_batch(split, f"{folder}/parsed", batch_id)
+        (split.where(F.col("reason").isNull()).select(*POST_COLUMNS)
+         .write.mode("overwrite").parquet(f"{folder}/posts/batch_id={batch_id}"))
+        (split.where(F.col("reason").isNotNull()).select("received_at", "json", "reason")
+         .write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}"))
 
     return start(raw.writeStream.foreachBatch(write), f"{folder}/checkpoint", **trigger)
 

@@ -58,6 +58,14 @@ def batch_writer(table: str, build: Callable[[DataFrame], DataFrame]
     return write
 
 
+def stored_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The rows of a micro-batch that are used more than once, written to ``<table>/batch_id=<n>``
+    and read back, so they are computed once and a lost executor takes none of them along."""
+    path = f"{table}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_batches(spark: SparkSession, table: str, schema: str,
                  numbered: bool = False) -> DataFrame:
     """All stored micro-batch outputs of ``table`` (empty when no batch ran), if ``numbered``
