@@ -16,7 +16,7 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("job", [
-    posts.post_sentiment_matched, posts.post_sentiment_all, posts.text_sentiment,
+    posts.post_sentiment_matched, posts.text_sentiment,
     posts.sentiment_by_hour, posts.company_post_sentiment, posts.user_emotion_summary,
     news.news_sentiment_matched, news.feed_fetch_sentiment, articles.article_search,
     lexicon.lexicon_word_contribution, lexicon.annotator_agreement, totals.scoring_counts,
@@ -28,6 +28,12 @@ def test_word_join_is_broadcast_and_nothing_unscalable(spark, data_dir, job):
         assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("job", [posts.post_sentiment_all, news.news_sentiment_all])
+def test_rows_are_scored_where_they_stand(spark, data_dir, job):
+    plan = plan_of(job(spark, data_dir))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     plan = plan_of(posts.sentiment_by_country(spark, data_dir))
     assert "PushedFilters: [IsNotNull(place)]" in plan
