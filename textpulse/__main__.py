@@ -50,9 +50,9 @@ def main(argv: list[str] | None = None) -> None:
     job = find_job(args.job)
     options = {"folder": args.folder, "every": args.every if args.keep_running else None}
     options = {name: value for name, value in options.items() if value is not None}
-    unknown = options.keys() - inspect.signature(job).parameters.keys()
-    if unknown:
-        parser.error(f"{args.job} has no {' or '.join(sorted(unknown))}")
+    flags = {"folder": "--folder", "every": "--keep-running"}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} doesn't take {flags[name]}")
     spark = build_session()
     job(spark, args.data_dir, **options).write.mode("errorifexists").parquet(args.output)
 

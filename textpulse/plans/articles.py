@@ -38,21 +38,17 @@ def articles_with_words(articles: DataFrame, searches: DataFrame, key: str,
     wanted = (searches.select(key, F.array_distinct(tokens(text)).alias("_words")).distinct()
               .where(F.size("_words") > 0))
     each = wanted.select(key, "_words", F.explode("_words").alias("tok"))
+    side = F.broadcast if each.count() <= MAX_BROADCAST_WORDS else lambda rows: rows
     counts = (held.select(F.explode("_held").alias("tok"))
-              .join(small_side(each.select("tok").distinct()), "tok", "left_semi")
+              .join(side(each.select("tok").distinct()), "tok", "left_semi")
               .groupBy("tok").agg(F.count(F.lit(1)).alias("_articles")))
     rarest = (each.join(counts, "tok", "left").groupBy(key, "_words").agg(
         F.min_by("tok", F.struct(F.coalesce("_articles", F.lit(0)), "tok")).alias("tok")))
     return (held.select("article_id", "_held", F.explode("_held").alias("tok"))
-            .join(small_side(rarest), "tok")
+            .join(side(rarest), "tok")
             .where(F.size(F.array_except("_words", "_held")) == 0).select(key, "article_id"))
 
 
-def small_side(rows: DataFrame) -> DataFrame:
-    """The rows as a join side that is broadcast if their number allows it."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_WORDS else rows
-
-
 def search_articles(articles: DataFrame, queries: DataFrame) -> DataFrame:
     """Articles (one per id) whose headline, abstract and lead paragraph together contain every
     token of a query ``q``."""
