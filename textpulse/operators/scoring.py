@@ -9,9 +9,10 @@ Two scoring modes exist:
   record is scored on its own.
 
 Both reduce to a join against a table with one row per word: in matched mode a word's score
-is the sum of all its entries. That table is small and fixed (the word list), so after a
+is the sum of all its entries. That table is usually small (the word list), so after a
 size check it is broadcast and token occurrences are never shuffled; only one partial
-aggregate row per record (or per group) crosses the network.
+aggregate row per record (or per group) crosses the network. With a long word list, only
+occurrences of rare tokens are shuffled (see :mod:`textpulse.operators.word_join`).
 """
 
 from __future__ import annotations
@@ -22,9 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import text_key, tokens, with_value_once
-
-# Largest word table that is broadcast. Above it the join falls back to a shuffle join.
-MAX_BROADCAST_WORDS = 2_000_000
+from textpulse.operators.word_join import MAX_BROADCAST_WORDS, join_words, word_side
 
 
 def matched_word_scores(entries: DataFrame) -> DataFrame:
@@ -48,15 +47,13 @@ def join_side(words: DataFrame, max_rows: int = MAX_BROADCAST_WORDS,
 
     ``row_bound`` is a known upper bound on the rows (for a word list, its number of lines);
     without one the rows are counted. Either way the size is checked before the broadcast,
-    and a larger word list is left to the planner (a shuffled join), so memory use never
+    and of a larger word list only the frequent words are broadcast, so memory use never
     depends on an unchecked size.
     """
     words = words.select(F.col("word").alias("_word"), F.col("score").alias("_score"),
                          F.col("abs_score").alias("_abs_score"))
     rows = row_bound if row_bound is not None else words.count()
-    if rows <= max_rows:
-        return F.broadcast(words)
-    return words
+    return word_side(words, rows, max_rows)
 
 
 def token_occurrences(records: DataFrame, id_col: str, text_col: str,
@@ -76,9 +73,8 @@ def token_matches(occurrences: DataFrame, entries: DataFrame,
     ``entries`` is the lexicon with duplicates (``line_no, word, score``); a token that
     equals two entries gives two rows.
     """
-    side = entries.select("line_no", "word", "score")
-    side = F.broadcast(side) if entries.count() <= max_rows else side
-    return occurrences.join(side, occurrences["token"] == side["word"], "inner")
+    side = word_side(entries.select("line_no", "word", "score"), entries.count(), max_rows)
+    return join_words(occurrences, side, token="token", word="word")
 
 
 def record_score_sum(matches: DataFrame, id_col: str = "id") -> DataFrame:
@@ -108,7 +104,7 @@ def pooled_matched_scores(records: DataFrame, id_col: str, text_col: str,
     pool their matches, so each of k rows with one id gets the id's total.
     """
     occ = records.select(F.col(id_col).alias("_rid"), F.explode(tokens(text_col)).alias("_tok"))
-    matched = occ.join(words, occ["_tok"] == words["_word"], "inner").select(
+    matched = join_words(occ, words).select(
         F.col("_rid").alias(id_col), F.col("_score").alias("score"))
     per_id = record_score_sum(matched, id_col).drop("matches")
     return scores_attach(records, per_id, id_col)
@@ -138,7 +134,7 @@ def text_stats(records: DataFrame, text_col: str, words: DataFrame,
     flags += [value.alias(f"_flag_sum_{name}") for name, value in row_sums.items()]
     occ = records.select(*keys, *flags,
                          F.posexplode_outer(tokens(text_col)).alias("_pos", "_tok"))
-    joined = occ.join(words, occ["_tok"] == words["_word"], "left")
+    joined = join_words(occ, words, "left")
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     group_cols = [F.col(c) for c in occ.columns if c not in ("_pos", "_tok")
                   and not c.startswith("_flag_")]

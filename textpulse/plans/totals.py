@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import tokens
-from textpulse.operators.scoring import (MAX_BROADCAST_WORDS, matched_word_scores,
-                                         unique_word_scores)
+from textpulse.operators.scoring import matched_word_scores, unique_word_scores
+from textpulse.operators.word_join import join_words, word_side
 from textpulse.plans import inputs
 from textpulse.sources.lexicon import lexicon_unique
 
@@ -27,9 +27,7 @@ def both_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     unique = unique_word_scores(lexicon_unique(entries)).select(
         "word", F.col("score").alias("_uscore"), F.col("abs_score").alias("_uabs"))
     side = matched.join(unique, "word").withColumnRenamed("word", "_word")
-    if inputs.lexicon_line_count(spark, data_dir) <= MAX_BROADCAST_WORDS:
-        return F.broadcast(side)
-    return side
+    return word_side(side, inputs.lexicon_line_count(spark, data_dir))
 
 
 def source_totals(records: DataFrame, id_col: str, text_col: str, eligible: Column,
@@ -42,7 +40,7 @@ def source_totals(records: DataFrame, id_col: str, text_col: str, eligible: Colu
     one row per task."""
     occ = records.select(F.col(id_col).alias("_id"), eligible.alias("_m"),
                          F.posexplode_outer(tokens(text_col)).alias("_pos", "_tok"))
-    joined = occ.join(words, occ["_tok"] == words["_word"], "left")
+    joined = join_words(occ, words, "left")
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     m = F.coalesce(F.col("_m"), F.lit(False))
     per_id = joined.groupBy("_id").agg(
