@@ -24,9 +24,10 @@ NEWS_JSON_SCHEMA = ("id string, company string, title string, link string, "
                     "description string, published timestamp")
 
 
-def news_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One news row per item or entry of every parsed feed document."""
-    return inputs.news(spark, data_dir)
+def news_from_feeds(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """One news row per item or entry of every parsed feed document: those of the stored table, or
+    those in a folder of feed ``files``."""
+    return feeds.news_from_feed_files(spark, files) if files else inputs.news(spark, data_dir)
 
 
 def news_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ count as unparsed and give no items.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import has_visible_char, utc_timestamp, with_value_once
+from textpulse.session import checkpoint_root
 
 # The corrupt-record field must come last: placed first, it shifts the other fields.
 FEED_SCHEMA = (
@@ -90,14 +91,21 @@ def _kind(doc: Column, root: Column) -> Column:
             .when(well_formed & (root == "feed"), F.lit("atom")))
 
 
+def _rss_item(item: Column) -> Column:
+    return F.struct(item["title"].alias("title"), item["link"].alias("link"),
+                    item["description"].alias("description"),
+                    _rfc822(item["pubDate"]).alias("published"))
+
+
+def _atom_item(entry: Column) -> Column:
+    return F.struct(entry["title"].alias("title"), _link(entry["link"]).alias("link"),
+                    entry["summary"].alias("description"),
+                    utc_timestamp(entry["updated"]).alias("published"))
+
+
 def _items(doc: Column, kind: Column) -> Column:
-    rss_items = F.transform(doc["channel"]["item"], lambda i: F.struct(
-        i["title"].alias("title"), i["link"].alias("link"),
-        i["description"].alias("description"), _rfc822(i["pubDate"]).alias("published")))
-    atom_items = F.transform(doc["entry"], lambda e: F.struct(
-        e["title"].alias("title"), _link(e["link"]).alias("link"),
-        e["summary"].alias("description"),
-        utc_timestamp(e["updated"]).alias("published")))
+    rss_items = F.transform(doc["channel"]["item"], _rss_item)
+    atom_items = F.transform(doc["entry"], _atom_item)
     empty = F.array().cast(ITEM_TYPE)
     return (F.when(kind == "rss", F.coalesce(rss_items, empty))
             .when(kind == "atom", F.coalesce(atom_items, empty))
@@ -127,6 +135,14 @@ def parse_feed_docs(feed_docs: DataFrame) -> DataFrame:
                             _items(F.col("_doc"), F.col("kind")).alias("items"))
 
 
+#: Per element that holds an item: its fields, and how they become an item.
+ITEM_ELEMENTS = {
+    "item": ("title string, link string, description string, pubDate string", _rss_item),
+    "entry": ("title string, link array<struct<_href: string, _rel: string>>, summary string, "
+              "updated string", _atom_item),
+}
+
+
 def feed_items(feed_docs: DataFrame) -> DataFrame:
     """News rows plus ``description_element`` (the raw element, null when missing)."""
     return items_of(parse_feed_docs(feed_docs))
@@ -134,10 +150,13 @@ def feed_items(feed_docs: DataFrame) -> DataFrame:
 
 def items_of(docs: DataFrame) -> DataFrame:
     """News rows of documents already parsed by :func:`parse_feed_docs`."""
-    exploded = docs.select("fetch_id", "company", "fetched_at",
-                           F.posexplode("items").alias("pos", "item"))
+    return _news_rows(docs.select("fetch_id", "company", "fetched_at",
+                                  F.posexplode("items").alias("pos", "item")))
+
+
+def _news_rows(placed: DataFrame) -> DataFrame:
     item = F.col("item")
-    return exploded.select(
+    return placed.select(
         F.sha2(F.concat_ws(":", F.col("fetch_id").cast("string"), F.col("pos").cast("string")),
                256).alias("id"),
         "fetch_id", "pos", "company", "fetched_at",
@@ -158,6 +177,38 @@ def news_from_feeds(feed_docs: DataFrame) -> DataFrame:
     return feed_items(feed_docs).select(*NEWS_COLUMNS)
 
 
+def news_from_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """News rows of feed files stored as ``<folder>/company=<symbol>/<fetch_id>.xml``, as
+    :func:`news_from_feeds` gives them for a table. A file's time of change is its ``fetched_at``.
+
+    Items are read one after another, so a file may be larger than a task's memory. Files that
+    are not well-formed give no rows. Items count wherever they stand in a file; Atom elements
+    must have no namespace prefix.
+    """
+    checkpoint_root(spark)
+    parsed = None
+    for tag, (fields, item) in ITEM_ELEMENTS.items():
+        rows = (spark.read.schema(f"{fields}, _corrupt_record string, company string")
+                .options(**XML_OPTIONS, rowTag=tag, multiLine="true").xml(folder))
+        names = [name for name in rows.columns if name not in ("_corrupt_record", "company")]
+        rows = rows.select(
+            F.col("_metadata.file_path").alias("file"),
+            company_symbol(F.col("company")).alias("company"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("_corrupt_record").isNotNull().alias("broken"),
+            F.struct(*names).alias("item")).withColumn("item", item(F.col("item")))
+        parsed = rows if parsed is None else parsed.unionByName(rows)
+    parsed = parsed.checkpoint()
+    # A file is read by one task, so its items have consecutive places.
+    files = (parsed.groupBy("file").agg(F.min("place").alias("first"), F.max("broken").alias("bad"))
+             .where("NOT bad"))
+    name = F.regexp_extract("file", "([0-9]+)\\.xml$", 1)
+    return _news_rows(parsed.join(files, "file").select(
+        name.try_cast("bigint").alias("fetch_id"), "company", "fetched_at",
+        (F.col("place") - F.col("first")).cast("int").alias("pos"), "item")).select(*NEWS_COLUMNS)
+
+
 def feed_parse_report(feed_docs: DataFrame) -> DataFrame:
     """Per company: fetches, unparsed, empty documents, items, and items lacking a usable
     description (element missing, or holding no character above U+0020)."""
