@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from textpulse.llm import simhash
 from textpulse.llm.components import connected_components
@@ -102,6 +103,24 @@ def test_dense_group_is_linked_across_blocks(spark, monkeypatch):
     assert {r.component for r in found} == {min(values)}
 
 
+def test_rows_without_a_key_connect_others(spark, monkeypatch):
+    prints = {"a": 0b0, "b": 0b1111, "c": 0b11111111, "d": 1 << 40 | 0xFF000000FF000000 >> 1}
+    monkeypatch.setattr(simhash, "fingerprints", lambda rows, text, width: rows.withColumn(
+        "fingerprint", F.create_map(*(F.lit(v) for pair in prints.items() for v in pair))[
+            F.col("text")].cast("bigint")).drop(text))
+    docs = spark.createDataFrame([(5, "a"), (None, "b"), (3, "c"), (None, "d")],
+                                 "doc_id bigint, text string")
+    found = {(r.doc_id, r.component) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(5, 3), (None, 3), (3, 3), (None, None)}
+
+
+def test_keys_seldom_meet_by_chance():
+    values = np.random.default_rng(6).integers(0, 1 << 64, 20_000, dtype=np.uint64)
+    keys = [np.unique(row) for row in simhash.golay_keys(values, simhash.error_patterns())]
+    shared = np.unique(np.concatenate(keys), return_counts=True)[1]
+    assert (shared > 1).mean() < 1e-4
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert simhash.near_duplicates(docs).collect() == []

@@ -3,9 +3,10 @@
 The binary Golay code has a word within three bits of every 23-bit string, so the code word
 next to a string survives small changes. A fingerprint is cut into three segments. When two
 fingerprints differ in at most four bits, some pair of segments holds at most two of these;
-flipping one bit on either side then leads both to the same two code words. Each fingerprint
-therefore gets the code word numbers reached with no or one flip as join keys, and every pair
-that shares a key is checked by its real bit distance.
+flipping one bit on either side then leads both to the same two code words, at the same place
+beside them. Each fingerprint therefore gets what is reached with no or one flip as join keys, and
+every pair that shares a key is checked by its real bit distance. With the places, keys have over 40
+bits, so different documents seldom share one by chance, however many there are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, LongType
 
 from textpulse.llm.components import connected_components
 from textpulse.llm.tables import corpus_table
@@ -96,6 +97,12 @@ def code_numbers(words: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     return (words ^ patterns[syndromes(words)]) >> 11
 
 
+def code_places(words: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """The number of the nearest code word and the remainder, which says where beside it a 23-bit
+    string lies."""
+    return code_numbers(words, patterns) << 11 | syndromes(words)
+
+
 def golay_keys(values: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     """One row of keys per fingerprint, repeats included: for every pair of segments, the code
     words reached with no flip or with one flip in either segment."""
@@ -103,15 +110,15 @@ def golay_keys(values: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     for start, length in SEGMENTS:
         segment = (values >> np.uint64(start)).astype(np.int64) & ((1 << length) - 1)
         flips = np.array([0, *(1 << b for b in range(length))])
-        near.append(code_numbers(segment[:, None] ^ flips, patterns))
+        near.append(code_places(segment[:, None] ^ flips, patterns))
     keys = []
     for number, (a, b) in enumerate(SEGMENT_PAIRS):
-        keys += [number << 24 | near[a] << 12 | near[b][:, :1],
-                 number << 24 | near[a][:, :1] << 12 | near[b][:, 1:]]
+        keys += [number << 46 | near[a] << 23 | near[b][:, :1],
+                 number << 46 | near[a][:, :1] << 23 | near[b][:, 1:]]
     return np.concatenate(keys, axis=1)
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
+@F.arrow_udf(ArrayType(LongType()))
 def key_lists(fingerprint: pa.Array) -> pa.Array:
     """The different keys of each fingerprint."""
     patterns, lists = error_patterns(), []
@@ -122,8 +129,8 @@ def key_lists(fingerprint: pa.Array) -> pa.Array:
         first[:, 1:] = rows[:, 1:] != rows[:, :-1]
         offsets = np.concatenate([[0], np.cumsum(first.sum(axis=1))])
         lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                              pa.array(rows[first], pa.int32())))
-    return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+                                              pa.array(rows[first], pa.int64())))
+    return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64()))
 
 
 def forest(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
@@ -145,8 +152,8 @@ def forest(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
 
 
 def link_groups(distance: int):
-    """Links within each group of rows ``(group, fingerprint, id)`` that come sorted by group."""
-    def linked(groups: np.ndarray, values: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """Links within each group of rows ``(group, fingerprint)`` that come sorted by group."""
+    def linked(groups: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         cuts = np.concatenate([[0], np.flatnonzero(groups[1:] != groups[:-1]) + 1, [len(groups)]])
         sizes = np.diff(cuts)
         pairs = cuts[:-1][sizes == 2]
@@ -155,12 +162,12 @@ def link_groups(distance: int):
         for start, size in zip(cuts[:-1][sizes > 2], sizes[sizes > 2]):
             found = forest(values[start:start + size], distance)
             links.append(start + np.array(found, np.int64).reshape(-1, 2))
-        ends = ids[np.concatenate(links)]
+        ends = values[np.concatenate(links)].view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])],
                                           ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)]
+        rest = [np.empty(0, np.int64), np.empty(0, np.uint64)]
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             columns[1] = columns[1].view(np.uint64)
@@ -176,13 +183,13 @@ def link_groups(distance: int):
 
 
 def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
-    """Links ``(a, b)`` between ids of fingerprints, enough to connect all pairs within the
-    distance. ``distinct`` has each ``fingerprint`` once, with an ``id``.
+    """Links ``(a, b)`` between fingerprints, enough to connect all pairs within the distance.
+    ``distinct`` has each ``fingerprint`` once.
 
     A key that more than ``BLOCK`` fingerprints share is cut into blocks, and each pair of
     blocks is compared on its own, so no task gets the whole group and no pair is left out.
     """
-    keyed = distinct.select(F.explode(key_lists("fingerprint")).alias("key"), "fingerprint", "id")
+    keyed = distinct.select(F.explode(key_lists("fingerprint")).alias("key"), "fingerprint")
     large = (keyed.groupBy("key").count().where(F.col("count") > BLOCK)
              .select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
@@ -190,7 +197,7 @@ def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
         F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
                     lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other))))
     return (keyed.join(large, "key", "left")
-            .select(F.explode(groups).alias("group"), "fingerprint", "id")
+            .select(F.explode(groups).alias("group"), "fingerprint")
             .repartition("group").sortWithinPartitions("group")
             .mapInArrow(link_groups(distance), "a bigint, b bigint"))
 
@@ -202,7 +209,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits (4 at
     most); ``component`` is the smallest integer key that can be reached over links. Texts
     without words, null ones too, have fingerprint 0 and are linked like any other. Repeated
-    rows each get their own row. Rows with a null key join a component but never name one.
+    rows each get their own row. Rows with a null key join a component and connect others, but never
+    name one: a component of such rows alone has the name null.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
@@ -210,9 +218,11 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     marked = fingerprints(documents.select(F.col(key).alias("key"), F.col(text).alias("text")),
                           "text", shingle_words).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("id")).checkpoint()
-    links = fingerprint_links(distinct.where("id IS NOT NULL"), max_distance)
-    named = (distinct.join(connected_components(links), F.col("id") == F.col("node"), "left")
-             .select("fingerprint", F.coalesce("component", "id").alias("component")))
+    groups = connected_components(fingerprint_links(distinct, max_distance))
+    grouped = (distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
+               .select("fingerprint", F.coalesce("component", "fingerprint").alias("group"), "id"))
+    named = (grouped.join(grouped.groupBy("group").agg(F.min("id").alias("component")), "group")
+             .select("fingerprint", "component"))
     return marked.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint",
                                                     "component")
 
