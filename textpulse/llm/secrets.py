@@ -3,7 +3,7 @@
 A long random-looking string, an account name or a web address means little alone. Where an
 identifier and a secret stand close together, they are most likely a working credential, and
 so is the address beside them. Every part is an interval of its text; parts are joined with
-those that start within ``SCOPE`` characters. Everything is a DataFrame plan, without Python
+those that lie within ``SCOPE`` characters of them. Everything is a DataFrame plan, without Python
 on the executors.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textpulse.llm.tables import corpus_table
 
-#: Farthest start, in characters, of a part that completes another.
+#: Longest gap, in characters, between a part and one that completes it.
 SCOPE = 300
 
 VALUE = "A-Za-z0-9+/_.=-"
@@ -106,18 +106,20 @@ def secret_spans(documents: DataFrame, text: str = "text", key: str = "doc_id")
               .withColumn("start", F.col("end") - F.col("length"))
               .where("valid"))
     certain = F.col("kind").isin(*CERTAIN)
-    near = in_text.orderBy("start").rangeBetween(-SCOPE, SCOPE)
-    ahead = in_text.orderBy("start").rangeBetween(0, SCOPE)
     before = in_text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
-    has = lambda *kinds: F.coalesce(F.max(F.col("kind").isin(*kinds)).over(near), F.lit(False))
-    free = (F.coalesce(F.max(F.when(certain, F.col("end"))).over(before), F.lit(0))
-            <= F.col("start")) & F.coalesce(
-                F.min(F.when(certain, F.col("start"))).over(ahead) >= F.col("end"), F.lit(True))
-    linked = (placed.withColumn("free", free).withColumn("by_identifier",
-                                                         has("access", "identifier"))
+    after = in_text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    last_end = lambda which: F.max(F.when(which, F.col("end"))).over(before)
+    next_start = lambda which: F.min(F.when(which, F.col("start"))).over(after)
+    near = lambda which: (
+        F.coalesce(last_end(which) >= F.col("start") - SCOPE, F.lit(False))
+        | F.coalesce(next_start(which) <= F.col("end") + SCOPE, F.lit(False)))
+    free = (F.coalesce(last_end(certain) <= F.col("start"), F.lit(True))
+            & F.coalesce(next_start(certain) >= F.col("end"), F.lit(True)))
+    linked = (placed.withColumn("free", free)
+              .withColumn("by_identifier", near(F.col("kind").isin("access", "identifier")))
               .withColumn("own_secret", F.col("free") & (F.col("kind") == "secret"))
-              .withColumn("by_secret", has("assign", "hex")
-                          | F.coalesce(F.max("own_secret").over(near), F.lit(False))))
+              .withColumn("by_secret", near(F.col("kind").isin("assign", "hex")
+                                            | F.col("own_secret"))))
     kept = certain | F.col("free") & (
         F.when(F.col("kind") == "secret", F.col("by_identifier"))
         .when(F.col("kind") == "identifier", F.col("by_secret"))
