@@ -50,8 +50,32 @@ def test_odd_rows(spark):
                                    (8, None), (None, passage), (9, "fox")],
                                   "item_id int, text string")
     found = search.with_benchmark_matches(docs, items)
-    assert [[tuple(m) for m in r.matches] for r in found.collect()] == [[], [], [(7, 0)],
-                                                                      [(7, 0)], []]
+    assert [[tuple(m) for m in r.matches] for r in found.collect()] == [
+        [], [], [(7, 0), (9, 0)], [(7, 0), (9, 0)], [(9, 0)]]
     assert search.with_benchmark_matches(docs.limit(0), items).collect() == []
     assert all(r.matches == [] for r in search.with_benchmark_matches(docs, items.limit(0))
                .collect())
+
+
+def test_short_items_match_as_whole_words():
+    finder = search.ItemSearch([(1, "a fox"), (2, "Fox"), (3, "c++"), (4, "?!"), (5, "fox"), (6, "")])
+    cases = {"A  fox, ran": [1, 2, 5], "foxes": [], "a foxglove": [], "(fox)": [2, 5],
+             "in c++ ?!": [3], "c+": [], "": [], None: []}
+    assert {text: [key for key, _ in finder.matches(text)] for text in cases} == cases
+
+
+def test_blocks_give_what_one_search_gives(spark, monkeypatch):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 7)))
+    texts = [" ".join(word() for _ in range(rng.randint(1, 20))) for _ in range(40)]
+    items = spark.createDataFrame([(i % 30, text) for i, text in enumerate(texts)],
+                                  "item_id int, text string")
+    docs = [" ".join(rng.sample(texts, 3)) for _ in range(50)]
+    docs = spark.createDataFrame([(i, text, "clash") for i, text in enumerate(
+        [None, "", *docs, docs[0]])], "doc_id bigint, text string, edits string")
+    found = lambda: {r.doc_id: [tuple(m) for m in r.matches]
+                     for r in search.with_benchmark_matches(docs, items).collect()}
+    whole = found()
+    monkeypatch.setattr(search, "BLOCK_CHARS", 500)
+    assert found() == whole
+    assert len(whole) == 53 and all(len(whole[i]) >= 2 for i in range(2, 53))

@@ -7,6 +7,7 @@ around it is compared with the whole item by Myers' bit-parallel edit distance.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.llm.tables import corpus_table
+from textpulse.session import job_folder
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.05
 
-#: Shortest piece in characters. Items with fewer are too short to tell texts apart and match
-#: nothing.
+#: Shortest piece in characters. Shorter items must occur unchanged, as whole words.
 MIN_PIECE = 8
+WORD = re.compile(r"\w")
+WORD_START = re.compile(r"(?<!\w)\S")
 
 #: Characters of items that are searched for at once.
 BLOCK_CHARS = 4_000_000
@@ -63,10 +66,13 @@ class ItemSearch:
     def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
         self.ids = [key for key, _ in items]
         self.items = {}
+        self.short: dict[str, list[int]] = defaultdict(list)
         self.pieces: dict[bytes, list[tuple[bytes, int, int]]] = defaultdict(list)
         for key, (_, text) in enumerate(items):
             item = normalise(text)
             if len(item) < MIN_PIECE:
+                if WORD.search(item):
+                    self.short[item].append(key)
                 continue
             budget = min(int(len(item) * error_rate), len(item) // MIN_PIECE - 1)
             self.items[key] = (item, budget)
@@ -74,6 +80,7 @@ class ItemSearch:
             for a, b in zip(cuts, cuts[1:]):
                 piece = item[a:b].encode()
                 self.pieces[piece[:8]].append((piece, key, len(item[:a].encode())))
+        self.short_lengths = sorted({len(item) for item in self.short})
         self.table = np.zeros(1 << TABLE_BITS, bool)
         starts = np.frombuffer(b"".join(self.pieces), "<u8")
         self.table[self.slots(starts)] = True
@@ -102,9 +109,21 @@ class ItemSearch:
                         ranges.append([a, b])
         return found
 
+    def short_matches(self, text: str) -> set[int]:
+        """Items of fewer than ``MIN_PIECE`` characters that stand in the text as whole words."""
+        found = set()
+        for start in WORD_START.finditer(text) if self.short else ():
+            for length in self.short_lengths:
+                end = start.start() + length
+                keys = self.short.get(text[start.start():end])
+                if keys and not WORD.match(text, end):
+                    found.update(keys)
+        return found
+
     def matches(self, text: str | None) -> list[tuple[int, int]]:
         """``(id, edits)`` for every id with a text within its error budget, by id."""
-        data, found = normalise(text).encode(), {}
+        text = normalise(text)
+        data, found = text.encode(), {self.ids[key]: 0 for key in self.short_matches(text)}
         for key, ranges in self.stretches(data).items():
             item, budget = self.items[key]
             parts = [data[a:b].decode(errors="ignore") for a, b in ranges]
@@ -134,19 +153,38 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str
     """The documents with the benchmark items that they contain, as an array of
     ``(item, edits)`` in column ``matches``, which replaces one of that name.
 
-    Case and the amount of white space don't count. Items are read in blocks of about
-    ``BLOCK_CHARS`` characters, and all blocks are searched for in one pass over the documents.
-    Null and empty texts contain nothing. Items without id or text are left out; an id with
-    several texts is found by any of them.
+    Case and the amount of white space don't count. Null and empty texts contain nothing. Items
+    without id or text, or without a letter or digit in fewer than ``MIN_PIECE`` characters, are
+    left out; an id with several texts is found by any of them.
+
+    A benchmark of more than ``BLOCK_CHARS`` characters is searched for block by block, each in a
+    pass of its own over the texts. So neither the driver nor a task ever holds more than one block,
+    and what is stored between passes are the matches alone.
     """
+    spark = documents.sparkSession
     items = (benchmark.select(F.col(item).cast("bigint").alias("id"),
                               F.col(item_text).alias("text")).dropna().distinct())
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    found = []
-    for block in range(blocks):
+
+    def search(block: int):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        found.append(block_matches([tuple(r) for r in rows], error_rate)(F.col(text)))
-    return documents.withColumn(matches, F.concat(*found))
+        return block_matches([tuple(r) for r in rows], error_rate)(F.col(text))
+
+    if blocks == 1:
+        return documents.withColumn(matches, search(0))
+    folder = job_folder(spark, "benchmark_matches")
+    text_hash = (F.xxhash64(text), F.xxhash64(F.lit("second"), text))
+    for block in range(blocks):
+        (documents.select(text_hash[0].alias("_h1"), text_hash[1].alias("_h2"),
+                          search(block).alias("found"))
+         .select("_h1", "_h2", F.inline("found")).write.parquet(f"{folder}/block={block}"))
+    found = (spark.read.parquet(folder).groupBy("_h1", "_h2", "item")
+             .agg(F.min("edits").alias("edits")).groupBy("_h1", "_h2")
+             .agg(F.sort_array(F.collect_list(F.struct("item", "edits"))).alias("_found")))
+    same = (text_hash[0] == F.col("_h1")) & (text_hash[1] == F.col("_h2"))
+    listed = F.coalesce("_found", F.array().cast("array<struct<item:bigint,edits:int>>"))
+    return (documents.drop(matches).join(found, same, "left")
+            .select(*(c for c in documents.columns if c != matches), listed.alias(matches)))
 
 
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
