@@ -47,9 +47,11 @@ def join_words(occurrences: DataFrame, words: DataFrame, how: str = "inner",
     their frequent tokens, so with a long table all their tokens are shuffled, and so they are if
     the frequent words have more than ``MAX_BROADCAST_WORDS`` rows.
     """
-    long_table, words = LONG in words.columns, words.drop(LONG)
     same = F.col(token) == F.col(word)
-    if not long_table or occurrences.isStreaming:
+    if LONG not in words.columns:
+        return occurrences.join(words, same, how)
+    words = words.drop(LONG)
+    if occurrences.isStreaming:
         return occurrences.join(words, same, how)
     known = frequent_words(occurrences, words, token, word)
     if known.count() > MAX_BROADCAST_WORDS:
